@@ -504,3 +504,40 @@ def sql_lateral_parse_components(spark: SparkSession, data_dir: str) -> DataFram
         FROM partner_sites s, LATERAL parse_address_components(s.addr_text) c
         """
     )
+
+
+# --- the discriminative tagger ----------------------------------------------
+
+
+def memm_dir(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the discriminative tagger for a corpus, trained on first use."""
+    from placewise.operators.memm import train_memm
+
+    base = checkpoint_dir(spark)
+    base = base[len("file:") :] if base.startswith("file:") else base
+    path = os.path.join(base, "placewise", "models", "memm-" + _fingerprint(data_dir))
+    if not os.path.exists(os.path.join(path, "lr", "metadata", "_SUCCESS")):
+        train_memm(_train_rows(spark, data_dir), path)
+    return path
+
+
+def train_memm_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the discriminative tagger; per label its support and held-out F1."""
+    from placewise.operators.memm import MemmModel, label_support, tag_memm
+
+    model = MemmModel(memm_dir(spark, data_dir))
+    tokens, docs = _labelled(spark, data_dir)
+    truth = truth_components(tokens, docs, "test")
+    test_docs = docs.where(F.col("split") == "test").select("doc_id", "raw_text")
+    predicted = long_components(tag_memm(test_docs, "doc_id", "raw_text", model), ["doc_id"])
+    scores = score_components(truth, predicted)
+    f1 = scores.select(
+        "label",
+        F.when(
+            2 * F.col("tp") + F.col("fp") + F.col("fn") > 0,
+            2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn")),
+        ).alias("f1"),
+    )
+    return label_support(_train_rows(spark, data_dir)).join(f1, "label", "left").select(
+        "label", "support", F.coalesce("f1", F.lit(0.0)).alias("f1")
+    )

@@ -103,3 +103,24 @@ def test_sql_table_function_equals_dataframe_job(spark, data_root):
     assert a == b
     assert spark.sql("SELECT count(*) FROM address_labels").first()[0] == 20
     assert spark.sql("SELECT * FROM parse_address_components(CAST(NULL AS STRING))").count() == 0
+
+
+def test_memm_meets_bar_and_first_tagger(spark, folder):
+    memm = tagging.train_memm_tagger(spark, folder).collect()
+    ev = tagging.evaluate_address_tagger(spark, folder).collect()
+    tp, fp, fn = (sum(getattr(r, k) for r in ev) for k in ("tp", "fp", "fn"))
+    hmm_f1 = 2 * tp / (2 * tp + fp + fn)
+    support = {r.label: r.support for r in memm}
+    rows = tagging._train_rows(spark, folder)
+    assert support == {r.label: r.n for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    from placewise.operators.decode import long_components as lc
+    from placewise.operators.memm import MemmModel, tag_memm
+
+    tokens, docs = tagging._labelled(spark, folder)
+    truth = tagging.truth_components(tokens, docs, "test")
+    test_docs = docs.where(F.col("split") == "test").select("doc_id", "raw_text")
+    model = MemmModel(tagging.memm_dir(spark, folder))
+    scores = tagging.score_components(truth, lc(tag_memm(test_docs, "doc_id", "raw_text", model), ["doc_id"])).collect()
+    tp, fp, fn = (sum(getattr(r, k) for r in scores) for k in ("tp", "fp", "fn"))
+    memm_f1 = 2 * tp / (2 * tp + fp + fn)
+    assert memm_f1 >= 0.85 and memm_f1 >= hmm_f1 - 0.01
