@@ -115,7 +115,7 @@ def connected_components(
         if total == 0:
             break
         e = _large_star(e, total, share, min_rows).checkpoint()
-        e = _small_star(e, e.count(), share, min_rows).checkpoint()
+        e = _small_star(e, total, share, min_rows).checkpoint()
         if _unsettled(e) == 0:
             break
     else:
@@ -133,15 +133,14 @@ def cluster(
 ) -> DataFrame:
     """``(key, cluster_id, cluster_size)`` for every row of ``expanded``.
 
-    Rows with NULL or empty ``expansions`` are clusters of their own.
+    ``key`` must be unique.  Rows with NULL or empty ``expansions`` are
+    clusters of their own.
     """
     # Written once: the spelling rows feed the hot-key count, the star edges
     # and nothing else needs the (costly) expansion recomputed.
-    rows = (
-        expanded.select(key, F.explode("expansions").alias("expansion"))
-        .distinct()
-        .checkpoint()
-    )
+    rows = expanded.select(
+        key, F.explode(F.array_distinct("expansions")).alias("expansion")
+    ).checkpoint()
     edges = star_edges(rows, key, "expansion", share, min_rows)
     labels = connected_components(edges, max_rounds, share, min_rows)
     return label_sizes(
@@ -177,7 +176,7 @@ def add_batch(
     cluster id is the component minimum, the result equals clustering all rows
     at once.
     """
-    rows = new_expanded.select(key, F.explode("expansions").alias("expansion")).distinct()
+    rows = new_expanded.select(key, F.explode(F.array_distinct("expansions")).alias("expansion"))
     # Edges from each new row to the smallest new row and to the old cluster
     # sharing each of its spellings.
     new_edges = star_edges(rows, key, "expansion", share, min_rows)

@@ -17,8 +17,11 @@ from placewise.operators.skew import DEFAULT_MIN_ROWS, DEFAULT_SHARE, salted_joi
 
 
 def spelling_rows(expanded: DataFrame, key: str) -> DataFrame:
-    """Distinct ``(key, expansion)`` rows of an expanded table."""
-    return expanded.select(key, F.explode("expansions").alias("expansion")).distinct()
+    """Distinct ``(key, expansion)`` rows of an expanded table with a unique key.
+
+    De-duplication is done inside each row's list, so no shuffle is needed.
+    """
+    return expanded.select(key, F.explode(F.array_distinct("expansions")).alias("expansion"))
 
 
 def link_pairs(

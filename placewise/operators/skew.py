@@ -1,11 +1,13 @@
 """Skew-safe equi-joins by salting hot keys.
 
 A key is hot when it holds more than ``share`` of the rows of the large side
-(and at least ``min_rows``).  There are at most ``1 / share`` such keys, so the
-hot-key table has a proven size bound and is broadcast.  Rows of hot keys on
-the large side are spread over ``salts`` buckets by a hash of another column;
+(and at least ``min_rows``).  There can be at most ``1 / share`` such keys, so
+the hot-key list has a proven size bound; it is fetched to the driver (never
+more than that bound plus one row) and used as a literal.  Rows of hot keys on
+the large side are spread over ``salts`` buckets by a hash of other columns;
 the matching rows of the other side are replicated once per bucket.  Other
-keys join exactly as before, so the result equals the plain join.
+keys join exactly as before, and with no hot key the join is a plain join, so
+the result always equals the plain join.
 """
 
 from __future__ import annotations
@@ -27,10 +29,12 @@ def hot_keys_from_counts(
     total: int,
     share: float = DEFAULT_SHARE,
     min_rows: int = DEFAULT_MIN_ROWS,
-) -> DataFrame:
-    """Keys whose count exceeds ``max(share * total, min_rows)``; at most 1/share rows."""
+) -> list:
+    """Keys whose count exceeds ``max(share * total, min_rows)`` (at most 1/share)."""
     limit = max(share * total, float(min_rows))
-    return counts.where(F.col(count_col) > F.lit(limit)).select(key).distinct()
+    bound = int(1 / share) + 1
+    rows = counts.where(F.col(count_col) > F.lit(limit)).select(key).limit(bound).collect()
+    return [r[0] for r in rows]
 
 
 def hot_keys(
@@ -38,7 +42,7 @@ def hot_keys(
     key: str,
     share: float = DEFAULT_SHARE,
     min_rows: int = DEFAULT_MIN_ROWS,
-) -> DataFrame:
+) -> list:
     counts = df.groupBy(key).agg(F.count("*").alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     return hot_keys_from_counts(counts, key, "_n", total, share, min_rows)
@@ -50,7 +54,7 @@ def salted_join(
     key: str,
     spread_by: Sequence[str],
     how: str = "inner",
-    hot: DataFrame | None = None,
+    hot: list | None = None,
     salts: int = DEFAULT_SALTS,
     share: float = DEFAULT_SHARE,
     min_rows: int = DEFAULT_MIN_ROWS,
@@ -63,24 +67,15 @@ def salted_join(
     """
     if hot is None:
         hot = hot_keys(large, key, share, min_rows)
-    flag = hot.select(key, F.lit(True).alias("_hot"))
+    if not hot:
+        return large.join(other, key, how)
+    is_hot = F.col(key).isin(*hot)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(salts))
-    big = (
-        large.join(F.broadcast(flag), key, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), bucket).otherwise(F.lit(0)).cast("int"))
-        .drop("_hot")
-    )
-    small = (
-        other.join(F.broadcast(flag), key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-                    F.array(F.lit(0))
-                )
-            ),
-        )
-        .withColumn("_salt", F.col("_salt").cast("int"))
-        .drop("_hot")
-    )
+    big = large.withColumn("_salt", F.when(is_hot, bucket).otherwise(F.lit(0)).cast("int"))
+    small = other.withColumn(
+        "_salt",
+        F.explode(
+            F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        ),
+    ).withColumn("_salt", F.col("_salt").cast("int"))
     return big.join(small, [key, "_salt"], how).drop("_salt")
