@@ -143,18 +143,31 @@ def cluster(
     ).checkpoint()
     edges = star_edges(rows, key, "expansion", share, min_rows)
     labels = connected_components(edges, max_rounds, share, min_rows)
-    return label_sizes(
-        expanded.select(key).join(
-            labels.withColumnRenamed("node", key), key, "left"
-        ).select(key, F.coalesce("root", key).alias("cluster_id"))
+    assigned = (
+        expanded.select(key)
+        .join(labels.withColumnRenamed("node", key), key, "left")
+        .select(key, F.coalesce("root", key).alias("cluster_id"))
+        .checkpoint()
     )
+    return label_sizes(assigned, share, min_rows)
 
 
-def label_sizes(labels: DataFrame) -> DataFrame:
-    """Add ``cluster_size`` to ``(key, cluster_id)`` rows with a combinable count."""
+def label_sizes(
+    labels: DataFrame,
+    share: float = DEFAULT_SHARE,
+    min_rows: int = DEFAULT_MIN_ROWS,
+) -> DataFrame:
+    """Add ``cluster_size`` to ``(key, cluster_id)`` rows.
+
+    The sizes are a combinable count; joining them back is salted on hot
+    clusters, so a cluster holding a large share of all rows is spread over
+    many tasks.  ``labels`` should be materialised (it is read three times).
+    """
     key = labels.columns[0]
     sizes = labels.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return labels.join(sizes, "cluster_id").select(key, "cluster_id", "cluster_size")
+    hot = hot_keys_from_counts(sizes, "cluster_id", "cluster_size", labels.count(), share, min_rows)
+    joined = salted_join(labels, sizes, "cluster_id", spread_by=[key], hot=hot)
+    return joined.select(key, "cluster_id", "cluster_size")
 
 
 def add_batch(

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from placewise.functions.postcodes import postcode_status
+from placewise.functions.text import address_tokens
+from placewise.operators.decode import component_map, tag
 from placewise.plans.sqltext import tokens_sql
 from placewise.sources.tables import read_table
 
@@ -23,6 +26,55 @@ def partner_postcode_consistency(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def _joined_tokens(c: Column, sep: str) -> Column:
+    """Normalised tokens joined by ``sep``; NULL when there are none."""
+    j = F.array_join(address_tokens(c), sep)
+    return F.when(j != "", j)
+
+
+def _agreement(declared: Column, tagged: Column) -> Column:
+    """``agrees``/``disagrees`` when both sides exist, else which one is absent."""
+    return (
+        F.when(declared.isNull(), F.lit("not_declared"))
+        .when(tagged.isNull(), F.lit("not_tagged"))
+        .when(declared == tagged, F.lit("agrees"))
+        .otherwise(F.lit("disagrees"))
+    )
+
+
+def partner_site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites whose tagged postcode or city contradicts the declared column.
+
+    Each site's address is tagged once (the model is broadcast; no shuffle)
+    and compared with what the partner keyed: postcodes by their concatenated
+    tokens, so spacing and case never matter, cities by their tokens joined
+    with single spaces.  Only sites where at least one comparison disagrees
+    are kept, with both sides shown for review.
+    """
+    from placewise.plans.tagging import model_tables
+
+    sites = read_table(spark, data_dir, "partner_sites").select(
+        "site_id", "partner_code", "addr_text", "postcode", "city"
+    )
+    comps = component_map(F.col("pairs"))
+    tagged = tag(sites, "addr_text", model_tables(spark, data_dir)).select(
+        "site_id",
+        "partner_code",
+        _joined_tokens(F.col("postcode"), "").alias("declared_postcode"),
+        _joined_tokens(F.try_element_at(comps, F.lit("postcode")), "").alias("tagged_postcode"),
+        _joined_tokens(F.col("city"), " ").alias("declared_city"),
+        _joined_tokens(F.try_element_at(comps, F.lit("city")), " ").alias("tagged_city"),
+    )
+    checked = tagged.select(
+        "*",
+        _agreement(F.col("declared_postcode"), F.col("tagged_postcode")).alias("postcode_check"),
+        _agreement(F.col("declared_city"), F.col("tagged_city")).alias("city_check"),
+    )
+    return checked.where(
+        (F.col("postcode_check") == "disagrees") | (F.col("city_check") == "disagrees")
+    )
+
+
 # Independent statement of the rule: text tokens are unnested with running
 # character offsets, and the postcode is found when some token starts at
 # offset a, some token ends at a + len(postcode), and the concatenated text

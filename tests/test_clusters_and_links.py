@@ -130,3 +130,47 @@ def test_survivors_and_account_views(spark, data_root):
     assert all(r.account_a < r.account_b for r in pairs)
     top = linkage.largest_clusters(spark, folder).collect()
     assert [r.rank for r in top] == list(range(1, len(top) + 1))
+
+
+def test_survivors_and_account_pairs_equal_brute_force(spark, data_root):
+    import datetime as dt
+    from collections import defaultdict
+
+    folder = os.path.join(data_root, "odd")
+    clusters = {r.record_key: r.cluster_id for r in linkage.dedupe_address_records(spark, folder).collect()}
+    cur = {r.record_key: r for r in inputs.current(spark, folder).collect()}
+    members = defaultdict(list)
+    for k, c in clusters.items():
+        members[c].append(cur[k])
+
+    low = dt.datetime.min.replace(tzinfo=dt.timezone.utc)
+
+    def rank(r):
+        sub = r.submitted_at
+        return (sub is not None, sub.replace(tzinfo=dt.timezone.utc) if sub else low,
+                r.ingested_at.replace(tzinfo=dt.timezone.utc))
+
+    expected = {}
+    for c, ms in members.items():
+        top = max(rank(m) for m in ms)
+        win = min((m for m in ms if rank(m) == top), key=lambda m: m.record_key)
+        accts = {m.account_id for m in ms if m.account_id is not None}
+        expected[c] = (win.record_key, win.addr_text, len(ms), len(accts))
+    got = {r.cluster_id: (r.survivor_key, r.survivor_text, r.members, r.accounts)
+           for r in linkage.cluster_survivors(spark, folder).collect()}
+    assert got == expected
+
+    pairs = defaultdict(int)
+    for c, ms in members.items():
+        accts = sorted({m.account_id for m in ms if m.account_id is not None})
+        for i, a in enumerate(accts):
+            for b in accts[i + 1:]:
+                pairs[(a, b)] += 1
+    got_pairs = {(r.account_a, r.account_b): r.shared_places
+                 for r in linkage.accounts_sharing_places(spark, folder).collect()}
+    assert got_pairs == dict(pairs)
+    cross = {c: (len({m.account_id for m in ms if m.account_id is not None}), len(ms))
+             for c, ms in members.items()}
+    got_cross = {r.cluster_id: (r.accounts, r.members)
+                 for r in linkage.cross_account_places(spark, folder).collect()}
+    assert got_cross == {c: v for c, v in cross.items() if v[0] >= 2}

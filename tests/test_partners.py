@@ -66,3 +66,39 @@ def test_partner_postcode_consistency_equals_reference_sql(spark, data_root):
         assert got == expected
         ids = [r[0] for r in got]
         assert len(ids) == len(set(ids))
+
+
+def _py_joined(text, sep):
+    from placewise.functions.text import py_tokens
+
+    toks = py_tokens(text) or []
+    return sep.join(toks) or None
+
+
+def _py_check(declared, tagged):
+    if declared is None:
+        return "not_declared"
+    if tagged is None:
+        return "not_tagged"
+    return "agrees" if declared == tagged else "disagrees"
+
+
+def test_partner_site_quality_keeps_exactly_the_disagreeing_sites(spark, data_root):
+    from placewise.plans import tagging
+
+    folder = os.path.join(data_root, "sf0.001")
+    got = {r.site_id: r for r in partners.partner_site_quality(spark, folder).collect()}
+    wide = tagging.standardize_partner_sites(spark, folder).select("site_id", "postcode", "city")
+    sites = {
+        r.site_id: r
+        for r in spark.read.parquet(os.path.join(folder, "partner_sites.parquet")).collect()
+    }
+    expected = {}
+    for r in wide.collect():
+        s = sites[r.site_id]
+        pc = _py_check(_py_joined(s.postcode, ""), _py_joined(r.postcode, ""))
+        cc = _py_check(_py_joined(s.city, " "), _py_joined(r.city, " "))
+        if "disagrees" in (pc, cc):
+            expected[r.site_id] = (pc, cc)
+    assert {k: (v.postcode_check, v.city_check) for k, v in got.items()} == expected
+    assert len(expected) < len(sites)
