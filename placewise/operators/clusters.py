@@ -45,7 +45,7 @@ def star_edges(
 ) -> DataFrame:
     """Edges ``(u, v)``: each holder ``u`` of an item to the item's smallest holder ``v``."""
     mins = rows.groupBy(item).agg(F.min(key).alias("v"), F.count("*").alias("_n"))
-    total = mins.agg(F.sum("_n")).first()[0] or 0
+    total = rows.count()
     hot = hot_keys_from_counts(mins, item, "_n", total, share, min_rows)
     joined = salted_join(rows, mins.drop("_n"), item, spread_by=[key], hot=hot)
     return (
@@ -90,12 +90,21 @@ def _small_star(edges: DataFrame, total: int, share: float, min_rows: int) -> Da
 
 
 def _unsettled(edges: DataFrame) -> int:
-    """Nodes with several parents plus edges whose parent has a parent."""
-    parents = edges.groupBy("u").agg(F.count("*").alias("k"))
-    multi = parents.where(F.col("k") > 1).select("u")
-    children = edges.select("u").distinct()
-    chained = edges.join(children.withColumnRenamed("u", "v"), "v", "left_semi").select("u")
-    return multi.unionByName(chained).count()
+    """Nodes with several parents, or that are both a child and a parent.
+
+    Zero means every edge points at a root: the edge set is a forest of
+    stars.  Computed as one combinable aggregate per node, so a root holding
+    a large share of all edges is reduced map-side rather than joined.
+    """
+    roles = edges.select(
+        F.col("u").alias("node"), F.lit(1).alias("child"), F.lit(0).alias("parent")
+    ).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("child"), F.lit(1).alias("parent"))
+    )
+    per_node = roles.groupBy("node").agg(
+        F.sum("child").alias("c"), F.max("parent").alias("p")
+    )
+    return per_node.where((F.col("c") > 1) | ((F.col("c") >= 1) & (F.col("p") == 1))).count()
 
 
 def connected_components(

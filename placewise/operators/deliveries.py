@@ -125,12 +125,23 @@ def merge_current(
 def current_records(
     feed: DataFrame, columns: tuple[str, ...] = CURRENT_COLUMNS
 ) -> DataFrame:
-    """One row per ``record_key``: its winning delivery plus ``version_count``."""
-    merged = merge_current(None, feed, columns)
-    return merged.select(
+    """One row per ``record_key``: its winning delivery plus ``version_count``.
+
+    Both are combinable aggregates: ``max`` of the ranking struct (copies of a
+    delivery are equal, so they cannot change it) and a distinct count of
+    ``feed_seq``, which Spark first reduces per ``(record_key, feed_seq)`` and
+    then per key, each with map-side partial aggregation.  A key or a group
+    of copies holding a large share of the feed is therefore reduced on the
+    map side and never gathered in one task.
+    """
+    agg = feed.groupBy("record_key").agg(
+        F.max(_winner_struct(columns)).alias("w"),
+        F.count_distinct("feed_seq").alias("version_count"),
+    )
+    return agg.select(
         "record_key",
-        *columns,
-        F.size("seen_seqs").cast(T.LongType()).alias("version_count"),
+        *[F.col("w")[c].alias(c) for c in columns],
+        F.col("version_count").cast(T.LongType()).alias("version_count"),
     )
 
 

@@ -32,6 +32,9 @@ def hot_keys_from_counts(
 ) -> list:
     """Keys whose count exceeds ``max(share * total, min_rows)`` (at most 1/share)."""
     limit = max(share * total, float(min_rows))
+    if total <= limit:
+        # No group can hold more rows than there are in total.
+        return []
     bound = int(1 / share) + 1
     rows = counts.where(F.col(count_col) > F.lit(limit)).select(key).limit(bound).collect()
     return [r[0] for r in rows]
@@ -79,3 +82,18 @@ def salted_join(
         ),
     ).withColumn("_salt", F.col("_salt").cast("int"))
     return big.join(small, [key, "_salt"], how).drop("_salt")
+
+
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it costs little even
+    when the side turns out large; a large side is returned unmarked and the
+    join falls back to Spark's own size-based choice (a shuffle join).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -22,6 +22,7 @@ from placewise.functions.text import (
 )
 from placewise.operators import deliveries as dl
 from placewise.operators.sketches import heavy_hitters
+from placewise.operators.skew import broadcast_if_small
 from placewise.plans import inputs
 from placewise.plans.sqltext import (
     CURRENT_FEED,
@@ -399,7 +400,10 @@ def review_sample_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
         "n",
         F.least(F.lit(1.0), F.lit(32.0 * REVIEW_SAMPLE_SIZE) / F.col("n")).alias("t"),
     )
-    candidates = scored.join(F.broadcast(thresholds), "source").where(F.col("u") < F.col("t"))
+    # One row per source: broadcast after a bounded count, so a source
+    # holding a large share of the feed is never gathered by a shuffle join.
+    thresholds = broadcast_if_small(thresholds)
+    candidates = scored.join(thresholds, "source").where(F.col("u") < F.col("t"))
     got = candidates.groupBy("source").agg(F.count("*").alias("c"))
     short = (
         thresholds.join(got, "source", "left")
@@ -407,9 +411,10 @@ def review_sample_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("source")
     )
     # ``short`` holds at most one row per source and is almost always empty.
-    full = scored.join(F.broadcast(short), "source", "left_semi")
+    short = broadcast_if_small(short)
+    full = scored.join(short, "source", "left_semi")
     ranked_from = candidates.select("source", "record_key", "addr_text", "u").join(
-        F.broadcast(short), "source", "left_anti"
+        short, "source", "left_anti"
     ).unionByName(full.select("source", "record_key", "addr_text", "u"))
     w = Window.partitionBy("source").orderBy("u", "record_key")
     return (
