@@ -35,9 +35,11 @@ def link_pairs(
     """One row per matching ``(left_key, right_key)`` with ``shared`` strings.
 
     ``left`` and ``right`` carry an ``expansions`` column.  ``shared`` counts
-    distinct strings in both lists.
+    distinct strings in both lists.  The left spelling rows are checkpointed
+    once (the session needs a reliable checkpoint folder): the hot-key count
+    and the join then read them instead of expanding the left table again.
     """
-    lrows = spelling_rows(left, left_key)
+    lrows = spelling_rows(left, left_key).checkpoint()
     rrows = spelling_rows(right, right_key)
     joined = salted_join(
         lrows, rrows, "expansion", spread_by=[left_key], share=share, min_rows=min_rows
