@@ -125,7 +125,8 @@ def components(tokens: Sequence[str], labels: Sequence[int]) -> list[dict]:
     return out
 
 
-def _tag_batch(model: HmmModel, tokens: list, shapes: list, commas: list) -> list:
+def tag_batch(model: HmmModel, tokens: list, shapes: list, commas: list) -> list:
+    """Component pairs per row of a batch; rows of equal length decode together."""
     result: list = [None] * len(tokens)
     by_len: dict[int, list[int]] = {}
     for r, toks in enumerate(tokens):
@@ -183,7 +184,7 @@ def tag(
             tokens = b.column("_tok").to_pylist()
             shp = b.column("_shape").to_pylist()
             com = b.column("_comma").to_pylist()
-            pairs = _tag_batch(m, tokens, shp, com)
+            pairs = tag_batch(m, tokens, shp, com)
             cols = [b.column(n) for n in names] + [pa.array(pairs, type=arrow_pairs)]
             yield pa.RecordBatch.from_arrays(cols, names=names + [out])
 

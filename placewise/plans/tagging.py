@@ -506,6 +506,38 @@ def sql_lateral_parse_components(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def sql_address_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current feed addresses through the SQL scalar functions.
+
+    Registers the functions and a view of the current records, then asks SQL
+    for each record's component map, its spellings and the seven extracted
+    components.  The components are read from one ``parse_address`` call per
+    row (a subquery), the way a SQL user avoids parsing a text seven times.
+    """
+    from placewise.operators.dictionary import load_spellings
+    from placewise.sql import register
+
+    spellings = load_spellings(inputs.dictionary(spark, data_dir))
+    if spellings is None:
+        raise ValueError("the dictionary is too large to ship to the SQL expansion function")
+    register(spark, model_tables(spark, data_dir), spellings)
+    inputs.current(spark, data_dir).select("record_key", "addr_text").createOrReplaceTempView(
+        "current_addresses"
+    )
+    return spark.sql(
+        """
+        SELECT record_key, components, expansions,
+               components['house_number'] AS house_number, components['road'] AS road,
+               components['unit'] AS unit, components['city'] AS city,
+               components['state'] AS state, components['postcode'] AS postcode,
+               components['country'] AS country
+        FROM (SELECT record_key, parse_address(addr_text) AS components,
+                     expand_address(addr_text) AS expansions
+              FROM current_addresses)
+        """
+    )
+
+
 # --- the discriminative tagger ----------------------------------------------
 
 

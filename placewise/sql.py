@@ -1,27 +1,47 @@
-"""SQL access to tagging: a lateral table function and the label view.
+"""SQL access to tagging and expansion: scalar functions, a table function, a view.
 
-``register(spark, model_tables)`` adds to the session catalog
+``register(spark, model_tables, spellings)`` adds to the session catalog
 
+* ``parse_address(text)`` -> ``map<string,string>``, the components keyed by
+  label (a repeated label keeps its later run);
+* ``address_house_number``, ``address_road``, ``address_unit``,
+  ``address_city``, ``address_state``, ``address_postcode`` and
+  ``address_country`` (text) -> ``string``, one component or NULL;
+* ``expand_address(text)`` -> ``array<string>``, the sorted normalised
+  spellings, at most 256 (registered when ``spellings`` is given);
 * ``parse_address_components(text)``, a Python table function returning
   ``(pos, label, value)`` rows for one address, usable as
   ``FROM t, LATERAL parse_address_components(t.addr_text)`` or with a constant;
 * ``address_labels``, a temporary view of the 20 labels.
 
-The DataFrame jobs (``operators.decode.tag``) batch rows through Arrow and are
-the path for large tables; the table function serves SQL users and gives the
-same components for the same text and model.
+NULL text gives NULL (no rows from the table function); text without letters
+or digits gives an empty map or list and NULL components.
+
+The scalar functions are Arrow-batched: each batch of texts is decoded at
+once with the broadcast model.  They serve SQL users; each call parses its
+own argument, so a query calling several extractors parses a text several
+times.  The DataFrame jobs (``operators.decode.tag`` with the component views,
+``operators.expand.expand``) parse or expand once per row and are the path for
+large tables; both give the same values for the same text, model and
+dictionary.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import regex
 from pyspark.sql import SparkSession
-from pyspark.sql.functions import udtf
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf, udtf
 
 from placewise.functions.labels import address_labels
-from placewise.functions.text import py_normalize
-from placewise.operators.decode import HmmModel, components
+from placewise.functions.text import py_normalize, py_tokens
+from placewise.operators.decode import HmmModel, components, tag_batch
+from placewise.operators.expand import CAP, first_spellings
+
+# Components with a scalar extractor of their own, ``address_<label>``.
+EXTRACTED_LABELS = ("house_number", "road", "unit", "city", "state", "postcode", "country")
 
 
 _TOKEN_AND_GAP = regex.compile(r"([\p{L}\p{M}\p{N}]+)([^\p{L}\p{M}\p{N}]*)")
@@ -45,9 +65,62 @@ def raw_features(text: str) -> tuple[list[str], list[str], list[bool]]:
     return toks, [token_shape(t) for t in toks], [g.startswith(",") for _, g in pairs]
 
 
-def register(spark: SparkSession, model_tables: dict) -> None:
+def parse_texts(model: HmmModel, texts: list) -> list:
+    """Component maps for a batch of texts (NULL stays NULL; later runs win)."""
+    feats = [None if t is None else raw_features(t) for t in texts]
+    pairs = tag_batch(
+        model,
+        [None if f is None else f[0] for f in feats],
+        [None if f is None else f[1] for f in feats],
+        [None if f is None else f[2] for f in feats],
+    )
+    return [None if p is None else {c["label"]: c["value"] for c in p} for p in pairs]
+
+
+def py_expansions(text: str | None, spellings: dict[str, list[str]], cap: int = CAP) -> list | None:
+    """Sorted distinct spellings of one text, the first ``cap`` of them."""
+    toks = py_tokens(text)
+    if toks is None:
+        return None
+    alts = [sorted({t, *spellings.get(t, [])}) for t in toks]
+    return first_spellings(alts, cap + 1)[:cap]
+
+
+def _extractor(bc, label: str):
+    @pandas_udf(T.StringType())
+    def extract(texts: pd.Series) -> pd.Series:
+        maps = parse_texts(bc.value, texts.tolist())
+        return pd.Series([None if m is None else m.get(label) for m in maps], dtype=object)
+
+    return extract
+
+
+def register(
+    spark: SparkSession,
+    model_tables: dict,
+    spellings: dict[str, list[str]] | None = None,
+) -> None:
+    """Add the SQL functions and the label view to the session catalog."""
     bc = spark.sparkContext.broadcast(HmmModel(model_tables))
 
+    @pandas_udf(T.MapType(T.StringType(), T.StringType()))
+    def parse_address(texts: pd.Series) -> pd.Series:
+        return pd.Series(parse_texts(bc.value, texts.tolist()), dtype=object)
+
+    spark.udf.register("parse_address", parse_address)
+    for label in EXTRACTED_LABELS:
+        spark.udf.register(f"address_{label}", _extractor(bc, label))
+
+    if spellings is not None:
+        dict_bc = spark.sparkContext.broadcast(spellings)
+
+        @pandas_udf(T.ArrayType(T.StringType()))
+        def expand_address(texts: pd.Series) -> pd.Series:
+            d = dict_bc.value
+            return pd.Series([py_expansions(t, d) for t in texts.tolist()], dtype=object)
+
+        spark.udf.register("expand_address", expand_address)
+
     @udtf(returnType="pos: int, label: string, value: string")
     class ParseAddressComponents:
         def eval(self, text: str | None):
