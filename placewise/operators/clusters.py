@@ -198,28 +198,35 @@ def add_batch(
     cluster id is the component minimum, the result equals clustering all rows
     at once.
     """
-    rows = new_expanded.select(key, F.explode(F.array_distinct("expansions")).alias("expansion"))
+    # Written once: the star edges, the links to old clusters and the new
+    # index all read the batch's spelling rows.
+    rows = new_expanded.select(
+        key, F.explode(F.array_distinct("expansions")).alias("expansion")
+    ).checkpoint()
     # Edges from each new row to the smallest new row and to the old cluster
     # sharing each of its spellings.
     new_edges = star_edges(rows, key, "expansion", share, min_rows)
-    old_links = rows.join(index, "expansion").select(
-        F.col(key).alias("u"), F.col("cluster_id").alias("v")
-    )
+    old_links = salted_join(
+        rows, index, "expansion", spread_by=[key], share=share, min_rows=min_rows
+    ).select(F.col(key).alias("u"), F.col("cluster_id").alias("v"))
     edges = new_edges.unionByName(old_links).distinct()
     labels = connected_components(edges, max_rounds, share, min_rows)
     relabel = labels.withColumnRenamed("node", "cluster_id").withColumnRenamed(
         "root", "new_id"
     )
-    old_state = state.join(relabel, "cluster_id", "left").select(
-        key, F.coalesce("new_id", "cluster_id").alias("cluster_id")
-    )
+    # Every record of a touched cluster is relabelled; a cluster holding a
+    # large share of all records is spread over tasks by salting.
+    old_state = salted_join(
+        state, relabel, "cluster_id", spread_by=[key], how="left", share=share, min_rows=min_rows
+    ).select(key, F.coalesce("new_id", "cluster_id").alias("cluster_id"))
     new_state = new_expanded.select(key).join(
         labels.withColumnRenamed("node", key), key, "left"
     ).select(key, F.coalesce("root", key).alias("cluster_id"))
     state_out = old_state.unionByName(new_state)
-    index_old = index.join(relabel, "cluster_id", "left").select(
-        "expansion", F.coalesce("new_id", "cluster_id").alias("cluster_id")
-    )
+    index_old = salted_join(
+        index, relabel, "cluster_id", spread_by=["expansion"], how="left",
+        share=share, min_rows=min_rows,
+    ).select("expansion", F.coalesce("new_id", "cluster_id").alias("cluster_id"))
     index_new = rows.join(new_state, key).select("expansion", "cluster_id")
     index_out = index_old.unionByName(index_new).distinct()
     return state_out, index_out

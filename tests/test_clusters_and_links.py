@@ -87,6 +87,24 @@ def test_incremental_equals_all_at_once(spark):
     assert got == {k: v[0] for k, v in _brute_clusters(rows).items()}
 
 
+def test_incremental_salted_paths_equal_all_at_once(spark):
+    # min_rows=1 and a tiny share make every spelling and cluster "hot", so
+    # the salted joins of the incremental step are the ones exercised.
+    hub = [(f"h{i:03d}", ["hub", f"p{i}"]) for i in range(30)]
+    first_rows = CHAIN + hub
+    later = [("m", ["w", "q"]), ("n", ["zz"]), ("o", None), ("p", ["hub", "s"]), ("q", ["p7"])]
+    first = spark.createDataFrame(first_rows, SCHEMA)
+    second = spark.createDataFrame(later, SCHEMA)
+    labels = cluster(first, "id", share=1e-9, min_rows=1).select("id", "cluster_id")
+    state, index = add_batch(
+        labels, spelling_index(first, labels, "id"), second, "id", share=1e-9, min_rows=1
+    )
+    got = {r.id: r.cluster_id for r in state.collect()}
+    assert got == {k: v[0] for k, v in _brute_clusters(first_rows + later).items()}
+    spellings = {(r.expansion, r.cluster_id) for r in index.collect()}
+    assert ("hub", got["p"]) in spellings and ("s", got["p"]) in spellings
+
+
 def test_link_pairs_count_shared_strings(spark):
     left = spark.createDataFrame([("r1", ["a", "b"]), ("r2", ["c"]), ("r3", []), ("r4", None)], "k string, expansions array<string>")
     right = spark.createDataFrame([(1, ["a", "b", "c"]), (2, ["b"]), (3, [])], "site_id int, expansions array<string>")
