@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placewise.plans import inputs
 from placewise.plans.linkage import _expanded_sites
+from placewise.plans.sqltext import CURRENT_FEED, DISTINCT_FEED
 from placewise.plans.tagging import model_tables
 from placewise.plans.workspace import new_folder
 from placewise.streaming import feed_stream as fs
@@ -66,6 +67,17 @@ def stream_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return fs.stream_hourly_counts(spark, feed_stream(spark, data_dir), sink, ckpt)
 
 
+# The same counts over the table at rest: once the stream has caught up with
+# nothing dropped, its windows equal a plain hourly aggregate.
+STREAM_COUNTS_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', submitted_at) AS window_start, source,
+       count(*) AS deliveries, sum(declared_value) AS value
+FROM {DISTINCT_FEED}
+WHERE submitted_at IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def stream_late_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts with a two-hour watermark on submission time."""
     sink, ckpt = _paths(spark, "hourly-watermarked")
@@ -91,3 +103,10 @@ def stream_latest_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest address per record key, upserted micro-batch by micro-batch."""
     sink, ckpt = _paths(spark, "latest")
     return fs.stream_latest(spark, feed_stream(spark, data_dir), sink, ckpt)
+
+
+# After the whole feed has streamed, the upserted sink is the current record
+# of every key, whatever the batch split.
+STREAM_LATEST_ADDRESS_SQL = f"""
+SELECT record_key, feed_seq, addr_text, submitted_at FROM {CURRENT_FEED}
+"""

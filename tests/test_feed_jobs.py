@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placewise.operators import deliveries as dl
-from placewise.plans import expansion, feed, tagging
+from placewise.plans import expansion, feed, streams, tagging
 from placewise.sources.tables import SchemaMismatch, read_table
 
 TABLES = ["address_feed", "accounts", "partner_sites", "abbreviations", "labelled_docs", "labelled_tokens"]
@@ -39,6 +39,8 @@ CASES = [
     (tagging.training_label_distribution, tagging.TRAINING_LABEL_DISTRIBUTION_SQL),
     (tagging.training_text_consistency, tagging.TRAINING_TEXT_CONSISTENCY_SQL),
     (tagging.train_address_tagger, tagging.TRAIN_ADDRESS_TAGGER_SQL),
+    (streams.stream_counts_by_hour, streams.STREAM_COUNTS_BY_HOUR_SQL),
+    (streams.stream_latest_address, streams.STREAM_LATEST_ADDRESS_SQL),
 ]
 
 
