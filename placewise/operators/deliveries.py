@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placewise.functions.text import normalize, tokenize
+from placewise.operators.skew import DEFAULT_MIN_ROWS, DEFAULT_SHARE, hot_keys
 
 MAX_TEXT_CHARS = 1000
 
@@ -145,32 +146,121 @@ def current_records(
     )
 
 
-def history_versions(deliveries: DataFrame) -> DataFrame:
-    """Type-2 history: every delivery of a key with its validity interval.
+_HISTORY_COLUMNS = ("record_key", "feed_seq", "addr_text", "submitted_at", "ingested_at")
 
-    ``deliveries`` must already hold one row per ``feed_seq``.  Versions are
-    ordered by ``submitted_at`` (undated first), ``ingested_at``, ``feed_seq``;
-    a version is valid until the next version's ``submitted_at``.  The stored
-    table keeps ``ingested_at`` so later batches can be ordered against it.
-    """
-    order = [
+
+def _version_order() -> list[Column]:
+    return [
         F.col("submitted_at").asc_nulls_first(),
         F.col("ingested_at").asc(),
         F.col("feed_seq").asc(),
     ]
-    w = Window.partitionBy("record_key").orderBy(*order)
-    return deliveries.select(
+
+
+def _history_rows(rows: DataFrame, version: Column, next_sub: Column, last: Column) -> DataFrame:
+    return rows.select(
         "record_key",
-        F.row_number().over(w).alias("version"),
+        version.alias("version"),
         "feed_seq",
         "addr_text",
         F.col("submitted_at").alias("valid_from"),
-        F.lead("submitted_at").over(w).alias("valid_to"),
-        F.lead("feed_seq").over(w).isNull().alias("is_current"),
+        next_sub.alias("valid_to"),
+        last.alias("is_current"),
         "ingested_at",
     )
 
 
+def _windowed_versions(rows: DataFrame) -> DataFrame:
+    w = Window.partitionBy("record_key").orderBy(*_version_order())
+    return _history_rows(
+        rows,
+        F.row_number().over(w),
+        F.lead("submitted_at").over(w),
+        F.lead("feed_seq").over(w).isNull(),
+    )
+
+
+def _range_split_versions(rows: DataFrame, partitions: int) -> DataFrame:
+    """Versions of keys too large for one task.
+
+    Rows are range-partitioned on ``(record_key, order)``, so one key's
+    versions may span several consecutive partitions, each bounded in size.
+    Versions are numbered inside each (partition, key) piece; a table of
+    piece sizes and first rows supplies each piece's offset and the row that
+    follows its last one.  Pieces are consecutive ranges of one sort order, so
+    only a key crossing a partition boundary has more than one: the table has
+    at most ``keys + partitions`` rows and is broadcast.
+    """
+    ranged = rows.repartitionByRange(
+        partitions, F.col("record_key"), *_version_order()
+    ).withColumn("_p", F.spark_partition_id())
+    w = Window.partitionBy("_p", "record_key").orderBy(*_version_order())
+    local = ranged.select(
+        "*",
+        F.row_number().over(w).alias("_rn"),
+        F.lead("submitted_at").over(w).alias("_next_sub"),
+        F.lead("feed_seq").over(w).alias("_next_seq"),
+    )
+    pieces = ranged.groupBy("record_key", "_p").agg(
+        F.count("*").alias("_n"),
+        F.min(
+            F.struct(
+                F.col("submitted_at").isNotNull().alias("dated"),
+                "submitted_at",
+                "ingested_at",
+                "feed_seq",
+            )
+        ).alias("_first"),
+    )
+    by_key = Window.partitionBy("record_key").orderBy("_p")
+    offsets = pieces.select(
+        "record_key",
+        "_p",
+        F.coalesce(F.sum("_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"),
+        F.lead("_first").over(by_key).alias("_following"),
+    )
+    joined = local.join(F.broadcast(offsets), ["record_key", "_p"])
+    piece_end = F.col("_next_seq").isNull()
+    return _history_rows(
+        joined,
+        (F.col("_offset") + F.col("_rn")).cast(T.IntegerType()),
+        F.when(piece_end, F.col("_following.submitted_at")).otherwise(F.col("_next_sub")),
+        piece_end & F.col("_following").isNull(),
+    )
+
+
+def history_versions(
+    deliveries: DataFrame,
+    share: float = DEFAULT_SHARE,
+    min_rows: int = DEFAULT_MIN_ROWS,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Type-2 history: every delivery of a key with its validity interval.
+
+    ``deliveries`` must already hold one row per ``feed_seq``.  Versions are
+    ordered by ``submitted_at`` (undated first), ``ingested_at``, ``feed_seq``;
+    a version is valid until the next version's ``submitted_at``.  The stored
+    table keeps ``ingested_at`` so later batches can be ordered against it.
+
+    Ordinary keys are numbered by a window per key.  Keys holding more than
+    ``share`` of the rows (and at least ``min_rows``; at most ``1 / share``
+    such keys) are numbered by range partitioning instead, so no single task
+    sorts a hot key's whole history; ``partitions`` defaults to the session's
+    shuffle partition count.
+    """
+    rows = deliveries.select(*_HISTORY_COLUMNS)
+    hot = hot_keys(rows, "record_key", share, min_rows)
+    if not hot:
+        return _windowed_versions(rows)
+    if partitions is None:
+        partitions = int(deliveries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col("record_key").isin(*hot)
+    return _windowed_versions(rows.where(~is_hot)).unionByName(
+        _range_split_versions(rows.where(is_hot), partitions)
+    )
+
+
 def append_history(history: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Add a batch of deliveries to a history table, closing open versions.
 

@@ -46,8 +46,15 @@ def hot_keys(
     share: float = DEFAULT_SHARE,
     min_rows: int = DEFAULT_MIN_ROWS,
 ) -> list:
+    """Keys holding more than ``share`` of ``df``'s rows (and over ``min_rows``).
+
+    A plain row count comes first; only when some key could be hot are the
+    per-key counts aggregated and the (bounded) hot list fetched.
+    """
+    total = df.count()
+    if total <= max(share * total, float(min_rows)):
+        return []
     counts = df.groupBy(key).agg(F.count("*").alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
     return hot_keys_from_counts(counts, key, "_n", total, share, min_rows)
 
 

@@ -192,3 +192,23 @@ def test_survivors_and_account_pairs_equal_brute_force(spark, data_root):
     got_cross = {r.cluster_id: (r.accounts, r.members)
                  for r in linkage.cross_account_places(spark, folder).collect()}
     assert got_cross == {c: v for c, v in cross.items() if v[0] >= 2}
+
+
+def test_address_changed_between_versions_equals_brute_force(spark, data_root):
+    from placewise.operators.deliveries import history_versions
+    from placewise.operators.expand import expand
+
+    folder = os.path.join(data_root, "odd")
+    hist = history_versions(inputs.deliveries(spark, folder))
+    exp = expand(hist, "addr_text", inputs.dictionary(spark, folder), "feed_seq")
+    by = {(r.record_key, r.version): r.expansions for r in exp.collect()}
+    expected = {}
+    for (k, v), e in by.items():
+        if v < 2:
+            continue
+        p = by[(k, v - 1)]
+        expected[(k, v)] = None if not e or not p else bool(set(e) & set(p))
+    got = {(r.record_key, r.version): r.same_place
+           for r in linkage.address_changed_between_versions(spark, folder).collect()}
+    assert got == expected
+    assert any(x is True for x in got.values()) and any(x is False for x in got.values())

@@ -150,3 +150,29 @@ def test_sketches_within_their_bounds(spark, data_root):
     assert len(q) == 5 and all(r.p25 <= r.p50 <= r.p75 for r in q)
     d = feed.approx_distinct_addresses_by_account(spark, folder).collect()
     assert all(r.approx_texts <= r.deliveries * 1.06 for r in d)
+
+
+def test_history_range_split_equals_window(spark):
+    import random
+
+    # Made-up deliveries: one key with hundreds of versions (undated rows and
+    # equal submission times included) and a few ordinary keys.
+    rnd = random.Random(7)
+    base = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    seq = 0
+    for key, n in [("HOT", 400), ("a", 3), ("b", 1), ("c", 5)]:
+        for _ in range(n):
+            seq += 1
+            sub = None if rnd.random() < 0.1 else base + dt.timedelta(hours=rnd.randrange(50))
+            ing = base + dt.timedelta(hours=rnd.randrange(60))
+            rows.append((seq, key, f"text {seq}", sub, ing))
+    df = spark.createDataFrame(
+        rows, "feed_seq bigint, record_key string, addr_text string, submitted_at timestamp, ingested_at timestamp"
+    ).repartition(5)
+    cols = ["record_key", "version", "feed_seq", "addr_text", "valid_from", "valid_to", "is_current", "ingested_at"]
+    window = sorted(map(tuple, dl.history_versions(df).select(cols).collect()), key=repr)
+    split = dl.history_versions(df, share=0.01, min_rows=1, partitions=7)
+    got = sorted(map(tuple, split.select(cols).collect()), key=repr)
+    assert got == window
+    assert dict(split.groupBy("record_key").count().collect())["HOT"] == 400
