@@ -68,59 +68,44 @@ def _winner_struct(columns: tuple[str, ...]) -> Column:
     return F.struct(_rank_key().alias("rank"), *[F.col(c) for c in columns])
 
 
+def _standing_winner(current: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The ranking struct rebuilt from a standing current table's columns."""
+    return current.select("record_key", _winner_struct(columns).alias("w"))
+
+
 def merge_current(
-    standing: DataFrame | None,
+    standing: tuple[DataFrame, DataFrame] | None,
     batch: DataFrame,
     columns: tuple[str, ...] = CURRENT_COLUMNS,
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     """Merge a batch of deliveries into a standing current-record table.
 
-    The standing table holds one row per ``record_key`` with the winning
-    delivery's columns and ``seen_seqs``, the distinct ``feed_seq`` merged so
-    far (bounded by the versions of one key).  Merging is a max and a set
-    union per key, so it is commutative, associative and idempotent: any split
-    of the feed into batches, in any order, and re-merging a batch, give the
-    same table.  The batch is repartitioned once by ``record_key``; the copy
-    removal and the per-key aggregation then run without another shuffle.
+    The standing state is two tables: ``current``, one row per
+    ``record_key`` with the winning delivery's columns and ``version_count``,
+    and ``seen``, the distinct ``(record_key, feed_seq)`` merged so far.
+    Merging is a set union of ``seen``, a ``max`` of the ranking struct per key
+    and a count per key, so it is commutative, associative and idempotent:
+    any split of the feed into batches, in any order, and re-merging a batch,
+    give the same tables.  Every step is a combinable aggregate (partial
+    aggregation map-side), and nothing per key is gathered into one value, so
+    a key holding a large share of the feed never lands whole in one task.
+    Returns ``(current, seen)``.
     """
-    batch_rows = (
-        batch.repartition("record_key")
-        .dropDuplicates(["record_key", "feed_seq"])
-        .groupBy("record_key")
-        .agg(
-            F.max(_winner_struct(columns)).alias("w"),
-            F.collect_set("feed_seq").alias("seen_seqs"),
-        )
-    )
+    seen = batch.select("record_key", "feed_seq")
+    winners = batch.select("record_key", _winner_struct(columns).alias("w"))
     if standing is not None:
-        prior = standing.select(
-            "record_key",
-            F.struct(
-                F.struct(
-                    F.col("submitted_at").isNotNull().alias("dated"),
-                    "submitted_at",
-                    "ingested_at",
-                    "feed_seq",
-                ).alias("rank"),
-                *[F.col(c) for c in columns],
-            ).alias("w"),
-            "seen_seqs",
-        )
-        batch_rows = (
-            batch_rows.unionByName(prior)
-            .groupBy("record_key")
-            .agg(
-                F.max("w").alias("w"),
-                F.array_distinct(F.flatten(F.collect_list("seen_seqs"))).alias(
-                    "seen_seqs"
-                ),
-            )
-        )
-    return batch_rows.select(
+        old_current, old_seen = standing
+        seen = seen.unionByName(old_seen.select("record_key", "feed_seq"))
+        winners = winners.unionByName(_standing_winner(old_current, columns))
+    seen_out = seen.distinct()
+    counts = seen_out.groupBy("record_key").agg(F.count("*").alias("version_count"))
+    best = winners.groupBy("record_key").agg(F.max("w").alias("w"))
+    current = best.join(counts, "record_key").select(
         "record_key",
         *[F.col("w")[c].alias(c) for c in columns],
-        F.array_sort("seen_seqs").alias("seen_seqs"),
+        F.col("version_count").cast(T.LongType()).alias("version_count"),
     )
+    return current, seen_out
 
 
 def current_records(

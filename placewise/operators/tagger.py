@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from placewise.functions.labels import LABELS
 from placewise.functions.text import TOKEN_PATTERN, normalize
+from placewise.sources import files
 
 MIN_DOCS = 3
 MAX_VOCAB = 50_000
@@ -185,10 +186,10 @@ def train_hmm(
     return paths
 
 
-def model_exists(model_dir: str) -> bool:
+def model_exists(spark: SparkSession, model_dir: str) -> bool:
     paths = ModelPaths(model_dir)
     return all(
-        os.path.exists(os.path.join(p, "_SUCCESS"))
+        files.exists(spark, os.path.join(p, "_SUCCESS"))
         for p in (paths.vocab, paths.emissions, paths.transitions, paths.states)
     )
 

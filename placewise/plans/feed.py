@@ -104,10 +104,11 @@ def upsert_standardized_addresses(spark: SparkSession, data_dir: str) -> DataFra
     The merge (``operators.deliveries.merge_current``) is order-free and
     idempotent; here the whole feed is one batch merged into an empty table.
     """
-    merged = dl.merge_current(None, inputs.feed(spark, data_dir))
-    path = os.path.join(new_folder(spark, "current"), "table")
-    merged.write.parquet(path)
-    return spark.read.parquet(path).select(
+    current, seen = dl.merge_current(None, inputs.feed(spark, data_dir))
+    base = new_folder(spark, "current")
+    seen.write.parquet(os.path.join(base, "seen"))
+    current.write.parquet(os.path.join(base, "table"))
+    return spark.read.parquet(os.path.join(base, "table")).select(
         "record_key",
         "feed_seq",
         "account_id",
@@ -115,7 +116,7 @@ def upsert_standardized_addresses(spark: SparkSession, data_dir: str) -> DataFra
         "addr_text",
         "submitted_at",
         "ingested_at",
-        F.size("seen_seqs").cast(T.LongType()).alias("version_count"),
+        "version_count",
     )
 
 

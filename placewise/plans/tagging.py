@@ -21,6 +21,7 @@ from placewise.operators.decode import (
 from placewise.plans import inputs
 from placewise.plans.sqltext import tokens_sql
 from placewise.plans.workspace import checkpoint_dir, new_folder
+from placewise.sources import files
 from placewise.sources.tables import read_table, table_path
 
 _model_cache: dict[str, dict] = {}
@@ -33,12 +34,10 @@ def _labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     )
 
 
-def _fingerprint(data_dir: str) -> str:
+def _fingerprint(spark: SparkSession, data_dir: str) -> str:
     h = hashlib.sha256()
     for name in ("labelled_tokens", "labelled_docs"):
-        p = table_path(data_dir, name)
-        st = os.stat(p)
-        h.update(f"{os.path.abspath(p)}:{st.st_size}:{st.st_mtime_ns}".encode())
+        h.update(files.signature(spark, table_path(data_dir, name)).encode())
     return h.hexdigest()[:16]
 
 
@@ -50,8 +49,8 @@ def model_dir(spark: SparkSession, data_dir: str) -> str:
     """
     base = checkpoint_dir(spark)
     base = base[len("file:") :] if base.startswith("file:") else base
-    path = os.path.join(base, "placewise", "models", "hmm-" + _fingerprint(data_dir))
-    if not tg.model_exists(path):
+    path = os.path.join(base, "placewise", "models", "hmm-" + _fingerprint(spark, data_dir))
+    if not tg.model_exists(spark, path):
         tokens, docs = _labelled(spark, data_dir)
         tg.train_hmm(tg.training_rows(tokens, docs), path)
     return path
@@ -547,8 +546,8 @@ def memm_dir(spark: SparkSession, data_dir: str) -> str:
 
     base = checkpoint_dir(spark)
     base = base[len("file:") :] if base.startswith("file:") else base
-    path = os.path.join(base, "placewise", "models", "memm-" + _fingerprint(data_dir))
-    if not os.path.exists(os.path.join(path, "lr", "metadata", "_SUCCESS")):
+    path = os.path.join(base, "placewise", "models", "memm-" + _fingerprint(spark, data_dir))
+    if not files.exists(spark, os.path.join(path, "lr", "metadata", "_SUCCESS")):
         train_memm(_train_rows(spark, data_dir), path)
     return path
 

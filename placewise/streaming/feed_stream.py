@@ -25,6 +25,7 @@ from placewise.operators.decode import component_map, tag
 from placewise.operators.deliveries import merge_current
 from placewise.operators.expand import expand
 from placewise.operators.link import spelling_rows
+from placewise.sources import files
 from placewise.sources.tables import SCHEMAS
 
 DEDUP_DELAY = "1 day"
@@ -228,36 +229,45 @@ def stream_first_seen(
 def stream_latest(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
     """Upsert every micro-batch into the current-record table by ``record_key``.
 
-    Version ``n`` of the table is the merge of batch ``n`` into version
-    ``n - 1``; a replayed batch rebuilds the same version.  The merge keeps the
-    greatest ``(submitted_at, ingested_at, feed_seq)``, so a late delivery with
-    an older submission never replaces a newer one.
+    Version ``n`` of the standing tables (``current`` and ``seen``, see
+    ``operators.deliveries.merge_current``) is the merge of batch ``n`` into
+    version ``n - 1``; a replayed batch rebuilds the same version.  The merge
+    keeps the greatest ``(submitted_at, ingested_at, feed_seq)``, so a late
+    delivery with an older submission never replaces a newer one.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        previous = _latest_version(sink, below=batch_id)
-        standing = s.read.parquet(previous) if previous else None
-        merged = merge_current(standing, batch)
-        merged.write.mode("overwrite").parquet(os.path.join(sink, f"v={batch_id:012d}"))
+        previous = _latest_version(s, sink, below=batch_id)
+        standing = None
+        if previous:
+            standing = (
+                s.read.parquet(os.path.join(previous, "current")),
+                s.read.parquet(os.path.join(previous, "seen")),
+            )
+        current, seen = merge_current(standing, batch)
+        out = os.path.join(sink, f"v={batch_id:012d}")
+        seen.write.mode("overwrite").parquet(os.path.join(out, "seen"))
+        # Written last: a version counts as complete once its current table is.
+        current.write.mode("overwrite").parquet(os.path.join(out, "current"))
 
     run_available(stream.writeStream.foreachBatch(upsert), checkpoint)
-    last = _latest_version(sink)
+    last = _latest_version(spark, sink)
     if last is None:
         return spark.createDataFrame(
             [], "record_key string, feed_seq bigint, addr_text string, submitted_at timestamp"
         )
-    return spark.read.parquet(last).select("record_key", "feed_seq", "addr_text", "submitted_at")
+    return spark.read.parquet(os.path.join(last, "current")).select(
+        "record_key", "feed_seq", "addr_text", "submitted_at"
+    )
 
 
-def _latest_version(sink: str, below: int | None = None) -> str | None:
-    if not os.path.isdir(sink):
-        return None
+def _latest_version(spark: SparkSession, sink: str, below: int | None = None) -> str | None:
     versions = sorted(
         d
-        for d in os.listdir(sink)
+        for d in files.child_names(spark, sink)
         if d.startswith("v=")
-        and os.path.exists(os.path.join(sink, d, "_SUCCESS"))
+        and files.exists(spark, os.path.join(sink, d, "current", "_SUCCESS"))
         and (below is None or int(d[2:]) < below)
     )
     return os.path.join(sink, versions[-1]) if versions else None

@@ -82,8 +82,10 @@ def test_schema_mismatch_is_rejected(spark, scratch):
         read_table(spark, scratch, "address_feed")
 
 
-def _current_rows(df):
-    return sorted(tuple(r) for r in df.select("record_key", "feed_seq", "addr_text", F.size("seen_seqs")).collect())
+def _current_rows(standing):
+    current, seen = standing
+    rows = sorted(tuple(r) for r in current.select("record_key", "feed_seq", "addr_text", "version_count").collect())
+    return rows, sorted(tuple(r) for r in seen.collect())
 
 
 def test_merge_is_order_free_and_idempotent(spark, data_root):
