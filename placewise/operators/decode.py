@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placewise.functions.labels import LABELS
-from placewise.operators.tagger import token_features
+from placewise.operators.tagger import py_token_shape, tokens_and_commas
 
 SMOOTHING = 0.1
 PAIR_TYPE = T.ArrayType(
@@ -92,8 +92,12 @@ class HmmModel:
             )
         self.unseen = len(obs_names)
 
-    def observe(self, token: str, shape: str) -> int:
-        key = ("w:" + token) if token in self.vocab else ("s:" + shape)
+    def observe(self, token: str, shape: str | None = None) -> int:
+        """Observation index of a token: the word if known, else its shape."""
+        if token in self.vocab:
+            key = "w:" + token
+        else:
+            key = "s:" + (shape if shape is not None else py_token_shape(token))
         return self.obs_index.get(key, self.unseen)
 
     def viterbi(self, obs: np.ndarray, commas: np.ndarray) -> np.ndarray:
@@ -125,8 +129,12 @@ def components(tokens: Sequence[str], labels: Sequence[int]) -> list[dict]:
     return out
 
 
-def tag_batch(model: HmmModel, tokens: list, shapes: list, commas: list) -> list:
-    """Component pairs per row of a batch; rows of equal length decode together."""
+def tag_batch(model: HmmModel, tokens: list, commas: list, shapes: list | None = None) -> list:
+    """Component pairs per row of a batch; rows of equal length decode together.
+
+    Shapes are computed here, only for tokens outside the model's vocabulary,
+    unless the caller already has them.
+    """
     result: list = [None] * len(tokens)
     by_len: dict[int, list[int]] = {}
     for r, toks in enumerate(tokens):
@@ -138,7 +146,12 @@ def tag_batch(model: HmmModel, tokens: list, shapes: list, commas: list) -> list
         by_len.setdefault(len(toks), []).append(r)
     for length, rows in by_len.items():
         obs = np.array(
-            [[model.observe(t, s) for t, s in zip(tokens[r], shapes[r])] for r in rows],
+            [
+                [model.observe(t) for t in tokens[r]]
+                if shapes is None
+                else [model.observe(t, sh) for t, sh in zip(tokens[r], shapes[r])]
+                for r in rows
+            ],
             dtype=np.int64,
         )
         com = np.array([commas[r] for r in rows], dtype=bool)
@@ -162,12 +175,8 @@ def tag(
     """
     spark: SparkSession = df.sparkSession
     model = spark.sparkContext.broadcast(HmmModel(model_tables))
-    toks, shapes, commas = token_features(F.col(text))
-    staged = (
-        df.withColumn("_tok", toks)
-        .withColumn("_shape", shapes)
-        .withColumn("_comma", commas)
-    )
+    toks, commas = tokens_and_commas(F.col(text))
+    staged = df.withColumn("_tok", toks).withColumn("_comma", commas)
     names = df.columns
     schema = T.StructType(
         [f for f in df.schema.fields] + [T.StructField(out, PAIR_TYPE)]
@@ -182,9 +191,8 @@ def tag(
         m = model.value
         for b in batches:
             tokens = b.column("_tok").to_pylist()
-            shp = b.column("_shape").to_pylist()
             com = b.column("_comma").to_pylist()
-            pairs = tag_batch(m, tokens, shp, com)
+            pairs = tag_batch(m, tokens, com)
             cols = [b.column(n) for n in names] + [pa.array(pairs, type=arrow_pairs)]
             yield pa.RecordBatch.from_arrays(cols, names=names + [out])
 

@@ -19,9 +19,12 @@ The model is stored as small Parquet tables; its size is bounded by
 
 from __future__ import annotations
 
+import functools
 import os
 from dataclasses import dataclass
 
+import regex
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,11 +54,28 @@ def token_shape(token: Column) -> Column:
     )
 
 
+_PY_DIGIT = regex.compile(r"\p{N}")
+_PY_LETTER = regex.compile(r"[\p{L}\p{M}]")
+_PY_REPEAT = regex.compile(r"(.)\1+")
+
+
+@functools.lru_cache(maxsize=200_000)
+def py_token_shape(token: str) -> str:
+    """Python twin of ``token_shape``, for decoding inside Python workers.
+
+    Cached per worker: the same house numbers and postcodes recur constantly.
+    """
+    s = _PY_LETTER.sub("a", _PY_DIGIT.sub("9", token))
+    if len(token) <= 4:
+        return s
+    return f"{_PY_REPEAT.sub(r'\1', s)}:{min(len(token), 8)}"
+
+
 _TOKEN_AND_GAP = f"({TOKEN_PATTERN})([^\\p{{L}}\\p{{M}}\\p{{N}}]*)"
 
 
-def token_features(text: Column) -> tuple[Column, Column, Column]:
-    """``(tokens, shapes, comma_after)`` arrays of raw address text.
+def tokens_and_commas(text: Column) -> tuple[Column, Column]:
+    """``(tokens, comma_after)`` arrays of raw address text.
 
     Tokens are those of ``functions.text.address_tokens``; ``comma_after`` is
     true when a comma directly follows the token.
@@ -63,9 +83,14 @@ def token_features(text: Column) -> tuple[Column, Column, Column]:
     n = normalize(text)
     tokens = F.regexp_extract_all(n, F.lit(_TOKEN_AND_GAP), 1)
     gaps = F.regexp_extract_all(n, F.lit(_TOKEN_AND_GAP), 2)
-    shapes = F.transform(tokens, token_shape)
     commas = F.transform(gaps, lambda g: F.startswith(g, F.lit(",")))
-    return tokens, shapes, commas
+    return tokens, commas
+
+
+def token_features(text: Column) -> tuple[Column, Column, Column]:
+    """``(tokens, shapes, comma_after)`` arrays of raw address text."""
+    tokens, commas = tokens_and_commas(text)
+    return tokens, F.transform(tokens, token_shape), commas
 
 
 # --- cleaning the labelled corpus -------------------------------------------

@@ -39,30 +39,19 @@ from placewise.functions.labels import address_labels
 from placewise.functions.text import py_normalize, py_tokens
 from placewise.operators.decode import HmmModel, components, tag_batch
 from placewise.operators.expand import CAP, first_spellings
+from placewise.operators.tagger import py_token_shape
 
 # Components with a scalar extractor of their own, ``address_<label>``.
 EXTRACTED_LABELS = ("house_number", "road", "unit", "city", "state", "postcode", "country")
 
 
 _TOKEN_AND_GAP = regex.compile(r"([\p{L}\p{M}\p{N}]+)([^\p{L}\p{M}\p{N}]*)")
-_DIGIT = regex.compile(r"\p{N}")
-_LETTER = regex.compile(r"[\p{L}\p{M}]")
-_REPEAT = regex.compile(r"(.)\1+")
-
-
-def token_shape(token: str) -> str:
-    """Python twin of ``operators.tagger.token_shape``."""
-    s = _LETTER.sub("a", _DIGIT.sub("9", token))
-    if len(token) <= 4:
-        return s
-    return f"{_REPEAT.sub(r'\1', s)}:{min(len(token), 8)}"
-
 
 def raw_features(text: str) -> tuple[list[str], list[str], list[bool]]:
     """Python twin of ``operators.tagger.token_features`` for one text."""
     pairs = _TOKEN_AND_GAP.findall(py_normalize(text))
     toks = [t for t, _ in pairs]
-    return toks, [token_shape(t) for t in toks], [g.startswith(",") for _, g in pairs]
+    return toks, [py_token_shape(t) for t in toks], [g.startswith(",") for _, g in pairs]
 
 
 def parse_texts(model: HmmModel, texts: list) -> list:
@@ -71,8 +60,8 @@ def parse_texts(model: HmmModel, texts: list) -> list:
     pairs = tag_batch(
         model,
         [None if f is None else f[0] for f in feats],
-        [None if f is None else f[1] for f in feats],
         [None if f is None else f[2] for f in feats],
+        [None if f is None else f[1] for f in feats],
     )
     return [None if p is None else {c["label"]: c["value"] for c in p} for p in pairs]
 
