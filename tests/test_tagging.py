@@ -124,3 +124,47 @@ def test_memm_meets_bar_and_first_tagger(spark, folder):
     tp, fp, fn = (sum(getattr(r, k) for r in scores) for k in ("tp", "fp", "fn"))
     memm_f1 = 2 * tp / (2 * tp + fp + fn)
     assert memm_f1 >= 0.85 and memm_f1 >= hmm_f1 - 0.01
+
+
+# Public example addresses with stable expectations: (text, equals, contains).
+GOLDEN_PARSE = [
+    ("781 Franklin Ave Crown Heights Brooklyn NY 11216",
+     {"house_number": "781", "state": "ny", "postcode": "11216"}, {"road": "franklin ave"}),
+    ("10 Downing Street, London SW1A 2AA, United Kingdom",
+     {"country": "united kingdom", "city": "london"}, {}),
+    ("Hauptstraße 5, 80331 München, Deutschland", {"postcode": "80331"}, {}),
+    ("781 Franklin Ave, Brooklyn, NY 11216",
+     {"house_number": "781", "state": "ny", "postcode": "11216"}, {"road": "franklin ave"}),
+    ("1600 Pennsylvania Ave NW, Washington, DC 20500",
+     {"house_number": "1600", "city": "washington", "road": "pennsylvania ave nw",
+      "state": "dc", "postcode": "20500"}, {}),
+    ("Apt 5B, 120 E 96th St, New York, NY 10128", {"unit": "apt 5b", "house_number": "120"}, {}),
+    ("10 Downing St, London SW1A 2AA, United Kingdom", {"country": "united kingdom"}, {}),
+]
+
+
+def test_golden_parse_vectors(spark, tables):
+    df = spark.createDataFrame(list(enumerate(t for t, _, _ in GOLDEN_PARSE)), "id int, t string")
+    got = {r.id: r.m for r in tag(df, "t", tables).select("id", component_map(F.col("pairs")).alias("m")).collect()}
+    for i, (text, equals, contains) in enumerate(GOLDEN_PARSE):
+        m = got[i]
+        for label, value in equals.items():
+            assert m.get(label) == value, (text, label, m)
+        for label, part in contains.items():
+            assert part in (m.get(label) or ""), (text, label, m)
+    assert "country" not in got[3] and len(got[3]) >= 4
+    assert any("münchen" in v for v in got[2].values())
+    one_word = tag(spark.createDataFrame([(1, "Brooklyn")], "id int, t string"), "t", tables).first()
+    assert len(one_word.pairs) >= 1
+
+
+def test_golden_expand_vectors(spark, folder):
+    from placewise.operators.expand import expand
+    from placewise.plans import inputs
+
+    df = spark.createDataFrame([(1, "120 E 96th St"), (2, ""), (3, "   "), (4, None)], "id int, t string")
+    got = {r.id: r.expansions for r in expand(df, "t", inputs.dictionary(spark, folder), "id").collect()}
+    assert "120 east 96th street" in got[1]
+    assert any("east" in e for e in got[1]) and any("street" in e for e in got[1])
+    assert all(e == e.lower() for e in got[1])
+    assert got[2] == [] and got[3] == [] and got[4] is None
