@@ -262,31 +262,64 @@ def evaluate_address_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- tagging the feed ------------------------------------------------------
 
 
-def tagged_current(spark: SparkSession, data_dir: str) -> DataFrame:
+TAGGERS = ("hmm", "memm")
+
+
+def tag_with(
+    spark: SparkSession,
+    data_dir: str,
+    df: DataFrame,
+    key: str,
+    text: str,
+    tagger: str = "hmm",
+) -> DataFrame:
+    """``df`` plus component ``pairs`` of ``text`` from the chosen tagger.
+
+    ``hmm`` is the first tagger (counts, Viterbi over Arrow batches);
+    ``memm`` the discriminative one trained by ``train_memm_tagger`` (scored
+    by Spark ML, regrouped by ``key``, which must be unique).  Both give the
+    same column, so every job downstream works with either.
+    """
+    if tagger == "hmm":
+        return tag(df, text, model_tables(spark, data_dir))
+    if tagger == "memm":
+        from placewise.operators.memm import MemmModel, tag_memm
+
+        model = MemmModel(memm_dir(spark, data_dir))
+        pairs = tag_memm(df.select(key, text), key, text, model)
+        return df.join(pairs, key, "left")
+    raise ValueError(f"unknown tagger {tagger!r}; expected one of {TAGGERS}")
+
+
+def tagged_current(spark: SparkSession, data_dir: str, tagger: str = "hmm") -> DataFrame:
     """Current records with their component pairs."""
     cur = inputs.current(spark, data_dir).select(
         "record_key", "feed_seq", "account_id", "source", "addr_text"
     )
-    return tag(cur, "addr_text", model_tables(spark, data_dir))
+    return tag_with(spark, data_dir, cur, "record_key", "addr_text", tagger)
 
 
-def parse_address_components_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_address_components_long(
+    spark: SparkSession, data_dir: str, tagger: str = "hmm"
+) -> DataFrame:
     """Ordered (label, value) component rows of every current address."""
-    return long_components(tagged_current(spark, data_dir), ["record_key"])
+    return long_components(tagged_current(spark, data_dir, tagger), ["record_key"])
 
 
-def _mapped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tagged_current(spark, data_dir).withColumn("components", component_map(F.col("pairs")))
+def _mapped(spark: SparkSession, data_dir: str, tagger: str = "hmm") -> DataFrame:
+    return tagged_current(spark, data_dir, tagger).withColumn(
+        "components", component_map(F.col("pairs"))
+    )
 
 
-def parse_address_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_address_map(spark: SparkSession, data_dir: str, tagger: str = "hmm") -> DataFrame:
     """A label -> value map per current address (later runs win)."""
-    return _mapped(spark, data_dir).select("record_key", "components")
+    return _mapped(spark, data_dir, tagger).select("record_key", "components")
 
 
 def _extract(label: str):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return _mapped(spark, data_dir).select(
+    def job(spark: SparkSession, data_dir: str, tagger: str = "hmm") -> DataFrame:
+        return _mapped(spark, data_dir, tagger).select(
             "record_key", F.try_element_at("components", F.lit(label)).alias("value")
         )
 
@@ -304,9 +337,9 @@ extract_postcode = _extract("postcode")
 extract_country = _extract("country")
 
 
-def standardize_address_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_address_feed(spark: SparkSession, data_dir: str, tagger: str = "hmm") -> DataFrame:
     """Write the wide standardised table: one column per label, one parse per row."""
-    m = _mapped(spark, data_dir)
+    m = _mapped(spark, data_dir, tagger)
     wide = m.select(
         "record_key", "feed_seq", "account_id", "addr_text", *wide_components(F.col("components"))
     )

@@ -168,3 +168,15 @@ def test_golden_expand_vectors(spark, folder):
     assert any("east" in e for e in got[1]) and any("street" in e for e in got[1])
     assert all(e == e.lower() for e in got[1])
     assert got[2] == [] and got[3] == [] and got[4] is None
+
+
+def test_memm_serves_the_tagging_jobs(spark, folder):
+    memm = {r.record_key: r.components for r in tagging.parse_address_map(spark, folder, tagger="memm").collect()}
+    hmm = {r.record_key: r.components for r in tagging.parse_address_map(spark, folder).collect()}
+    assert set(memm) == set(hmm)
+    assert all((m is None) == (hmm[k] is None) for k, m in memm.items())
+    assert all(m == {} for k, m in memm.items() if hmm[k] == {})
+    long = tagging.parse_address_components_long(spark, folder, tagger="memm")
+    assert long.where(~F.col("label").isin(*LABELS)).count() == 0
+    city = {r.record_key: r.value for r in tagging.extract_city(spark, folder, tagger="memm").collect()}
+    assert city == {k: (None if m is None else m.get("city")) for k, m in memm.items()}
