@@ -32,8 +32,16 @@ from pyspark.sql import types as T
 
 from placewise.functions.text import address_tokens
 from placewise.operators.dictionary import load_spellings, spellings_by_token
+from placewise.operators.skew import (
+    DEFAULT_MIN_ROWS,
+    DEFAULT_SHARE,
+    broadcast_if_small,
+    salted_join,
+)
 
 CAP = 256
+# Largest dictionary (distinct abbreviations) the join plan broadcasts.
+JOIN_PLAN_BROADCAST_ROWS = 1_000_000
 _MAX_LONG = 9223372036854775807
 
 
@@ -145,12 +153,16 @@ def with_alternatives(
     clean_dict: DataFrame,
     key: str | None = None,
     alts_col: str = "_alts",
+    share: float = DEFAULT_SHARE,
+    min_rows: int = DEFAULT_MIN_ROWS,
 ) -> DataFrame:
     """Add per-token alternatives of ``text`` as ``alts_col``.
 
     Uses the inlined map when the dictionary fits the checked bound; otherwise
     explodes tokens, joins them to the dictionary and regroups by ``key``
-    (which must then identify rows uniquely).
+    (which must then identify rows uniquely).  That join broadcasts the
+    dictionary when a bounded count shows it has at most
+    ``JOIN_PLAN_BROADCAST_ROWS`` rows, and is salted on hot tokens otherwise.
     """
     spellings = load_spellings(clean_dict)
     tokens = address_tokens(text)
@@ -158,10 +170,20 @@ def with_alternatives(
         return df.withColumn(alts_col, alternatives_from_map(tokens, spellings))
     if key is None:
         raise ValueError("a unique row key is needed to expand with a large dictionary")
-    by_token = spellings_by_token(clean_dict)
+    by_token = spellings_by_token(clean_dict).withColumnRenamed("abbreviation", "_tok")
     exploded = df.select(key, F.posexplode(tokens).alias("_pos", "_tok"))
+    small = broadcast_if_small(by_token, JOIN_PLAN_BROADCAST_ROWS)
+    if small is not by_token:
+        looked_up = exploded.join(small, "_tok", "left")
+    else:
+        # Common tokens ("st", "rd") hold a large share of all token rows:
+        # their rows are spread over tasks by salting.
+        looked_up = salted_join(
+            exploded, by_token, "_tok", spread_by=[key, "_pos"], how="left",
+            share=share, min_rows=min_rows,
+        )
     per_token = (
-        exploded.join(by_token, exploded["_tok"] == by_token["abbreviation"], "left")
+        looked_up
         .select(
             key,
             "_pos",
@@ -189,13 +211,15 @@ def expand(
     clean_dict: DataFrame,
     key: str | None = None,
     cap: int = CAP,
+    share: float = DEFAULT_SHARE,
+    min_rows: int = DEFAULT_MIN_ROWS,
 ) -> DataFrame:
     """Add ``expansions``, ``expansions_truncated`` and ``full_count``.
 
     NULL text gives NULL expansions and flag; text without tokens an empty
     list and ``False``.
     """
-    with_alts = with_alternatives(df, text, clean_dict, key)
+    with_alts = with_alternatives(df, text, clean_dict, key, share=share, min_rows=min_rows)
     exps, truncated, count = expansion_columns(F.col("_alts"), cap)
     return (
         with_alts.withColumn("expansions", exps)

@@ -115,3 +115,9 @@ def test_join_plan_equals_map_plan(spark, monkeypatch):
     monkeypatch.setattr(ex, "load_spellings", lambda clean_dict: None)
     b = {r.id: (r.expansions, r.expansions_truncated) for r in ex.expand(df, "t", clean, "id").collect()}
     assert a == b
+    # Past the broadcast bound the token join is salted; every token is "hot"
+    # with these thresholds.
+    monkeypatch.setattr(ex, "JOIN_PLAN_BROADCAST_ROWS", 0)
+    c = {r.id: (r.expansions, r.expansions_truncated)
+         for r in ex.expand(df, "t", clean, "id", share=1e-9, min_rows=1).collect()}
+    assert a == c
