@@ -100,21 +100,39 @@ class HmmModel:
             key = "s:" + (shape if shape is not None else py_token_shape(token))
         return self.obs_index.get(key, self.unseen)
 
-    def viterbi(self, obs: np.ndarray, commas: np.ndarray) -> np.ndarray:
-        """Best label index per token for rows of equal length ``[B, T]``."""
+    def viterbi(
+        self, obs: np.ndarray, commas: np.ndarray, lengths: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Best label index per token for rows ``[B, T]``, padded past ``lengths``.
+
+        A padded position keeps its row's scores and points back to the same
+        label, so a short row decodes exactly as it would alone; ties go to
+        the lowest label index.
+        """
         b, t = obs.shape
+        s = self.log_a.shape[0]
         emit = self.log_b[:, obs].transpose(1, 2, 0) + self.log_comma[commas.astype(int)]
         delta = self.log_pi[None, :] + emit[:, 0, :]
-        back = np.zeros((b, t, self.log_a.shape[0]), dtype=np.int16)
+        stay = np.arange(s, dtype=np.int16)
+        back = np.empty((b, t, s), dtype=np.int16)
+        back[:, 0, :] = stay
         for i in range(1, t):
             scores = delta[:, :, None] + self.log_a[None, :, :]
-            back[:, i, :] = scores.argmax(axis=1)
-            delta = scores.max(axis=1) + emit[:, i, :]
+            best = scores.argmax(axis=1)
+            new = np.take_along_axis(scores, best[:, None, :], axis=1)[:, 0, :] + emit[:, i, :]
+            if lengths is None or i < lengths.min():
+                delta = new
+                back[:, i, :] = best
+            else:
+                active = (i < lengths)[:, None]
+                delta = np.where(active, new, delta)
+                back[:, i, :] = np.where(active, best, stay)
         delta = delta + self.log_end[None, :]
         path = np.zeros((b, t), dtype=np.int16)
         path[:, t - 1] = delta.argmax(axis=1)
+        rows = np.arange(b)
         for i in range(t - 1, 0, -1):
-            path[:, i - 1] = back[np.arange(b), i, path[:, i]]
+            path[:, i - 1] = back[rows, i, path[:, i]]
         return path
 
 
@@ -129,35 +147,43 @@ def components(tokens: Sequence[str], labels: Sequence[int]) -> list[dict]:
     return out
 
 
+def _bucket(length: int) -> int:
+    """Rows are decoded together per bucket: exact up to 16 tokens, then
+    powers of two, so the rare long texts share one pass of the recursion."""
+    return length if length <= 16 else 1 << (length - 1).bit_length()
+
+
 def tag_batch(model: HmmModel, tokens: list, commas: list, shapes: list | None = None) -> list:
-    """Component pairs per row of a batch; rows of equal length decode together.
+    """Component pairs per row of a batch; rows of similar length decode together.
 
     Shapes are computed here, only for tokens outside the model's vocabulary,
     unless the caller already has them.
     """
     result: list = [None] * len(tokens)
-    by_len: dict[int, list[int]] = {}
+    buckets: dict[int, list[int]] = {}
     for r, toks in enumerate(tokens):
         if toks is None:
             continue
         if len(toks) == 0:
             result[r] = []
             continue
-        by_len.setdefault(len(toks), []).append(r)
-    for length, rows in by_len.items():
-        obs = np.array(
-            [
+        buckets.setdefault(_bucket(len(toks)), []).append(r)
+    for _, rows in buckets.items():
+        lengths = np.array([len(tokens[r]) for r in rows])
+        width = int(lengths.max())
+        obs = np.zeros((len(rows), width), dtype=np.int64)
+        com = np.zeros((len(rows), width), dtype=bool)
+        for j, r in enumerate(rows):
+            n = lengths[j]
+            obs[j, :n] = (
                 [model.observe(t) for t in tokens[r]]
                 if shapes is None
                 else [model.observe(t, sh) for t, sh in zip(tokens[r], shapes[r])]
-                for r in rows
-            ],
-            dtype=np.int64,
-        )
-        com = np.array([commas[r] for r in rows], dtype=bool)
-        paths = model.viterbi(obs, com)
+            )
+            com[j, :n] = commas[r]
+        paths = model.viterbi(obs, com, lengths)
         for j, r in enumerate(rows):
-            result[r] = components(tokens[r], paths[j].tolist())
+            result[r] = components(tokens[r], paths[j, : lengths[j]].tolist())
     return result
 
 
