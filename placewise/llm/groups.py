@@ -75,3 +75,22 @@ def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["u", "v"]
     )
+
+
+def joining(u: np.ndarray, v: np.ndarray) -> list[int]:
+    """Places of those links that join what the links before them have not."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (up := parent.setdefault(x, x)) != x:
+            parent[x] = parent[up]
+            x = up
+        return x
+
+    needed = []
+    for k, (a, b) in enumerate(zip(u.tolist(), v.tolist(), strict=True)):
+        a, b = root(a), root(b)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+            needed.append(k)
+    return needed

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.llm.groups import block_meetings, grouped, link_batch, spanning_links
+from placewise.llm.groups import block_meetings, grouped, joining, link_batch, spanning_links
 from placewise.llm.text import documents, mix, saved, shingles, text_blocks, words
 from placewise.operators.clusters import connected_components
 
@@ -98,28 +98,29 @@ def signatures(docs: DataFrame, size: int, doc_id: str = "doc_id", text: str = "
 def _forest_rows(sets: DataFrame) -> DataFrame:
     """``(tree, turned, id)`` where another document shares the first values of the turned signature."""
     wide = 4 * DEPTH
-    starts = sets.select("id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    start = F.xxhash64(F.substring("signature", F.col("tree") * wide + 1, F.lit(wide)))
-    shared = (
-        sets.select(F.explode(F.transform(
+    starts = saved(
+        sets.select("id", F.posexplode(F.transform(
             F.sequence(F.lit(0), F.lit(TREES - 1)),
             lambda t: F.xxhash64(t, F.substring("signature", t * wide + 1, F.lit(wide))),
-        )).alias("start"))
-        .groupBy("start").count().where("count > 1").select("start")
+        )).alias("tree", "start")),
+        "tree-starts",
     )
+    shared = starts.groupBy("start").count().where("count > 1").select("start")
+    # The signatures join last: only a few documents share a start with any other.
+    trees = starts.join(shared, "start", "left_semi").groupBy("id").agg(F.collect_list("tree").alias("trees"))
+    at = F.col("tree") * wide
     turned = F.concat(
-        F.substring("signature", F.col("tree") * wide + 1, F.lit(4 * VALUES)),
-        F.substring("signature", F.lit(1), F.col("tree") * wide),
+        F.substring("signature", at + 1, F.lit(4 * VALUES)), F.substring("signature", F.lit(1), at)
     )
     return (
-        starts.withColumn("start", F.xxhash64("tree", F.substring("signature", F.col("tree") * wide + 1, F.lit(wide))))
-        .join(shared, "start", "left_semi")
+        trees.join(sets.select("id", "signature"), "id")
+        .select("id", "signature", F.explode("trees").alias("tree"))
         .select("tree", turned.alias("turned"), "id")
     )
 
 
 def _close(tree: np.ndarray, sign: np.ndarray, ids: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs among the nearest rows of a sorted run whose signatures agree enough."""
+    """Links that join the nearest rows of a sorted run whose signatures agree enough."""
     left, right = [], []
     for step in range(1, min(NEAREST + 1, len(ids))):
         near = (tree[step:] == tree[:-step]) & (sign[step:, :DEPTH] == sign[:-step, :DEPTH]).all(1)
@@ -128,7 +129,9 @@ def _close(tree: np.ndarray, sign: np.ndarray, ids: np.ndarray, least: float) ->
         left.append(ids[at])
         right.append(ids[at + step])
     none = np.zeros(0, np.int64)
-    return np.concatenate([none, *left]), np.concatenate([none, *right])
+    u, v = np.concatenate([none, *left]), np.concatenate([none, *right])
+    needed = joining(u, v)
+    return u[needed], v[needed]
 
 
 def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
