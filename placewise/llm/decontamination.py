@@ -110,7 +110,7 @@ class Items:
         return maybe
 
     def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``(window, item)`` for all fingerprints at most ``RADIUS`` bits apart."""
+        """``(window, item)`` for all fingerprints at most ``RADIUS`` bits apart, nearest first."""
         pairs = []
         for k in range(BLOCKS):
             value = prints[:, k].astype(np.int64)
@@ -120,7 +120,9 @@ class Items:
             pairs.append(window * len(self.ids) + self.items[k][np.repeat(a, n) + inside])
         window, item = np.divmod(np.unique(np.concatenate(pairs)), len(self.ids))
         apart = np.bitwise_count(prints[window] ^ self.prints[item]).sum(1)
-        return window[apart <= RADIUS], item[apart <= RADIUS]
+        order = np.argsort(apart, kind="stable")
+        order = order[apart[order] <= RADIUS]
+        return window[order], item[order]
 
     def similarity(self, own: np.ndarray, item: int) -> float:
         """Weighted common part of two bags of shingles, from 0 to 1."""
@@ -151,6 +153,8 @@ class Items:
             np.cumsum(_signs(value[low:high]) * weight[low:high, None], axis=0, out=sums[1:])
             bits = sums[part.sum(1) - low] - sums[part[:, 0] - low] > 1e-9
             for w, item in zip(*self.within_radius(_blocks(bits)), strict=True):
+                if item in best and best[item][0] >= 1:
+                    continue  # no window can be closer
                 start, n = part[w]
                 found = (self.similarity(value[start : start + n], item), -int(start), int(n))
                 if found[0] >= least and found > best.get(item, (0.0, 0, 0)):

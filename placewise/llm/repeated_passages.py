@@ -113,22 +113,20 @@ def _surroundings(docs: DataFrame, open_anchors: DataFrame, length: int, doc_id:
 
 
 def multikey_quicksort(tokens: np.ndarray) -> np.ndarray:
-    """Order of rows of tokens: three-way partition by one token, equal rows by the next."""
+    """Order of rows of tokens: three-way partition by one token, equal rows by the next.
+
+    Parts that are small enough are sorted by all tokens left at once.
+    """
     order = np.arange(len(tokens))
     todo = [(0, len(tokens), 0)]
     while todo:
         a, b, depth = todo.pop()
         if b - a < 2 or depth == tokens.shape[1]:
             continue
-        own = tokens[order[a:b], depth]
         if b - a <= 1 << 16:
-            inner = np.argsort(own, kind="stable")
-            order[a:b] = order[a:b][inner]
-            own = own[inner]
-            edge = np.r_[0, np.flatnonzero(own[1:] != own[:-1]) + 1, b - a]
-            for k in np.flatnonzero(np.diff(edge) > 1):
-                todo.append((a + edge[k], a + edge[k + 1], depth + 1))
+            order[a:b] = order[a:b][np.lexsort(tokens[order[a:b], depth:].T[::-1])]
             continue
+        own = tokens[order[a:b], depth]
         pivot = np.median(own[:: max(1, len(own) // 99)][:99]).astype(own.dtype)
         parts = [order[a:b][own < pivot], order[a:b][own == pivot], order[a:b][own > pivot]]
         order[a:b] = np.concatenate(parts)
@@ -173,36 +171,38 @@ def _equal_neighbours(contexts: DataFrame, length: int) -> DataFrame:
             ["doc", "first", "last", "a", "b"],
         )
 
-    def equal(tables: list[pa.Table]) -> pa.RecordBatch:
+    def equal(tables: list[pa.Table], edge: bool = False) -> Iterator[pa.RecordBatch]:
         tokens, doc, start = _suffixes(pa.concat_tables(tables), length)
         order = multikey_quicksort(tokens)
         same = (tokens[order[1:]] == tokens[order[:-1]]).all(1)
         again = np.unique(np.r_[order[1:][same], order[:-1][same]])
-        return batch(*_runs(doc[again], start[again]), None)
+        yield batch(*_runs(doc[again], start[again]), None)
+        if edge:  # one of each kind stands for all of them in the other ranges
+            one = order[np.r_[len(order) > 0, ~same]] if len(order) else order
+            yield batch(doc[one], start[one], start[one], tokens[one])
 
-    def edge(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(table), 2_000):
-            tokens, doc, start = _suffixes(table.slice(at, 2_000), length)
-            yield batch(doc, start, start, tokens)
+    def at_edge(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(table), 10_000):
+            yield from equal([table.slice(at, 10_000)], edge=True)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last, first = [], 0, None, True
         for table in grouped(batches, ["lead"]):
             if last is not None:
                 if first:
-                    yield from edge(last)
+                    yield from at_edge(last)
                     first = False
                 else:
                     held.append(last)
                     size += last.nbytes
                     if size > CONTEXT_BYTES:
-                        yield equal(held)
+                        yield from equal(held)
                         held, size = [], 0
             last = table
         if held:
-            yield equal(held)
+            yield from equal(held)
         if last is not None:
-            yield from edge(last)
+            yield from at_edge(last)
 
     return (
         contexts.repartitionByRange("lead", "whole").sortWithinPartitions("lead", "whole")

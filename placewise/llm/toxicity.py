@@ -25,7 +25,9 @@ LEXICONS = 8
 PATTERNS = 3
 #: Words in all lexicons together, and toxic documents that a word must occur in.
 TERMS = 400
-SUPPORT = 5
+SUPPORT = 3
+#: Words whose surroundings are looked at before the lexicons are chosen.
+CANDIDATES = 5_000
 #: Documents whose posteriors train the classifier.
 SAMPLE = 20_000
 THRESHOLD = 0.3
@@ -66,6 +68,27 @@ def _terms_present(data: np.ndarray, offsets: np.ndarray, lexicon: Lexicon) -> t
     return row, term
 
 
+def _places(docs: DataFrame, terms: np.ndarray, text: str) -> dict[int, int]:
+    """After how many different words each term occurs.
+
+    The words of a text that was copied many times always follow the same word; an
+    abusive word turns up anywhere.
+    """
+    wanted = np.sort(terms.view(np.uint64))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in text_blocks(batches, text):
+            value = words(data, offsets, GAP).hash
+            at = np.flatnonzero(np.isin(value[1:], wanted)) + 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(value[at].view(np.int64)), pa.array(value[at - 1].view(np.int64))], ["term", "before"]
+            )
+
+    pairs = docs.select(text).mapInArrow(find, "term long, before long")
+    counts = pairs.groupBy("term").agg(F.count_distinct("before").alias("n")).collect()
+    return {r.term: r.n for r in counts}
+
+
 def learn_lexicon(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Lexicon:
     """The ``TERMS`` words whose presence speaks most clearly for a toxic label."""
 
@@ -92,17 +115,26 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", toxic: str = "toxic")
 
     totals = labelled.agg(F.sum((F.col(toxic) == 1).cast("long")), F.count("*")).first()
     bad, good = (totals[0] or 0) + 1.0, totals[1] - (totals[0] or 0) + 1.0
-    counts = (
+    counts = saved(
         labelled.select(text, toxic).mapInArrow(count, "term long, toxic long, n long")
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+        .where(F.col("n") >= SUPPORT),
+        "term-counts",
     )
+    by_chance = float(np.log(counts.count() + 1))  # what the best of so many words reaches by luck
     odds = F.log((F.col("toxic") + 0.5) / bad) - F.log((F.col("n") - F.col("toxic") + 0.5) / good)
-    clear = odds * F.sqrt("toxic")
-    best = (
-        counts.where((F.col("toxic") >= SUPPORT) & (odds > 1)).select("term", clear.alias("clear"))
-        .orderBy(F.desc("clear"), "term").limit(TERMS).collect()
+    clear = odds * F.col("toxic")
+    likely = (
+        counts.where((odds > 1) & (clear > by_chance)).select("term", odds.alias("odds"))
+        .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "term").limit(CANDIDATES).collect()
     )
-    term = np.array([r.term for r in best], np.int64).view(np.uint64)
+    places = _places(labelled.where(F.col(toxic) == 1), np.array([r.term for r in likely], np.int64), text)
+    found = [
+        (r.odds * np.sqrt(places[r.term]), r.term) for r in likely
+        if r.odds * places.get(r.term, 0) > 2 * by_chance
+    ]
+    best = [term for _, term in sorted(found, reverse=True)[:TERMS]]
+    term = np.array(best, np.int64).view(np.uint64)
     voter = np.arange(len(best)) % LEXICONS
     order = np.argsort(term)
     return Lexicon(term[order], voter[order])
