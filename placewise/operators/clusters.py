@@ -118,15 +118,18 @@ def connected_components(
     Requires a reliable checkpoint folder on the session (see
     ``placewise.plans.workspace.checkpoint_dir``).
     """
-    e = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
+    e = (
+        edges.where(F.col("u") != F.col("v"))
+        .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+        .distinct()
+        .checkpoint()
+    )
     for _ in range(max_rounds):
-        total = e.count()
-        if total == 0:
+        if _unsettled(e) == 0:
             break
+        total = e.count()
         e = _large_star(e, total, share, min_rows).checkpoint()
         e = _small_star(e, total, share, min_rows).checkpoint()
-        if _unsettled(e) == 0:
-            break
     else:
         raise NoConvergence(f"components did not converge in {max_rounds} rounds")
     roots = e.select(F.col("v").alias("node")).distinct().withColumn("root", F.col("node"))

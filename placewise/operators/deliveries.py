@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from placewise.functions.text import normalize, tokenize
 from placewise.operators.skew import DEFAULT_MIN_ROWS, DEFAULT_SHARE, hot_keys
+from placewise.plans.workspace import checkpoint_dir
 
 MAX_TEXT_CHARS = 1000
 
@@ -175,10 +176,14 @@ def _range_split_versions(rows: DataFrame, partitions: int) -> DataFrame:
     follows its last one.  Pieces are consecutive ranges of one sort order, so
     only a key crossing a partition boundary has more than one: the table has
     at most ``keys + partitions`` rows and is broadcast.
+
+    Spark samples the range boundaries each time it plans them, so the split rows
+    are checkpointed before both uses read them.
     """
+    checkpoint_dir(rows.sparkSession)
     ranged = rows.repartitionByRange(
         partitions, F.col("record_key"), *_version_order()
-    ).withColumn("_p", F.spark_partition_id())
+    ).withColumn("_p", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_p", "record_key").orderBy(*_version_order())
     local = ranged.select(
         "*",

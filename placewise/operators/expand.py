@@ -58,6 +58,7 @@ def smallest_spellings(alternatives: Sequence[Sequence[str]], k: int) -> list[st
     if n == 0 or k <= 0:
         return []
     heap = [(a, 1) for a in set(alternatives[0])]
+    queued = set(heap)
     heapq.heapify(heap)
     out: list[str] = []
     while heap and len(out) < k:
@@ -67,7 +68,10 @@ def smallest_spellings(alternatives: Sequence[Sequence[str]], k: int) -> list[st
                 out.append(s)
             continue
         for a in set(alternatives[depth]):
-            heapq.heappush(heap, (s + " " + a, depth + 1))
+            position = (s + " " + a, depth + 1)
+            if position not in queued:
+                queued.add(position)
+                heapq.heappush(heap, position)
     return out
 
 

@@ -1,7 +1,7 @@
 """Streaming jobs over a folder's feed table, run until caught up.
 
-Each function streams the feed file of ``data_dir`` (read with its declared
-schema), writes to a fresh sink with its own checkpoint under the session's
+Each function streams the feed table of ``data_dir`` (one file or a folder of part
+files, read with its declared schema), writes to a fresh sink with its own checkpoint under the session's
 checkpoint folder, and returns the sink's final contents.
 """
 
@@ -18,7 +18,8 @@ from placewise.plans.tagging import model_tables
 from placewise.plans.workspace import new_folder
 from placewise.streaming import feed_stream as fs
 
-FEED_FILE = "address_feed.parquet"
+# A stream reads folders; with the star the pattern fits a single file as well.
+FEED_FILES = "address_feed.parquet*"
 LATE_DELAY = "2 hours"
 FIRST_SEEN_BOUND = "7 days"
 
@@ -29,7 +30,7 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fs.read_feed_stream(spark, data_dir, glob=FEED_FILE)
+    return fs.read_feed_stream(spark, os.path.join(data_dir, FEED_FILES))
 
 
 def stream_expand_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,14 +150,13 @@ def training_text_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose stored tokens differ from the tokens of their raw text."""
     tokens, docs = _labelled(spark, data_dir)
     stored = (
-        tokens.select("doc_id", "pos", "token")
-        .dropDuplicates()
+        tokens.dropDuplicates()
         .groupBy("doc_id")
         .agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("st"))
     )
     expected = docs.select("doc_id", address_tokens("raw_text").alias("ex"))
     j = expected.join(stored, "doc_id", "left")
-    n_stored = F.coalesce(F.size("st"), F.lit(0))
+    n_stored = F.coalesce(F.array_size("st"), F.lit(0))
     st_tokens = F.transform("st", lambda x: x["token"])
     st_pos = F.transform("st", lambda x: x["pos"])
     positions_ok = F.coalesce(
@@ -173,7 +172,7 @@ def training_text_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRAINING_TEXT_CONSISTENCY_SQL = f"""
 WITH st AS (SELECT doc_id, list(token ORDER BY pos) AS toks, list(pos ORDER BY pos) AS ps
-            FROM (SELECT DISTINCT doc_id, pos, token FROM labelled_tokens) GROUP BY doc_id),
+            FROM (SELECT DISTINCT * FROM labelled_tokens) GROUP BY doc_id),
 ex AS (SELECT doc_id, {tokens_sql('raw_text')} AS e FROM labelled_docs)
 SELECT ex.doc_id, CAST(len(e) AS INTEGER) AS n_expected,
        CAST(coalesce(len(toks), 0) AS INTEGER) AS n_stored

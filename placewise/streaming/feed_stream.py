@@ -2,10 +2,10 @@
 
 Sources are Parquet folders read with the feed's declared schema.  Every job
 keeps its progress in a checkpoint folder, so a stopped query resumes where it
-left off.  Redelivered copies share ``feed_seq`` and ``ingested_at``; they are
-dropped by a stateful de-duplication whose state is bounded by a watermark on
-``ingested_at`` (copies arrive together, the feed is appended in ingestion
-order).
+left off.  Redelivered copies share ``feed_seq``; they are dropped by a stateful
+de-duplication without a time limit, so no delivery is lost however late its file
+arrives.  Its state holds one number per delivery; a large feed should keep it on
+disk with the RocksDB state store (``spark.sql.streaming.stateStore.providerClass``).
 
 Sinks are exactly-once: the Parquet file sink through its commit log, and the
 ``foreachBatch`` sinks by writing each micro-batch to a folder named by its
@@ -28,27 +28,22 @@ from placewise.operators.link import spelling_rows
 from placewise.sources import files
 from placewise.sources.tables import SCHEMAS
 
-DEDUP_DELAY = "1 day"
 HOUR = "1 hour"
 
 
 def read_feed_stream(
-    spark: SparkSession, path: str, files_per_trigger: int | None = None, glob: str | None = None
+    spark: SparkSession, path: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """The feed under ``path`` as a stream with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS["address_feed"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 
-def unique_deliveries(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Drop redelivered copies; state is kept for ``delay`` of ingestion time."""
-    return stream.withWatermark("ingested_at", delay).dropDuplicates(
-        ["feed_seq", "ingested_at"]
-    )
+def unique_deliveries(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies, in whatever order they arrive."""
+    return stream.dropDuplicates(["feed_seq"])
 
 
 def run_available(query_builder, checkpoint: str) -> None:
@@ -212,9 +207,9 @@ def stream_first_seen(
     behind it are dropped by Spark, so a repeat after the bound passes again.
     """
     expanded = expand(
-        unique_deliveries(stream, bound).select(
-            "feed_seq", "record_key", "addr_text", "ingested_at"
-        ),
+        stream.withWatermark("ingested_at", bound)
+        .dropDuplicates(["feed_seq", "ingested_at"])
+        .select("feed_seq", "record_key", "addr_text", "ingested_at"),
         "addr_text",
         clean_dict,
     ).where(F.size("expansions") > 0)

@@ -121,3 +121,10 @@ def test_join_plan_equals_map_plan(spark, monkeypatch):
     c = {r.id: (r.expansions, r.expansions_truncated)
          for r in ex.expand(df, "t", clean, "id", share=1e-9, min_rows=1).collect()}
     assert a == c
+
+
+def test_search_does_not_repeat_positions():
+    from placewise.operators.expand import smallest_spellings
+
+    found = smallest_spellings([["a", "a a"]] * 40, 5)
+    assert found == [" ".join(["a"] * n) for n in range(40, 45)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from placewise.operators.skew import broadcast_if_small, hot_keys, salted_join
 
 
@@ -41,3 +43,23 @@ def test_broadcast_if_small_checks_the_row_bound(spark, capsys):
     assert joined.count() == 10
     joined.explain()
     assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_versions_of_a_hot_key_have_no_gaps(spark, scratch):
+    """Few samples per range make Spark's boundaries differ from one plan to the next."""
+    from placewise.operators.deliveries import history_versions
+
+    rows = spark.range(4000).select(
+        F.lit("K").alias("record_key"), F.col("id").alias("feed_seq"), F.lit("a").alias("addr_text"),
+        F.timestamp_seconds(F.pmod(F.hash("id"), F.lit(100_000))).alias("submitted_at"),
+        F.timestamp_seconds("id").alias("ingested_at"),
+    )
+    name = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 3)
+    try:
+        history_versions(rows, share=0.01, min_rows=1, partitions=7).write.parquet(scratch + "/history")
+    finally:
+        spark.conf.set(name, before)
+    versions = sorted(r.version for r in spark.read.parquet(scratch + "/history").select("version").collect())
+    assert versions == list(range(1, 4001))

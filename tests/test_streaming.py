@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from placewise.functions.text import normalize
 from placewise.operators.link import spelling_rows
-from placewise.plans import expansion, feed, inputs, linkage
+from placewise.plans import expansion, feed, inputs, linkage, streams
 from placewise.sources.tables import read_table
 from placewise.streaming import feed_stream as fs
 
@@ -33,6 +33,38 @@ def staged(spark, folder):
     return out
 
 
+@pytest.fixture(scope="module")
+def shuffled(spark, folder):
+    """A folder whose feed table is six part files in no order of time."""
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="placewise-stream-shuffled-")
+    df = read_table(spark, folder, "address_feed")
+    df.repartition(6, F.hash("feed_seq", F.lit(3))).write.parquet(os.path.join(out, "address_feed.parquet"))
+    return out
+
+
+def test_streams_lose_nothing_from_unordered_files(spark, folder, shuffled, scratch):
+    table = os.path.join(shuffled, streams.FEED_FILES)
+    got = fs.stream_expand(
+        spark, fs.read_feed_stream(spark, table, files_per_trigger=1), inputs.dictionary(spark, folder),
+        *_paths(os.path.join(scratch, "expand")),
+    )
+    cols = ["feed_seq", "expansions", "expansions_truncated"]
+    assert _set(got, cols) == _set(expansion.expand_address_feed(spark, folder), cols)
+    hours = fs.stream_hourly_counts(
+        spark, fs.read_feed_stream(spark, table, files_per_trigger=1), *_paths(os.path.join(scratch, "hours"))
+    )
+    dated = inputs.deliveries(spark, folder).where(F.col("submitted_at").isNotNull()).count()
+    assert hours.agg(F.sum("deliveries")).first()[0] == dated
+
+
+def test_a_stream_reads_a_table_of_part_files(spark, folder, shuffled):
+    cols = ["record_key", "feed_seq", "addr_text", "submitted_at"]
+    got = streams.stream_latest_address(spark, shuffled)
+    assert _set(got, cols) == _set(feed.upsert_standardized_addresses(spark, folder), cols)
+
+
 def _stream(spark, staged):
     return fs.read_feed_stream(spark, staged + "/*", files_per_trigger=3)
 
