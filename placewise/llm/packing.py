@@ -34,8 +34,8 @@ END_OF_DOCUMENT = 1
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
-#: A chunk of letters that Unicode normalisation leaves alone, and perhaps one mark.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
+#: Letters that Unicode normalisation leaves alone, and the marks after them.
+_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)").fullmatch
 #: Byte-level vocabularies write these bytes as themselves and the others from U+0100 on.
 _PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _WRITTEN = {b: chr(0x100 + k) for k, b in enumerate(sorted(set(range(256)) - _PRINTED))}
@@ -45,27 +45,40 @@ class ChunkEncoder(dict):
     """Token ids, as little-endian 32-bit integers, of each chunk between spaces.
 
     The vocabulary drops white space and never joins tokens across it, so the
-    ids of a text are those of its chunks in order.  Chunks are kept up to a
-    fixed number; later ones are encoded each time they occur.
+    ids of a text are those of its chunks in order.  It also ignores case and
+    parts a word from the marks after it, so ``Word`` and ``word!!`` share the ids
+    of ``word``.  Chunks, words and marks are each kept up to a fixed number; later
+    ones are encoded each time they occur.
     """
 
     def __init__(self, tokenizer_file: str, kept: int = CACHED_CHUNKS):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.kept = Tokenizer.from_file(tokenizer_file), kept
-        self.word = self.tokenizer.model.tokenize
-        self.marks = {mark: self._whole(mark) for mark in (".", ",")} | {"": []}
+        self.tokens = self.tokenizer.model.tokenize
+        self.words: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {"": b""}
+
+    def _keep(self, kept: dict[str, bytes], key: str, ids: list[int]) -> bytes:
+        value = array("I", ids).tobytes()
+        if len(kept) < self.kept:
+            kept[key] = value
+        return value
 
     def _whole(self, chunk: str) -> list[int]:
         return self.tokenizer.encode(chunk, add_special_tokens=False).ids
 
+    def _word(self, word: str) -> list[int]:
+        written = word if word.isascii() else word.encode().decode("latin-1").translate(_WRITTEN)
+        return [t.id for t in self.tokens(written)]
+
     def __missing__(self, chunk: str) -> bytes:
-        if plain := _PLAIN(chunk):
-            written = plain[1].lower().encode().decode("latin-1").translate(_WRITTEN)
-            ids = [t.id for t in self.word(written)] + self.marks[plain[2]]
-        else:
-            ids = self._whole(chunk)
-        value = np.array(ids, "<u4").tobytes()
+        if not (plain := _PLAIN(chunk)):
+            return self._keep(self, chunk, self._whole(chunk))
+        word, marks = plain[1].lower(), plain[2]
+        value = self.words.get(word) or self._keep(self.words, word, self._word(word))
+        if marks:
+            value += self.marks.get(marks) or self._keep(self.marks, marks, self._whole(marks))
         if len(self) < self.kept:
             self[chunk] = value
         return value
