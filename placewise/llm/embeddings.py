@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.llm.groups import block_meetings, grouped, link_batch, spanning_links
+from placewise.llm.groups import block_meetings, grouped, link_batch, member_links
 from placewise.llm.text import saved
 from placewise.operators.clusters import connected_components
 
@@ -123,7 +123,7 @@ def _links_in_caps(vectors: DataFrame, caps: DataFrame, least: float) -> DataFra
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in grouped(batches, ["cap"]):
             unit = _unit(_matrix(table.column("v")))
-            links = spanning_links(table.column("id").to_numpy(), unit @ unit.T >= least)
+            links = member_links(table.column("id").to_numpy(), unit @ unit.T >= least)
             if links:
                 yield link_batch(links)
 
@@ -156,7 +156,7 @@ def _compare_families(vectors: DataFrame, families: DataFrame, least: float) ->
             first = table.column("a")[0].as_py(), table.column("b")[0].as_py()
             if first[0] != first[1]:  # pairs within a block are counted where it meets itself
                 linked &= own[:, None] != own[None, :]
-            links = spanning_links(ids, linked)
+            links = member_links(ids, linked)
             n, none = len(links), [None] * len(links)
             yield pa.RecordBatch.from_arrays(
                 [

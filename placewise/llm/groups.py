@@ -1,7 +1,7 @@
 """Exact comparison of all pairs within groups of any size.
 
 A group is cut into blocks of bounded size, and every two blocks meet in one task.
-Tasks report only what is needed: a forest of links, not all pairs.
+Tasks report only what is needed: each member once for its group, not all pairs.
 """
 
 from __future__ import annotations
@@ -56,18 +56,24 @@ def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.T
         yield pa.Table.from_batches(held)
 
 
-def spanning_links(ids: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
-    """A forest with the same components as the links among ``ids``."""
-    open_ids, found = set(range(len(ids))), []
-    while open_ids:
-        todo = [open_ids.pop()]
-        while todo:
-            i = todo.pop()
-            for j in np.flatnonzero(linked[i]).tolist():
-                if j in open_ids:
-                    open_ids.remove(j)
-                    found.append((int(ids[i]), int(ids[j])))
-                    todo.append(j)
+def member_links(ids: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links with the same components as those among ``ids``: each member with its smallest id.
+
+    Such stars take the search for components far fewer rounds than chains do.
+    """
+    free, found = np.ones(len(ids), bool), []
+    for start in range(len(ids)):
+        if not free[start]:
+            continue
+        free[start] = False
+        group = [start]
+        for i in group:  # grows while it is read
+            near = np.flatnonzero(linked[i] & free)
+            free[near] = False
+            group += near.tolist()
+        own = ids[group]
+        first = int(own.min())
+        found += [(x, first) for x in own.tolist() if x != first]
     return found
 
 
@@ -77,8 +83,8 @@ def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     )
 
 
-def joining(u: np.ndarray, v: np.ndarray) -> list[int]:
-    """Places of those links that join what the links before them have not."""
+def gathered(u: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links with the same components as ``(u, v)``: each member with its smallest id."""
     parent: dict[int, int] = {}
 
     def root(x: int) -> int:
@@ -87,10 +93,9 @@ def joining(u: np.ndarray, v: np.ndarray) -> list[int]:
             x = up
         return x
 
-    needed = []
-    for k, (a, b) in enumerate(zip(u.tolist(), v.tolist(), strict=True)):
+    for a, b in zip(u.tolist(), v.tolist(), strict=True):
         a, b = root(a), root(b)
-        if a != b:
-            parent[max(a, b)] = min(a, b)
-            needed.append(k)
-    return needed
+        parent[max(a, b)] = min(a, b)
+    members = np.array([*parent], np.int64)
+    first = np.array([root(x) for x in members.tolist()], np.int64)
+    return members[members != first], first[members != first]

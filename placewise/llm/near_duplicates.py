@@ -10,8 +10,8 @@
    ever expanded into all its pairs.
 3. Candidates whose signatures agree enough join documents into families.  Within
    a family all pairs are compared on their full shingle sets; a large family is
-   cut into blocks that are compared two by two.  Only a spanning forest of the
-   confirmed links leaves a task.
+   cut into blocks that are compared two by two.  Only each
+   member's link with the smallest id of its group leaves a task.
 4. The connected components of the confirmed links are the groups.
 """
 
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.llm.groups import block_meetings, grouped, joining, link_batch, spanning_links
+from placewise.llm.groups import block_meetings, gathered, grouped, link_batch, member_links
 from placewise.llm.text import documents, mix, saved, shingles, text_blocks, words
 from placewise.operators.clusters import connected_components
 
@@ -129,9 +129,7 @@ def _close(tree: np.ndarray, sign: np.ndarray, ids: np.ndarray, least: float) ->
         left.append(ids[at])
         right.append(ids[at + step])
     none = np.zeros(0, np.int64)
-    u, v = np.concatenate([none, *left]), np.concatenate([none, *right])
-    needed = joining(u, v)
-    return u[needed], v[needed]
+    return gathered(np.concatenate([none, *left]), np.concatenate([none, *right]))
 
 
 def candidate_links(sets: DataFrame, similarity: float) -> DataFrame:
@@ -237,7 +235,7 @@ def confirmed_links(
             count = np.array([len(s) for s in sets], float)
             union = count[:, None] + count[None, :] - both
             linked = 100 * both >= percent * union
-            links += spanning_links(table.column(doc_id).to_numpy(), linked)
+            links += member_links(table.column(doc_id).to_numpy(), linked)
             if len(links) > 10_000:
                 yield link_batch(links)
                 links = []
