@@ -8,13 +8,13 @@ The tagger is a first-order hidden Markov model over the 20 component labels
   an address, like postcode or country, are learned as such);
 * emissions of an observation per label, where the observation is the token
   itself when it is a known word (seen in at least ``min_docs`` training
-  documents, at most ``max_vocab`` words) and otherwise its shape (letters,
-  digits, length), so unseen street and city names are tagged by form and
-  context;
+  documents) and otherwise its shape (letters, digits, length), so unseen
+  street and city names are tagged by form and context;
 * whether a comma follows the token, per label.
 
-The model is stored as small Parquet tables; its size is bounded by
-``max_vocab`` whatever the size of the training data.
+The model is stored as small Parquet tables.  Their size is bounded by
+``max_docs``, the number of labelled documents that it is fitted on; of a larger
+corpus, an even sample of about that many is taken.
 """
 
 from __future__ import annotations
@@ -27,14 +27,13 @@ import regex
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from placewise.functions.labels import LABELS
 from placewise.functions.text import TOKEN_PATTERN, normalize
 from placewise.sources import files
 
 MIN_DOCS = 3
-MAX_VOCAB = 50_000
+MAX_DOCS = 200_000
 
 
 # --- features shared by training and tagging --------------------------------
@@ -164,11 +163,20 @@ class ModelPaths:
         return os.path.join(self.root, "states")
 
 
+def sample_documents(rows: DataFrame, max_docs: int) -> DataFrame:
+    """Rows of about ``max_docs`` documents, chosen by a hash of their id; all rows if there are fewer."""
+    docs = rows.select("doc_id").distinct().count()
+    if docs <= max_docs:
+        return rows
+    scale = 1 << 30
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(scale)) < int(max_docs / docs * scale))
+
+
 def train_hmm(
     rows: DataFrame,
     model_dir: str,
     min_docs: int = MIN_DOCS,
-    max_vocab: int = MAX_VOCAB,
+    max_docs: int = MAX_DOCS,
 ) -> ModelPaths:
     """Count the model tables from clean training rows and write them.
 
@@ -177,19 +185,18 @@ def train_hmm(
     end state; ``states(label, tokens, commas, first)``.
     """
     paths = ModelPaths(model_dir)
+    rows = sample_documents(rows, max_docs)
     vocab = (
         rows.groupBy("token")
         .agg(F.count_distinct("doc_id").alias("docs"))
         .where(F.col("docs") >= min_docs)
-        .orderBy(F.desc("docs"), F.asc("token"))
-        .limit(max_vocab)
         .select("token")
     )
     vocab.write.parquet(paths.vocab)
     vocab = rows.sparkSession.read.parquet(paths.vocab)
     known = vocab.withColumn("_known", F.lit(True))
     obs = (
-        rows.join(F.broadcast(known), "token", "left")
+        rows.join(known, "token", "left")
         .withColumn(
             "obs",
             F.when(F.col("_known"), F.concat(F.lit("w:"), "token")).otherwise(
@@ -241,11 +248,3 @@ def read_model_tables(spark: SparkSession, model_dir: str) -> dict:
         ],
     }
 
-
-TRAIN_SCHEMA = T.StructType(
-    [
-        T.StructField("label", T.StringType()),
-        T.StructField("train_tokens", T.LongType()),
-        T.StructField("train_docs", T.LongType()),
-    ]
-)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 from placewise.functions.labels import LABELS, address_labels
 from placewise.functions.text import address_tokens
 from placewise.operators import tagger as tg
+from placewise.operators.deliveries import CURRENT_COLUMNS, current_records
 from placewise.operators.decode import (
     component_map,
     long_components,
@@ -49,10 +51,14 @@ def model_dir(spark: SparkSession, data_dir: str) -> str:
     """
     base = checkpoint_dir(spark)
     base = base[len("file:") :] if base.startswith("file:") else base
-    path = os.path.join(base, "placewise", "models", "hmm-" + _fingerprint(spark, data_dir))
-    if not tg.model_exists(spark, path):
-        tokens, docs = _labelled(spark, data_dir)
-        tg.train_hmm(tg.training_rows(tokens, docs), path)
+    models = os.path.join(base, "placewise", "models", "hmm-" + _fingerprint(spark, data_dir))
+    for name in sorted(files.child_names(spark, models)):
+        if tg.model_exists(spark, os.path.join(models, name)):
+            return os.path.join(models, name)
+    # A new folder each time: an interrupted training never stands in the way of the next.
+    path = os.path.join(models, uuid.uuid4().hex)
+    tokens, docs = _labelled(spark, data_dir)
+    tg.train_hmm(tg.training_rows(tokens, docs), path)
     return path
 
 
@@ -220,19 +226,19 @@ def truth_components(tokens: DataFrame, docs: DataFrame, split: str = "test") ->
 
 
 def score_components(truth: DataFrame, predicted: DataFrame) -> DataFrame:
-    """Per-label tp, fp, fn, precision and recall of component matches."""
-
-    def numbered(df: DataFrame) -> DataFrame:
-        w = Window.partitionBy("doc_id", "label", "value").orderBy("pos")
-        return df.select("doc_id", "label", "value", F.row_number().over(w).alias("k"))
-
-    t = numbered(truth).withColumn("in_t", F.lit(1))
-    p = numbered(predicted).withColumn("in_p", F.lit(1))
-    j = t.join(p, ["doc_id", "label", "value", "k"], "full_outer")
-    agg = j.groupBy("label").agg(
-        F.count_if(F.col("in_t").isNotNull() & F.col("in_p").isNotNull()).alias("tp"),
-        F.count_if(F.col("in_t").isNull()).alias("fp"),
-        F.count_if(F.col("in_p").isNull()).alias("fn"),
+    """Per-label tp, fp, fn, precision and recall of component matches.
+
+    A component matches when the other side has one with the same document,
+    label and value, however often either side repeats it.
+    """
+    same = ["doc_id", "label", "value"]
+    t = truth.groupBy(same).agg(F.count("*").alias("in_t"))
+    p = predicted.groupBy(same).agg(F.count("*").alias("in_p"))
+    no_t, no_p = F.col("in_t").isNull(), F.col("in_p").isNull()
+    agg = t.join(p, same, "full_outer").groupBy("label").agg(
+        F.sum(F.when(no_t | no_p, 0).otherwise(F.col("in_t"))).alias("tp"),
+        F.sum(F.when(no_t, F.col("in_p")).otherwise(0)).alias("fp"),
+        F.sum(F.when(no_p, F.col("in_t")).otherwise(0)).alias("fn"),
     )
     return agg.select(
         "label",
@@ -373,17 +379,12 @@ def unknown_parsed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_long_vs_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """(record, label) pairs where the long rows and the map disagree (expected: none)."""
-    tagged = tagged_current(spark, data_dir).withColumn(
-        "components", component_map(F.col("pairs"))
-    )
-    long = long_components(tagged, ["record_key"])
-    w = Window.partitionBy("record_key", "label").orderBy(F.desc("pos"))
     last = (
-        long.withColumn("r", F.row_number().over(w))
-        .where(F.col("r") == 1)
-        .select("record_key", "label", F.col("value").alias("long_value"))
+        parse_address_components_long(spark, data_dir)
+        .groupBy("record_key", "label")
+        .agg(F.max_by("value", "pos").alias("long_value"))
     )
-    from_map = tagged.select(
+    from_map = parse_address_map(spark, data_dir).select(
         "record_key", F.explode("components").alias("label", "map_value")
     )
     j = last.join(from_map, ["record_key", "label"], "full_outer")
@@ -437,16 +438,13 @@ def components_per_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_value_by_postcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, parcels and declared value per tagged postcode (NULL its own bucket)."""
-    cur = inputs.current(spark, data_dir).select(
-        "record_key", "addr_text", "feed_seq"
-    )
-    vals = inputs.deliveries(spark, data_dir).select("feed_seq", "parcel_count", "declared_value")
-    tagged = tag(cur, "addr_text", model_tables(spark, data_dir)).select(
-        "feed_seq", F.try_element_at(component_map(F.col("pairs")), F.lit("postcode")).alias("postcode")
-    )
+    cur = current_records(
+        inputs.feed(spark, data_dir), (*CURRENT_COLUMNS, "parcel_count", "declared_value")
+    ).select("addr_text", "parcel_count", "declared_value")
+    postcode = F.try_element_at(component_map(F.col("pairs")), F.lit("postcode"))
     return (
-        tagged.join(vals, "feed_seq")
-        .groupBy("postcode")
+        tag(cur, "addr_text", model_tables(spark, data_dir))
+        .groupBy(postcode.alias("postcode"))
         .agg(
             F.count("*").alias("records"),
             F.sum("parcel_count").cast(T.LongType()).alias("parcels"),
@@ -499,18 +497,21 @@ def component_value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame
 
 def city_state_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-occurring (city, state) values with their share of the city's records."""
-    m = _mapped(spark, data_dir).select(
-        F.try_element_at("components", F.lit("city")).alias("city"),
-        F.try_element_at("components", F.lit("state")).alias("state"),
-    )
-    per_city = m.where(F.col("city").isNotNull()).groupBy("city").agg(F.count("*").alias("city_n"))
     pairs = (
-        m.where(F.col("city").isNotNull() & F.col("state").isNotNull())
-        .groupBy("city", "state")
+        _mapped(spark, data_dir)
+        .groupBy(
+            F.try_element_at("components", F.lit("city")).alias("city"),
+            F.try_element_at("components", F.lit("state")).alias("state"),
+        )
         .agg(F.count("*").alias("records"))
+        .where(F.col("city").isNotNull())
     )
-    return pairs.join(per_city, "city").select(
-        "city", "state", "records", (F.col("records") / F.col("city_n")).alias("share")
+    # Records without a state count towards their city, so they go only afterwards.
+    of_city = F.sum("records").over(Window.partitionBy("city"))
+    return (
+        pairs.withColumn("share", F.col("records") / of_city)
+        .where(F.col("state").isNotNull())
+        .select("city", "state", "records", "share")
     )
 
 

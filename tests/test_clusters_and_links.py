@@ -212,3 +212,11 @@ def test_address_changed_between_versions_equals_brute_force(spark, data_root):
            for r in linkage.address_changed_between_versions(spark, folder).collect()}
     assert got == expected
     assert any(x is True for x in got.values()) and any(x is False for x in got.values())
+
+
+def test_records_match_a_partner_or_not(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    matched = {r.record_key for r in linkage.feed_records_with_partner_match(spark, folder).collect()}
+    rest = {r.record_key for r in linkage.feed_records_without_partner_match(spark, folder).collect()}
+    everyone = {r.record_key for r in inputs.current(spark, folder).select("record_key").collect()}
+    assert matched and rest == everyone - matched

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from placewise.functions.labels import LABELS
 from placewise.operators.decode import component_map, last_wins, long_components, tag
+from placewise.operators.tagger import sample_documents
 from placewise.plans import tagging
 
 
@@ -180,3 +182,30 @@ def test_memm_serves_the_tagging_jobs(spark, folder):
     assert long.where(~F.col("label").isin(*LABELS)).count() == 0
     city = {r.record_key: r.value for r in tagging.extract_city(spark, folder, tagger="memm").collect()}
     assert city == {k: (None if m is None else m.get("city")) for k, m in memm.items()}
+
+
+def test_repeated_components_match_by_value(spark):
+    schema = "doc_id long, pos int, label string, value string"
+    truth = spark.createDataFrame([(1, 0, "road", "a"), (1, 3, "road", "a"), (1, 5, "city", "b")], schema)
+    predicted = spark.createDataFrame([(1, 0, "road", "a"), (1, 4, "city", "c"), (2, 0, "city", "b")], schema)
+    got = {r.label: (r.tp, r.fp, r.fn) for r in tagging.score_components(truth, predicted).collect()}
+    assert got == {"road": (2, 0, 0), "city": (0, 2, 1)}
+
+
+def test_a_large_corpus_is_sampled_by_whole_documents(spark):
+    rows = spark.range(4000).selectExpr("id div 2 as doc_id", "id % 2 as pos")
+    assert sample_documents(rows, 2000).count() == 4000
+    sizes = [r["count"] for r in sample_documents(rows, 500).groupBy("doc_id").count().collect()]
+    assert set(sizes) == {2} and 400 < len(sizes) < 600
+
+
+def test_component_jobs_agree_with_the_parsed_map(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    assert tagging.audit_long_vs_map(spark, folder).count() == 0
+    maps = [r.components or {} for r in tagging.parse_address_map(spark, folder).collect()]
+    cities = Counter(m["city"] for m in maps if "city" in m)
+    pairs = Counter((m["city"], m["state"]) for m in maps if "city" in m and "state" in m)
+    got = {(r.city, r.state): (r.records, r.share) for r in tagging.city_state_pairs(spark, folder).collect()}
+    assert got == {k: (n, n / cities[k[0]]) for k, n in pairs.items()}
+    buckets = {r.postcode: r.records for r in tagging.bucket_value_by_postcode(spark, folder).collect()}
+    assert buckets == Counter(m.get("postcode") for m in maps)
