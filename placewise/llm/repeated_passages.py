@@ -11,8 +11,9 @@ text has one anchor for some 150 of its suffixes.
 2. One copy of all other surroundings is range-partitioned by leading token, with
    splitters that Spark samples.  Each range sorts its suffixes by multikey
    quicksort and finds equal neighbours.
-3. A token at the edge of a range may go on in the next one.  The suffixes of such
-   tokens are compared across the boundaries by a count over all ranges.
+3. A token with very many surroundings is cut into parts of bounded size, which may
+   lie in several ranges.  Only their suffixes are compared across the boundaries,
+   by a count over all ranges to which each part sends one string of a kind.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ LENGTH = 400
 TOKENS = 4
 GRAM = 16
 CONTEXT_BYTES = 2 << 20
+#: Surroundings of one leading token that are compared in one task; about ``CONTEXT_BYTES``.
+PART_KINDS = 4000
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -95,20 +98,20 @@ def _surroundings(docs: DataFrame, open_anchors: DataFrame, length: int, doc_id:
             for doc, body, found in zip(*(batch.column(c) for c in ("doc", text, "open")), strict=True):
                 raw = body.as_py().encode()
                 for r in found.as_py():
-                    out.append((doc.as_py(), r["first"], r["lead"], r["whole"], raw[r["first"] : r["last"] + length]))
+                    out.append((doc.as_py(), r["first"], r["lead"], r["part"], raw[r["first"] : r["last"] + length]))
             columns = list(zip(*out, strict=True)) or [()] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                ["doc", "first", "lead", "whole", "context"],
+                ["doc", "first", "lead", "part", "context"],
             )
 
     by_doc = open_anchors.groupBy("doc").agg(
-        F.collect_list(F.struct("first", "last", "lead", "whole")).alias("open")
+        F.collect_list(F.struct("first", "last", "lead", "part")).alias("open")
     )
     return (
         docs.select(F.col(doc_id).cast("long").alias("doc"), text).join(by_doc, "doc")
-        .mapInArrow(cut, "doc long, first int, lead long, whole long, context binary")
+        .mapInArrow(cut, "doc long, first int, lead long, part int, context binary")
     )
 
 
@@ -160,7 +163,7 @@ def _runs(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 
 
 def _equal_neighbours(contexts: DataFrame, length: int) -> DataFrame:
-    """``(doc, first, last, a, b)``: repeated starts, and with ``a`` and ``b`` those at a range's edge."""
+    """``(doc, first, last, a, b)``: repeated starts, and with ``a`` and ``b`` those of tokens in several parts."""
 
     def batch(doc: np.ndarray, first: np.ndarray, last: np.ndarray, tokens: np.ndarray | None) -> pa.RecordBatch:
         edge = [pa.nulls(len(doc), pa.int64())] * 2
@@ -177,35 +180,26 @@ def _equal_neighbours(contexts: DataFrame, length: int) -> DataFrame:
         same = (tokens[order[1:]] == tokens[order[:-1]]).all(1)
         again = np.unique(np.r_[order[1:][same], order[:-1][same]])
         yield batch(*_runs(doc[again], start[again]), None)
-        if edge:  # one of each kind stands for all of them in the other ranges
+        if edge:  # one of each kind stands for all of them in the other parts
             one = order[np.r_[len(order) > 0, ~same]] if len(order) else order
             yield batch(doc[one], start[one], start[one], tokens[one])
 
-    def at_edge(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(table), 10_000):
-            yield from equal([table.slice(at, 10_000)], edge=True)
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, last, first = [], 0, None, True
-        for table in grouped(batches, ["lead"]):
-            if last is not None:
-                if first:
-                    yield from at_edge(last)
-                    first = False
-                else:
-                    held.append(last)
-                    size += last.nbytes
-                    if size > CONTEXT_BYTES:
-                        yield from equal(held)
-                        held, size = [], 0
-            last = table
+        held, size = [], 0
+        for table in grouped(batches, ["lead", "part"]):
+            if table.column("part")[0].as_py():
+                yield from equal([table], edge=True)
+                continue
+            held.append(table)
+            size += table.nbytes
+            if size > CONTEXT_BYTES:
+                yield from equal(held)
+                held, size = [], 0
         if held:
             yield from equal(held)
-        if last is not None:
-            yield from at_edge(last)
 
     return (
-        contexts.repartitionByRange("lead", "whole").sortWithinPartitions("lead", "whole")
+        contexts.repartitionByRange("lead", "part").sortWithinPartitions("lead", "part")
         .mapInArrow(compare, "doc long, first int, last int, a long, b long")
     )
 
@@ -221,8 +215,10 @@ def repeated_starts(
     leads = kinds.groupBy("lead").agg(F.sum("n").alias("all"), F.count("*").alias("kinds")).where(F.col("all") > 1)
     repeated = saved(kinds.join(leads.select("lead", "kinds"), "lead"), "repeated-leads")
     settled = found.join(repeated.where("n > 1").select("lead", "whole"), ["lead", "whole"], "left_semi")
-    one = repeated.where("kinds > 1").select("one.doc", "one.first")
-    still = found.join(one, ["doc", "first"], "left_semi")
+    # Part 0 holds all of a token's surroundings; those of a frequent one go to parts 1, 2, ...
+    part = F.when(F.col("kinds") > PART_KINDS, 1 + F.pmod("whole", F.ceil(F.col("kinds") / PART_KINDS))).otherwise(0)
+    one = repeated.where("kinds > 1").select("one.doc", "one.first", part.cast("int").alias("part"))
+    still = found.join(one, ["doc", "first"])
     compared = saved(
         _equal_neighbours(saved(_surroundings(docs, still, length, doc_id, text), "surroundings"), length), "equal"
     )

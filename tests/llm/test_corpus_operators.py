@@ -124,7 +124,9 @@ def brute_passages(texts, length):
     return out
 
 
-def test_repeated_passages_equal_brute_force(spark, rng):
+@pytest.mark.parametrize("part_kinds", [repeated_passages.PART_KINDS, 5])
+def test_repeated_passages_equal_brute_force(spark, rng, monkeypatch, part_kinds):
+    monkeypatch.setattr(repeated_passages, "PART_KINDS", part_kinds)  # 5 cuts the shared tokens into parts
     shared = [prose(rng, n) for n in (12, 20, 60)]
     texts = [None, "", "short", "ab" * 300, "é" * 120, "é" * 90]
     for _ in range(40):
