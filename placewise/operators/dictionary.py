@@ -14,9 +14,9 @@ from pyspark.sql import types as T
 from placewise.functions.text import normalize, squeeze_whitespace, tokenize
 
 # Largest clean dictionary (token -> spellings rows) that is shipped to every
-# task as an in-expression map literal.  Beyond it, expansion switches to a
+# task as a constant of some ten megabytes.  Beyond it, expansion switches to a
 # join plan whose memory does not depend on the dictionary size.
-MAP_LITERAL_LIMIT = 20_000
+MAP_LITERAL_LIMIT = 200_000
 
 
 def clean_dictionary(abbreviations: DataFrame) -> DataFrame:

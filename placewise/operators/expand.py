@@ -6,7 +6,7 @@ by single spaces, distinct and sorted by code point, cut to the first
 ``cap`` (256) strings with a flag when more exist.
 
 Plan.  The clean dictionary is small and its size is checked before it is
-inlined as a map literal, so the lookup is a per-row expression with no
+inlined as a hashed constant, so the lookup is a per-row expression with no
 shuffle.  An address whose tokens have one spelling each (a third of a
 typical feed) gets its single string natively.  The others go, as Arrow
 batches of per-token alternatives, to a small Python helper: it lists the
@@ -23,6 +23,8 @@ from __future__ import annotations
 
 import heapq
 import itertools
+import json
+import zlib
 from collections.abc import Sequence
 
 import pandas as pd
@@ -97,25 +99,30 @@ def _first_spellings_udf(cap: int):
     return spellings
 
 
-def _spellings_map(spellings: dict[str, list[str]]) -> Column:
-    if not spellings:
-        return F.lit(None).cast(T.MapType(T.StringType(), T.ArrayType(T.StringType())))
-    parts: list[Column] = []
-    for key in sorted(spellings):
-        parts.append(F.lit(key))
-        parts.append(F.array(*[F.lit(v) for v in spellings[key]]))
-    return F.create_map(*parts)
+def _hashed_spellings(spellings: dict[str, list[str]]) -> Column:
+    """The dictionary as one constant: an array of small maps, placed by the key's checksum."""
+    buckets: list[dict[str, list[str]]] = [{} for _ in range(max(1, len(spellings)))]
+    for key, values in spellings.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = values
+    kind = "array<map<string,array<string>>>"
+    return F.from_json(F.lit(json.dumps(buckets)), kind, {"mode": "FAILFAST"})
 
 
 def alternatives_from_map(tokens: Column, spellings: dict[str, list[str]]) -> Column:
-    """``array<array<string>>``: per token, itself plus its spellings, distinct."""
-    m = _spellings_map(spellings)
+    """``array<array<string>>``: per token, itself plus its spellings, distinct.
+
+    A token is looked up in the one small map that its checksum points to, so
+    the time does not depend on the size of the dictionary.
+    """
+    buckets, n = _hashed_spellings(spellings), max(1, len(spellings))
     empty = F.array().cast(T.ArrayType(T.StringType()))
+
+    def known(t: Column) -> Column:
+        return F.try_element_at(F.get(buckets, (F.crc32(t) % n).cast("int")), t)
+
     return F.transform(
         tokens,
-        lambda t: F.array_distinct(
-            F.concat(F.array(t), F.coalesce(F.try_element_at(m, t), empty))
-        ),
+        lambda t: F.array_distinct(F.concat(F.array(t), F.coalesce(known(t), empty))),
     )
 
 

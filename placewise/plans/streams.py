@@ -88,7 +88,7 @@ def stream_late_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First delivery of each address within seven days of ingestion."""
+    """Deliveries whose address was not seen in the seven days before their ingestion."""
     sink, ckpt = _paths(spark, "first-seen")
     return fs.stream_first_seen(
         spark,

@@ -538,6 +538,30 @@ def sql_lateral_parse_components(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def sql_address_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label vocabulary with the number of training tokens that teach each label."""
+    from placewise.sql import register_labels
+
+    register_labels(spark)
+    read_table(spark, data_dir, "labelled_tokens").distinct().createOrReplaceTempView("training_tokens")
+    return spark.sql(
+        """
+        SELECT v.label, coalesce(t.tokens, 0) AS tokens
+        FROM address_labels() v
+        LEFT JOIN (SELECT label, count(*) AS tokens FROM training_tokens GROUP BY label) t
+          ON t.label = v.label
+        """
+    )
+
+
+SQL_ADDRESS_LABELS_SQL = f"""
+SELECT v.label, count(t.label) AS tokens
+FROM (SELECT unnest({list(LABELS)}) AS label) v
+LEFT JOIN (SELECT DISTINCT * FROM labelled_tokens) t ON t.label = v.label
+GROUP BY v.label
+"""
+
+
 def sql_address_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current feed addresses through the SQL scalar functions.
 

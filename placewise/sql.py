@@ -12,7 +12,8 @@
 * ``parse_address_components(text)``, a Python table function returning
   ``(pos, label, value)`` rows for one address, usable as
   ``FROM t, LATERAL parse_address_components(t.addr_text)`` or with a constant;
-* ``address_labels``, a temporary view of the 20 labels.
+* ``address_labels``, a temporary view of the 20 labels, and ``address_labels()``,
+  a table function with the same rows (``register_labels`` adds only these two).
 
 NULL text gives NULL (no rows from the table function); text without letters
 or digits gives an empty map or list and NULL components.
@@ -35,7 +36,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf, udtf
 
-from placewise.functions.labels import address_labels
+from placewise.functions.labels import LABELS, address_labels
 from placewise.functions.text import py_normalize, py_tokens
 from placewise.operators.decode import HmmModel, components, tag_batch
 from placewise.operators.expand import CAP, first_spellings
@@ -84,6 +85,19 @@ def _extractor(bc, label: str):
     return extract
 
 
+def register_labels(spark: SparkSession) -> None:
+    """Add the label vocabulary to the session catalog, as a view and a table function."""
+
+    @udtf(returnType="label: string")
+    class AddressLabels:
+        def eval(self):
+            for label in LABELS:
+                yield (label,)
+
+    spark.udtf.register("address_labels", AddressLabels)
+    address_labels(spark).createOrReplaceTempView("address_labels")
+
+
 def register(
     spark: SparkSession,
     model_tables: dict,
@@ -125,4 +139,4 @@ def register(
                 yield i, c["label"], c["value"]
 
     spark.udtf.register("parse_address_components", ParseAddressComponents)
-    address_labels(spark).createOrReplaceTempView("address_labels")
+    register_labels(spark)

@@ -17,13 +17,13 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placewise.functions.text import normalize
 from placewise.operators.decode import component_map, tag
 from placewise.operators.deliveries import merge_current
-from placewise.operators.expand import expand
+from placewise.operators.expand import expand, with_alternatives
 from placewise.operators.link import spelling_rows
 from placewise.sources import files
 from placewise.sources.tables import SCHEMAS
@@ -199,26 +199,39 @@ def stream_first_seen(
     sink: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Drop deliveries whose address was already seen within ``bound``.
-
-    The address key is the smallest normalised spelling, so abbreviated and
-    spelled-out forms of one address share it.  Only the first delivery per
-    key within the bound passes; state is bounded by the watermark, and rows
-    behind it are dropped by Spark, so a repeat after the bound passes again.
+    """Drop deliveries whose address was already seen within ``bound`` before.
+
+    The address key takes each token's greatest spelling in code-point order,
+    which is seldom the abbreviation, so abbreviated and spelled-out forms of an
+    address share it.  (An ambiguous abbreviation counts as one of its spellings
+    only.)  The stream keeps the first and last sighting of each address and day; a day's first delivery passes when
+    the address was last seen more than ``bound`` (a day or longer) earlier.
+    The answer is the same in whatever batches and order the files arrive, and
+    a redelivered copy changes nothing.
     """
-    expanded = expand(
-        stream.withWatermark("ingested_at", bound)
-        .dropDuplicates(["feed_seq", "ingested_at"])
-        .select("feed_seq", "record_key", "addr_text", "ingested_at"),
-        "addr_text",
-        clean_dict,
-    ).where(F.size("expansions") > 0)
-    keyed = expanded.select(
-        "feed_seq", "record_key", F.col("expansions")[0].alias("address_key"), "ingested_at"
+    key = F.array_join(F.transform("_alts", F.array_max), " ")
+    keyed = with_alternatives(stream, "addr_text", clean_dict).where(F.size("_alts") > 0).select(
+        key.alias("address_key"), "feed_seq", "record_key", "ingested_at"
+    )
+    days = keyed.groupBy("address_key", F.date_trunc("day", "ingested_at").alias("day")).agg(
+        F.min(F.struct("ingested_at", "feed_seq", "record_key")).alias("first"),
+        F.max("ingested_at").alias("last"),
+    )
+
+    def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.withColumn("_batch", F.lit(batch_id))
+
+    to_batches(days, sink, checkpoint, per_batch, mode="update")
+    seen_before = F.lag("last").over(Window.partitionBy("address_key").orderBy("day"))
+    return (
+        latest_rows(read_batches(spark, sink), ["address_key", "day"])
+        .withColumn("seen_before", seen_before)
+        .where(
+            F.col("seen_before").isNull()
+            | (F.col("seen_before") + F.expr(f"INTERVAL {bound}") < F.col("first.ingested_at"))
+        )
+        .select("first.feed_seq", "first.record_key", "address_key", "first.ingested_at")
     )
-    first = keyed.dropDuplicatesWithinWatermark(["address_key"])
-    to_files(first, sink, checkpoint)
-    return read_files(spark, sink)
 
 
 def stream_latest(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:

@@ -128,3 +128,21 @@ def test_search_does_not_repeat_positions():
 
     found = smallest_spellings([["a", "a a"]] * 40, 5)
     assert found == [" ".join(["a"] * n) for n in range(40, 45)]
+
+
+def test_large_dictionary_gives_the_same_spellings_in_batch_and_sql(spark):
+    from placewise.operators.dictionary import load_spellings
+    from placewise.sql import py_expansions
+
+    # Made-up abbreviations beside the known ones.
+    more = spark.range(25_000).selectExpr(
+        "concat('w', id) AS abbreviation", "concat('word ', id) AS expansion", "'en' AS lang", "'other' AS kind"
+    )
+    known = spark.createDataFrame(RAW_DICTIONARY, "abbreviation string, expansion string, lang string, kind string")
+    clean = clean_dictionary(known.unionByName(more))
+    spellings = load_spellings(clean)
+    texts = ["12 N Main St", "w7 w24999 W25000", None, "", *(f"{i} w{i} nw é" for i in range(2_000))]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    got = {r.id: r.expansions for r in expand(df, "t", clean).collect()}
+    assert got == {i: py_expansions(t, spellings) for i, t in enumerate(texts)}
+    assert got[1] == ["w7 w24999 w25000", "w7 word 24999 w25000", "word 7 w24999 w25000", "word 7 word 24999 w25000"]

@@ -73,3 +73,14 @@ def test_sql_address_functions_job(spark, data_root):
     for r in rows:
         for label in EXTRACTED_LABELS:
             assert getattr(r, label) == (None if r.components is None else r.components.get(label))
+
+
+def test_label_table_function_lists_the_vocabulary(spark, data_root):
+    import duckdb
+
+    folder = os.path.join(data_root, "odd")
+    got = {r.label: r.tokens for r in tagging.sql_address_labels(spark, folder).collect()}
+    assert set(got) == {r.label for r in spark.sql("SELECT label FROM address_labels").collect()}
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW labelled_tokens AS FROM '{folder}/labelled_tokens.parquet'")
+    assert got == dict(con.sql(tagging.SQL_ADDRESS_LABELS_SQL).fetchall())

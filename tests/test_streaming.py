@@ -123,9 +123,29 @@ def test_stop_and_resume_loses_and_repeats_nothing(spark, folder, staged, scratc
     assert _set(got, cols) == _set(exp, cols)
 
 
-def test_first_seen_keeps_one_per_address(spark, folder, staged, scratch):
-    got = fs.stream_first_seen(
-        spark, _stream(spark, staged), inputs.dictionary(spark, folder), "7 days", *_paths(scratch)
-    )
-    assert got.count() > 0
-    assert got.select("feed_seq").distinct().count() == got.count()
+def test_first_seen_follows_its_time_bound(spark, folder, scratch):
+    # Made-up deliveries: (number, address, day and hour of ingestion, expected to pass).
+    rows = [
+        (1, "1 Main St", "2026-01-05 10:00", False),
+        (2, "1 MAIN STREET", "2026-01-05 09:00", True),
+        (3, "1 main st", "2026-01-11 23:00", False),
+        (4, "1 main st", "2026-01-18 22:00", False),
+        (5, "1 main st", "2026-01-26 00:00", True),
+        (6, "2 Main St", "2026-01-06 00:00", True),
+        (7, None, "2026-01-06 00:00", False),
+        (8, "!!", "2026-01-06 00:00", False),
+    ]
+    feed_rows = spark.createDataFrame(
+        [(n, f"k{n}", text, f"{at}:00") for n, text, at, _ in rows],
+        "feed_seq long, record_key string, addr_text string, ingested_at string",
+    ).withColumn("ingested_at", F.to_timestamp("ingested_at"))
+    source = os.path.join(scratch, "feed")
+    for n in (5, 3, 8, 1, 7, 4, 2, 6, 3):  # late files and a redelivery
+        feed_rows.where(F.col("feed_seq") == n).coalesce(1).write.mode("append").parquet(source)
+    expected = {n for n, _, _, passes in rows if passes}
+    for files in (1, 100):
+        got = fs.stream_first_seen(
+            spark, fs.read_feed_stream(spark, source, files_per_trigger=files), inputs.dictionary(spark, folder),
+            "7 days", *_paths(os.path.join(scratch, f"seen-{files}")),
+        ).collect()
+        assert sorted(r.feed_seq for r in got) == sorted(expected)
