@@ -20,6 +20,8 @@ from placewise.llm.text import documents, saved, text_blocks
 BUCKETS = 1 << 16
 #: A document counts as this many independent 4-grams, so its length doesn't decide.
 EVIDENCE = 60.0
+#: Known good documents that the good model is fitted on, about; their ids are broadcast.
+GOOD_DOCUMENTS = 100_000
 
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,10 +124,13 @@ def resample(
     doc_id: str = "doc_id",
     text: str = "text",
     quality: str = "quality",
+    good_documents: int = GOOD_DOCUMENTS,
 ) -> DataFrame:
     """``(doc_id, log_weight, sample_key)`` of the sampled documents.
 
-    ``labels`` marks known good text with ``quality`` 1.  ``share`` is the part of
+    ``labels`` marks known good text with ``quality`` 1.  The good model is fitted on
+    all of it, or on a sample of about ``good_documents`` where there is more; the
+    model of all text counts every document.  ``share`` is the part of
     the documents to keep; by default it is the good part of the labelled ones.
     The draw depends only on ``seed`` and the ids.  Null and empty texts get the
     lowest weight; without any label every document is kept.
@@ -134,7 +139,12 @@ def resample(
     if share is None:
         share = marks.agg(F.avg((F.col("_quality") == 1).cast("int"))).first()[0]
         share = 1.0 if share is None else share
-    marked = docs.select(doc_id, text).join(marks.where("_quality = 1"), doc_id, "left").withColumn(
+    good = marks.where("_quality = 1")
+    part = good_documents / max(1, good.count())
+    if part < 1:
+        good = good.where(F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) < int(part * (1 << 30)))
+    # At most some megabytes of ids, so the texts are never shuffled.
+    marked = docs.select(doc_id, text).join(F.broadcast(good), doc_id, "left").withColumn(
         "_good", F.col("_quality").isNotNull()
     )
     weights = importance_weights(docs, gram_counts(marked, text, "_good"), doc_id, text)
