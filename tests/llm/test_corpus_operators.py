@@ -249,6 +249,12 @@ def test_context_mixing_scores(spark, rng):
     assert max(held_out) < 3 < got[33].bits_per_byte
 
 
+def test_frequent_contexts_keep_their_whole_counts(spark):
+    docs = spark.range(9).select(F.expr("repeat('a', 2000000)").alias("text"))
+    zeros, ones = context_mixing.bit_counts(docs)
+    assert max(zeros.max(), ones.max()) >= 9 * 1_999_999  # "a" after "a"
+
+
 def test_the_mixer_gives_a_probability(rng):
     zeros, ones = np.random.default_rng(1).integers(0, 50, (2, 1 << context_mixing.SLOT_BITS))
     mixer = context_mixing.train_mixer(zeros, ones, [prose(rng, 200)])
