@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,15 +252,54 @@ def test_context_mixing_scores(spark, rng):
 
 def test_frequent_contexts_keep_their_whole_counts(spark):
     docs = spark.range(9).select(F.expr("repeat('a', 2000000)").alias("text"))
-    zeros, ones = context_mixing.bit_counts(docs)
-    assert max(zeros.max(), ones.max()) >= 9 * 1_999_999  # "a" after "a"
+    short = context_mixing.short_contexts(context_mixing.byte_runs(docs, F.lit(True)))
+    assert short.seen.max() >= 9 * 1_999_999  # "a" after "a"
+
+
+def test_every_context_has_counts_of_its_own(spark):
+    letters = np.random.default_rng(5).integers(ord("a"), ord("z") + 1, (40, 50_000), np.uint8)
+    texts = [t.tobytes().decode() for t in letters]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    runs = context_mixing.byte_runs(docs, F.col("doc_id") < 39)
+    expected: dict[bytes, int] = {}
+    for t in letters[:39]:
+        padded = b"\xff" * 5 + t.tobytes() + b"\xff"
+        for i in range(len(padded) - 5):
+            expected[padded[i : i + 5]] = expected.get(padded[i : i + 5], 0) + 1
+
+    def longest(key, uses, seen):
+        return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(seen[-1, 0])], ["key", "n"])
+
+    short = context_mixing.short_contexts(runs)
+    got = context_mixing._by_context(runs, short, longest, "key long, n long").toArrow()
+    contexts = [k.to_bytes(6, "big")[:5] for k in got["key"].to_pylist()]
+    assert len(set(contexts)) > 1_500_000
+    assert got["n"].to_pylist() == [expected.get(c, 0) for c in contexts]
+
+
+def test_rare_runs_are_scored_like_frequent_ones(spark, rng, monkeypatch):
+    docs = spark.createDataFrame([*enumerate(prose(rng, 80) for _ in range(30)), (30, None), (31, "é")], DOCS)
+
+    def scores():
+        return collect(context_mixing.language_model_scores(docs, F.col("doc_id") % 2 == 0), "doc_id")
+
+    whole = scores()
+    for limit in (0, 500):
+        monkeypatch.setattr(context_mixing, "FREQUENT_RUNS", limit)
+        assert {i: r.score for i, r in scores().items()} == pytest.approx({i: r.score for i, r in whole.items()})
 
 
 def test_the_mixer_gives_a_probability(rng):
-    zeros, ones = np.random.default_rng(1).integers(0, 50, (2, 1 << context_mixing.SLOT_BITS))
-    mixer = context_mixing.train_mixer(zeros, ones, [prose(rng, 200)])
+    text = prose(rng, 200)
+    known, n = context_mixing._own_runs(text)
     key = np.arange(256, dtype=np.uint64) | np.uint64(0x6162636465 << 8)
-    assert (2.0 ** -mixer.bits(key)).sum() == pytest.approx(1, abs=1e-5)
+
+    def seen(run, n):
+        return np.stack([context_mixing._seen(context_mixing._last(run, k), n) for k in range(2, 7)])
+
+    mixer = context_mixing.train_mixer(known, seen(known, n + 20), [text])
+    follows = seen(key, np.random.default_rng(1).integers(0, 50, 256))
+    assert (2.0 ** -mixer.bits(key, follows)).sum() == pytest.approx(1, abs=1e-5)
 
 
 @pytest.mark.parametrize("scale", ["sf0.1"])
