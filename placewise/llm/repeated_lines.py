@@ -8,8 +8,10 @@ drop out, so each round is smaller than the one before.
 
 A repeated run counts when it has at least ``min_words`` words.  Every such run is
 covered by its shortest stretches of that weight, each looked up by two
-overlapping names.  The first copy, by document id and line, stays; the lines of
-later copies are deleted.
+overlapping names.  A lighter run counts when it stands in more than
+``MANY_DOCUMENTS`` documents; then so does each of its lines, so those are looked at
+one by one.  The first copy, by document id and line, stays; the lines of later
+copies are deleted.
 """
 
 from __future__ import annotations
@@ -20,18 +22,29 @@ from pyspark.sql import functions as F
 from placewise.llm.text import documents, saved
 
 MIN_WORDS = 10
+#: A line that so many documents share is no coincidence, however short it is.
+MANY_DOCUMENTS = 6
+#: White space, or two characters of a script that puts none between words: about a word.
+GAP = "[\\s\\p{Z}]|[\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}]{2}"
 
 
 def line_ids(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc, pos, a, b, words)``: a 128-bit hash and the word count of every line."""
+    """``(doc, pos, a, b, words, says)``: a 128-bit hash and the word count of every line.
+
+    ``says`` is false for lines without a letter or digit, such as braces and rules.
+    """
     lines = docs.where(F.col(text).isNotNull()).select(
         F.col(doc_id).alias("doc"), F.posexplode(F.split(text, "\n")).alias("pos", "line")
     )
-    trimmed = F.trim("line")
-    blanks = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit("")))
+    trimmed = F.btrim("line", F.lit(" \t\r"))
+    ascii_gaps = 2 * F.length(trimmed) - sum(F.length(F.replace(trimmed, F.lit(c), F.lit(""))) for c in " \t")
+    gaps = F.when(F.octet_length(trimmed) == F.length(trimmed), ascii_gaps).otherwise(
+        F.regexp_count(trimmed, F.lit(GAP))
+    )
     return lines.select(
         "doc", "pos", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"),
-        F.when(trimmed == "", 0).otherwise(blanks + 1).cast("long").alias("words"),
+        F.when(trimmed == "", 0).otherwise(gaps + 1).cast("long").alias("words"),
+        F.col("line").rlike("[\\p{L}\\p{N}]").alias("says"),
     )
 
 
@@ -76,12 +89,22 @@ def _stretches(lines: DataFrame, min_words: int) -> DataFrame:
     )
 
 
+def _widespread(names: DataFrame, min_words: int) -> DataFrame:
+    """``(doc, pos, length)``: later copies of light lines that stand in many documents."""
+    light = names.where(F.col("says") & (F.col("words") < min_words))
+    many = light.groupBy("name").agg(F.count_distinct("doc").alias("n")).where(F.col("n") > MANY_DOCUMENTS)
+    return light.join(many.select("name"), "name").where(F.struct("doc", "pos") != F.col("name")).select(
+        "doc", "pos", F.lit(1).cast("long").alias("length")
+    )
+
+
 def later_copies(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``(doc, pos, length)``: repeated stretches that are not the first of their kind."""
-    names = saved(_named(lines, ["a", "b"]).select("doc", "pos", "words", "name"), "line-names")
+    """``(doc, pos, length)``: repeated lines and stretches that are not the first of their kind."""
+    names = saved(_named(lines, ["a", "b"]).select("doc", "pos", "words", "says", "name"), "line-names")
+    found = _widespread(names, min_words)
     stretches = saved(_stretches(names, min_words), "stretches")
     longest = stretches.agg(F.max("length")).first()[0] or 0
-    names, span, found = names.select("doc", "pos", "name"), 1, None
+    names, span = names.select("doc", "pos", "name"), 1
     while span <= longest:
         mine = stretches.where((F.col("length") >= span) & (F.col("length") < 2 * span))
         tail = names.select("doc", F.col("pos").alias("end"), F.col("name").alias("right"))
@@ -94,14 +117,14 @@ def later_copies(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         copies = _named(runs, ["length", "left", "right"]).where(
             F.struct("doc", "pos") != F.col("name")
         ).select("doc", "pos", "length")
-        found = copies if found is None else found.unionByName(copies)
+        found = found.unionByName(copies)
         if 2 * span <= longest:
             pairs = names.withColumnRenamed("name", "left").join(
                 tail.select("doc", (F.col("end") - span).alias("pos"), "right"), ["doc", "pos"]
             )
             names = saved(_named(pairs, ["left", "right"]).select("doc", "pos", "name"), "run-names")
         span *= 2
-    return stretches.limit(0) if found is None else found
+    return found
 
 
 def _kept(text: Column, removed: Column) -> Column:

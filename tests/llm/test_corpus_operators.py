@@ -109,6 +109,20 @@ def test_repeated_lines_keep_the_first_copy_only(spark):
     }
 
 
+def test_short_lines_in_many_documents_are_removed(spark):
+    texts = [f"own {i}\nAll rights reserved.\n}}\n\n" + "Page two\n" * (i < 6) + f"end {i}" for i in range(7)]
+    got = repeated_lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCS))
+    assert {r.doc_id: r.text for r in got.collect()} == {
+        i: t if i == 0 else t.replace("All rights reserved.\n", "") for i, t in enumerate(texts)
+    }
+
+
+@pytest.mark.parametrize("line", ["\t".join("abcdefghijk"), "本网站的所有内容均受版权保护未经许可不得转载", "\u3000".join("éabcdefghij")])
+def test_lines_without_plain_spaces_are_weighed(spark, line):
+    docs = spark.createDataFrame([(1, f"one\n{line}"), (2, f"two\n{line}")], DOCS)
+    assert collect(repeated_lines.without_repeated_lines(docs), "doc_id")[2].text == "two"
+
+
 def brute_passages(texts, length):
     raw = [(t or "").encode() for t in texts]
     seen: dict[bytes, int] = {}
