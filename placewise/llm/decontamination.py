@@ -54,9 +54,14 @@ def _blocks(bits: np.ndarray) -> np.ndarray:
 
 
 class Items:
-    """A block of benchmark items, indexed for the search."""
+    """A block of benchmark items, indexed for the search.
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    ``shared`` holds the shingles that several items of the whole benchmark have, in
+    ascending order, and ``holders`` how many have each.
+    """
+
+    def __init__(self, ids: list[int], texts: list[str], shared: np.ndarray, holders: np.ndarray):
+        self.shared, self.shared_weight = shared, 1.0 / holders
         raw = [t.encode() for t in texts]
         offsets = np.cumsum([0, *map(len, raw)])
         found = words(np.frombuffer(b"".join(raw), np.uint8), offsets, GAP)
@@ -65,9 +70,7 @@ class Items:
         long_enough = self.words[row] >= SHINGLE_WORDS
         value, row = value[long_enough], row[long_enough]
         self.ids = np.array(ids, np.int64)
-        self.shingle, at = np.unique(value, return_inverse=True)
-        holders = np.unique(np.stack([at, row], 1), axis=0)[:, 0] if len(row) else at
-        self.weight = 1.0 / np.maximum(1, np.bincount(holders, minlength=len(self.shingle)))
+        self.shingle = np.unique(value)
         self.present = np.zeros(1 << FILTER_BITS, bool)
         self.present[(self.shingle >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
         ends = np.searchsorted(row, np.arange(len(ids) + 1))
@@ -95,11 +98,11 @@ class Items:
             self.starts.append(np.searchsorted(key[order], np.arange((1 << BLOCK_BITS) + 1)))
 
     def weights(self, value: np.ndarray) -> np.ndarray:
-        """Weight of each shingle: less if several items share it, 1 if none has it."""
-        if not len(self.shingle):
+        """Weight of each shingle: less if several items of the benchmark share it, else 1."""
+        if not len(self.shared):
             return np.ones(len(value))
-        at = np.minimum(np.searchsorted(self.shingle, value), len(self.shingle) - 1)
-        return np.where(self.shingle[at] == value, self.weight[at], 1.0)
+        at = np.minimum(np.searchsorted(self.shared, value), len(self.shared) - 1)
+        return np.where(self.shared[at] == value, self.shared_weight[at], 1.0)
 
     def known(self, value: np.ndarray) -> np.ndarray:
         maybe = self.present[(value >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
@@ -162,6 +165,27 @@ class Items:
         return best
 
 
+def _shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles that several items have, in ascending order, and how many items have each."""
+
+    def each_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_blocks(batches):
+            found = words(data, offsets, GAP)
+            value, row = shingles(found, SHINGLE_WORDS)
+            long_enough = np.bincount(found.row, minlength=rows.num_rows)[row] >= SHINGLE_WORDS
+            order = np.lexsort((value[long_enough], row[long_enough]))
+            value, row = value[long_enough][order], row[long_enough][order]
+            new = np.ones(len(value), bool)
+            new[1:] = (value[1:] != value[:-1]) | (row[1:] != row[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(value[new].view(np.int64))], ["shingle"])
+
+    counts = items.select("text").mapInArrow(each_once, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
+    found = counts.where("n > 1").toArrow()
+    shingle = found["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingle)
+    return shingle[order], found["n"].to_numpy()[order]
+
+
 def _item_blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[Items]:
     """The benchmark's items, a bounded number at a time."""
     items = saved(
@@ -170,10 +194,11 @@ def _item_blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[Item
         "benchmark",
     )
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
+    shared, holders = _shared_shingles(items)
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).collect()
         if rows:
-            yield Items([r.id for r in rows], [r.text for r in rows])
+            yield Items([r.id for r in rows], [r.text for r in rows], shared, holders)
 
 
 def benchmark_matches(

@@ -174,6 +174,18 @@ def test_benchmark_items_are_found_and_clean_text_is_not(spark, rng):
     assert decontamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_similarity_does_not_depend_on_blocks(spark, monkeypatch):
+    rng = random.Random(3)
+    own, task = [prose(rng, 80) for _ in range(10)], prose(rng, 12)
+    benchmark = spark.createDataFrame([(i, f"{t} {task}") for i, t in enumerate(own)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{t} {prose(rng, 12)}") for i, t in enumerate(own)], DOCS)
+    for at_once in (5_000, 2):
+        monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", at_once)
+        got = {(r.doc_id, r.item_id): r.similarity for r in decontamination.benchmark_matches(docs, benchmark, 0.75).collect()}
+        assert sorted(got) == [(i, i) for i in range(10)]
+        assert min(got.values()) >= 76 / (76 + 16 + 0.8) - 1e-9
+
+
 def test_pieces_round_trip_and_fill_sequences(spark, rng):
     from tokenizers import Tokenizer
 
