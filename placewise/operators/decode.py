@@ -100,6 +100,27 @@ class HmmModel:
             key = "s:" + (shape if shape is not None else py_token_shape(token))
         return self.obs_index.get(key, self.unseen)
 
+    def paths(
+        self, tokens: Sequence[list[str]], commas: Sequence[list[bool]], shapes: list | None = None
+    ) -> list[list[int]]:
+        """The most likely labels of each row's tokens; no row is empty.
+
+        Shapes are computed here, only for tokens outside the vocabulary, unless the
+        caller already has them.
+        """
+        lengths = np.array([len(row) for row in tokens])
+        width = int(lengths.max())
+        obs = np.zeros((len(tokens), width), dtype=np.int64)
+        com = np.zeros((len(tokens), width), dtype=bool)
+        for r, (row, n) in enumerate(zip(tokens, lengths)):
+            obs[r, :n] = (
+                [self.observe(t) for t in row]
+                if shapes is None
+                else [self.observe(t, sh) for t, sh in zip(row, shapes[r])]
+            )
+            com[r, :n] = commas[r]
+        return [path[:n].tolist() for path, n in zip(self.viterbi(obs, com, lengths), lengths)]
+
     def viterbi(
         self, obs: np.ndarray, commas: np.ndarray, lengths: np.ndarray | None = None
     ) -> np.ndarray:
@@ -153,11 +174,10 @@ def _bucket(length: int) -> int:
     return length if length <= 16 else 1 << (length - 1).bit_length()
 
 
-def tag_batch(model: HmmModel, tokens: list, commas: list, shapes: list | None = None) -> list:
+def tag_batch(model, tokens: list, commas: list, shapes: list | None = None) -> list:
     """Component pairs per row of a batch; rows of similar length decode together.
 
-    Shapes are computed here, only for tokens outside the model's vocabulary,
-    unless the caller already has them.
+    ``model`` is any tagger with a ``paths`` method.
     """
     result: list = [None] * len(tokens)
     buckets: dict[int, list[int]] = {}
@@ -168,39 +188,29 @@ def tag_batch(model: HmmModel, tokens: list, commas: list, shapes: list | None =
             result[r] = []
             continue
         buckets.setdefault(_bucket(len(toks)), []).append(r)
-    for _, rows in buckets.items():
-        lengths = np.array([len(tokens[r]) for r in rows])
-        width = int(lengths.max())
-        obs = np.zeros((len(rows), width), dtype=np.int64)
-        com = np.zeros((len(rows), width), dtype=bool)
-        for j, r in enumerate(rows):
-            n = lengths[j]
-            obs[j, :n] = (
-                [model.observe(t) for t in tokens[r]]
-                if shapes is None
-                else [model.observe(t, sh) for t, sh in zip(tokens[r], shapes[r])]
-            )
-            com[j, :n] = commas[r]
-        paths = model.viterbi(obs, com, lengths)
-        for j, r in enumerate(rows):
-            result[r] = components(tokens[r], paths[j, : lengths[j]].tolist())
+    for rows in buckets.values():
+        known = () if shapes is None else ([shapes[r] for r in rows],)
+        paths = model.paths([tokens[r] for r in rows], [commas[r] for r in rows], *known)
+        for r, path in zip(rows, paths):
+            result[r] = components(tokens[r], path)
     return result
 
 
 def tag(
     df: DataFrame,
     text: str,
-    model_tables: dict,
+    model,
     out: str = "pairs",
 ) -> DataFrame:
     """Add ``out`` (component pairs) for the address text column ``text``.
 
+    ``model`` is a tagger, or the model tables of the first one.
     NULL text gives NULL; text without tokens gives an empty list.  Filters
     and projections on ``df`` should be applied before tagging: the decoding
     step is an opaque plan node that predicates cannot cross.
     """
     spark: SparkSession = df.sparkSession
-    model = spark.sparkContext.broadcast(HmmModel(model_tables))
+    shared = spark.sparkContext.broadcast(HmmModel(model) if isinstance(model, dict) else model)
     toks, commas = tokens_and_commas(F.col(text))
     staged = df.withColumn("_tok", toks).withColumn("_comma", commas)
     names = df.columns
@@ -214,7 +224,7 @@ def tag(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = model.value
+        m = shared.value
         for b in batches:
             tokens = b.column("_tok").to_pylist()
             com = b.column("_comma").to_pylist()

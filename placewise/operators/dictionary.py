@@ -7,7 +7,11 @@ The clean form maps one token to one normalised spelling per row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import zlib
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,3 +74,18 @@ def load_spellings(clean: DataFrame, limit: int = MAP_LITERAL_LIMIT) -> dict | N
     if len(rows) > limit:
         return None
     return {r["abbreviation"]: list(r["spellings"]) for r in rows}
+
+
+def constant_lookup(values: dict[str, object], kind: str) -> Callable[[Column], Column]:
+    """Look up strings in ``values``, shipped as one constant; NULL for unknown ones.
+
+    The constant is an array of small maps, and a string's checksum tells which of
+    them may hold it, so the time does not depend on the number of values.  ``kind``
+    is the Spark type of a value.
+    """
+    buckets: list[dict[str, object]] = [{} for _ in range(max(1, len(values)))]
+    for key, value in values.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    table = F.from_json(F.lit(json.dumps(buckets)), f"array<map<string,{kind}>>", {"mode": "FAILFAST"})
+    n = len(buckets)
+    return lambda t: F.try_element_at(F.get(table, (F.crc32(t) % n).cast("int")), t)

@@ -23,8 +23,6 @@ from __future__ import annotations
 
 import heapq
 import itertools
-import json
-import zlib
 from collections.abc import Sequence
 
 import pandas as pd
@@ -33,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placewise.functions.text import address_tokens
-from placewise.operators.dictionary import load_spellings, spellings_by_token
+from placewise.operators.dictionary import constant_lookup, load_spellings, spellings_by_token
 from placewise.operators.skew import (
     DEFAULT_MIN_ROWS,
     DEFAULT_SHARE,
@@ -99,27 +97,10 @@ def _first_spellings_udf(cap: int):
     return spellings
 
 
-def _hashed_spellings(spellings: dict[str, list[str]]) -> Column:
-    """The dictionary as one constant: an array of small maps, placed by the key's checksum."""
-    buckets: list[dict[str, list[str]]] = [{} for _ in range(max(1, len(spellings)))]
-    for key, values in spellings.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = values
-    kind = "array<map<string,array<string>>>"
-    return F.from_json(F.lit(json.dumps(buckets)), kind, {"mode": "FAILFAST"})
-
-
 def alternatives_from_map(tokens: Column, spellings: dict[str, list[str]]) -> Column:
-    """``array<array<string>>``: per token, itself plus its spellings, distinct.
-
-    A token is looked up in the one small map that its checksum points to, so
-    the time does not depend on the size of the dictionary.
-    """
-    buckets, n = _hashed_spellings(spellings), max(1, len(spellings))
+    """``array<array<string>>``: per token, itself plus its spellings, distinct."""
+    known = constant_lookup(spellings, "array<string>")
     empty = F.array().cast(T.ArrayType(T.StringType()))
-
-    def known(t: Column) -> Column:
-        return F.try_element_at(F.get(buckets, (F.crc32(t) % n).cast("int")), t)
-
     return F.transform(
         tokens,
         lambda t: F.array_distinct(F.concat(F.array(t), F.coalesce(known(t), empty))),

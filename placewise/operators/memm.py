@@ -1,201 +1,181 @@
 """A discriminative tagger: a maximum-entropy Markov model (McCallum et al., 2000).
 
-Each token's label is scored by a multinomial logistic regression over hashed
-context features: the token, its shape, its neighbours and their shapes, the
-comma flags, the distance to the end, and the previous label.  Training uses
-``pyspark.ml``'s LogisticRegression (iterative, distributed fitting) on the
-gold previous label.
-
-Decoding splits the linear score in two: Spark computes every token's label
-margins without the previous-label feature (``model.transform``, native and
-distributed), and the previous-label weights are read from the coefficient
-matrix.  Viterbi then adds the weight of each candidate previous label and
-normalises per step, which is exactly the model's conditional distribution.
+Each token's label is scored by a multinomial logistic regression over features of the
+token, its neighbours and the previous label.  ``context_rows`` is the one table of what
+the tagger may learn from; fitting reads nothing else, and tagging computes the same
+features from the tokens of a text, with the label it chose itself as the previous one.
+
+``pyspark.ml`` fits the regression on the gold previous label.  The model is a table of
+feature weights.  A token's scores are the weights of three parts, its own, those of the
+token before and those of the token after; each part is summed once and kept, because
+the same tokens recur constantly.  Viterbi then adds the weight of each candidate
+previous label and normalises per step, which is exactly the model's conditional
+distribution, for all rows of similar length at once.
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from placewise.functions.labels import LABELS
-from placewise.operators.decode import PAIR_TYPE, components
-from placewise.operators.tagger import token_features, token_shape
+from placewise.operators.tagger import MAX_DOCS, known_label, py_token_shape, sample_documents
 
-# Hash space of the context features.  Each task sends a dense gradient of
-# NUM_FEATURES x classes doubles, so this bounds the per-task result size
-# (about 10 MB) whatever the size of the training data.
-NUM_FEATURES = 1 << 16
+#: Most features of the model, the most frequent ones.  A task sends gradients of so many
+#: doubles for each label, so this bounds what reaches the driver at any corpus size.
+MAX_FEATURES = 1 << 16
+KEPT_CONTEXTS = 200_000
 START = "<s>"
 
+CONTEXT_COLUMNS = (
+    "doc_id", "pos", "label", "token", "shape", "comma_after", "prev_token", "prev_comma", "prev_label", "next_token",
+)
 
-def _get(arr: Column, i: Column, default: str) -> Column:
-    return F.coalesce(F.get(arr, i), F.lit(default))
-
-
-def context_features(tokens: Column, shapes: Column, commas: Column, pos: Column) -> Column:
-    """Feature strings of the token at ``pos`` (without the previous label)."""
-    n = F.size(tokens)
-    to_end = n - pos - 1
-    return F.array(
-        F.lit("bias"),
-        F.concat(F.lit("w="), _get(tokens, pos, "")),
-        F.concat(F.lit("s="), _get(shapes, pos, "")),
-        F.concat(F.lit("pw="), _get(tokens, pos - 1, START)),
-        F.concat(F.lit("nw="), _get(tokens, pos + 1, "</s>")),
-        F.concat(F.lit("ps="), _get(shapes, pos - 1, START)),
-        F.concat(F.lit("ns="), _get(shapes, pos + 1, "</s>")),
-        F.concat(F.lit("c="), F.coalesce(F.get(commas, pos), F.lit(False)).cast("string")),
-        F.concat(F.lit("pc="), F.coalesce(F.get(commas, pos - 1), F.lit(False)).cast("string")),
-        F.concat(F.lit("e="), F.least(to_end, F.lit(4)).cast("string")),
-        F.concat(F.lit("b="), F.least(pos, F.lit(4)).cast("string")),
-        F.concat(
-            F.lit("sw="),
-            _get(shapes, pos, ""),
-            F.lit("|"),
-            F.coalesce(F.get(commas, pos), F.lit(False)).cast("string"),
-            F.lit("|"),
-            F.least(to_end, F.lit(3)).cast("string"),
-        ),
-    )
 
+def context_rows(tokens: DataFrame) -> DataFrame:
+    """One row per token with a known label, with what the tagger may learn from.
 
-def _hasher(input_col: str = "feats", output_col: str = "features") -> HashingTF:
-    return HashingTF(
-        inputCol=input_col, outputCol=output_col, numFeatures=NUM_FEATURES, binary=True
+    ``tokens`` are the labelled tokens of whole documents; exact repeats count once.
+    Neighbours are those nearest in position, whatever their labels; a previous label
+    outside the vocabulary is NULL.  ``shape`` writes letters and marks as ``a`` and
+    decimal digits as ``9``.
+    """
+    near = Window.partitionBy("doc_id").orderBy("pos")
+    shape = F.regexp_replace(F.regexp_replace("token", r"\p{Nd}", "9"), r"[\p{L}\p{M}]", "a")
+    before = F.lag("label").over(near)
+    return (
+        tokens.dropDuplicates()
+        .select(
+            "*", shape.alias("shape"),
+            F.lag("token").over(near).alias("prev_token"), F.lag("comma_after").over(near).alias("prev_comma"),
+            F.when(known_label(before), before).alias("prev_label"), F.lead("token").over(near).alias("next_token"),
+        )
+        .where(known_label(F.col("label")))
+        .select(*CONTEXT_COLUMNS)
     )
 
 
-def training_frame(rows: DataFrame) -> DataFrame:
-    """Per training token: hashed features with the gold previous label, and the label."""
-    per_doc = rows.groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "token", "comma_after", "label"))).alias("r")
-    )
-    arrays = per_doc.select(
-        "doc_id",
-        F.transform("r", lambda x: x["token"]).alias("tokens"),
-        F.transform("r", lambda x: token_shape(x["token"])).alias("shapes"),
-        F.transform("r", lambda x: x["comma_after"]).alias("commas"),
-        F.transform("r", lambda x: x["label"]).alias("labels"),
-    )
-    tok = arrays.select("*", F.posexplode("tokens").alias("i", "_t"))
-    prev = _get(F.col("labels"), F.col("i") - 1, START)
-    feats = F.concat(
-        context_features(F.col("tokens"), F.col("shapes"), F.col("commas"), F.col("i")),
-        F.array(F.concat(F.lit("p="), prev)),
-    )
-    label_index = F.array_position(F.array(*[F.lit(x) for x in LABELS]), F.get(F.col("labels"), F.col("i"))) - 1
-    return _hasher().transform(
-        tok.select(feats.alias("feats"), label_index.cast("double").alias("label"))
-    )
+def _own(token: str, comma: bool, last: bool) -> list[str]:
+    shape = py_token_shape(token)
+    return ["bias", f"w={token}", f"s={shape}", f"c={comma}", f"sc={shape}|{comma}|{last}"]
 
 
-def train_memm(rows: DataFrame, model_dir: str, max_iter: int = 60, reg: float = 1e-4) -> str:
-    """Fit the model on clean training rows and save it under ``model_dir``."""
-    frame = training_frame(rows)
-    lr = LogisticRegression(
-        family="multinomial", maxIter=max_iter, regParam=reg, elasticNetParam=0.0, standardization=False
-    )
-    model = lr.fit(frame)
-    # Class c is LABELS[c]; the saved model is all a tagging job needs.
-    model.write().overwrite().save(os.path.join(model_dir, "lr"))
-    return model_dir
+def _before(token: str | None, comma: bool | None) -> list[str]:
+    if token is None:
+        return ["pw="]
+    return [f"pw={token}", f"ps={py_token_shape(token)}", f"pc={comma}"]
 
 
-class MemmModel:
-    def __init__(self, model_dir: str):
-        self.lr = LogisticRegressionModel.load(os.path.join(model_dir, "lr"))
-        hasher = _hasher()
-        coef = self.lr.coefficientMatrix.toArray()
-        k = coef.shape[0]
-        prev_names = [START] + list(LABELS)
-        idx = [hasher.indexOf("p=" + p) for p in prev_names]
-        # transition[prev, y] with prev 0 = start, 1.. = LABELS order
-        self.transition = np.stack([coef[:, i] for i in idx])
-        self.k = k
-
-
-def _viterbi_rows(margins: Sequence[np.ndarray], trans: np.ndarray) -> list[list[int]]:
-    out = []
-    k = trans.shape[1]
-    for m in margins:
-        t = m.shape[0]
-        scores = m[:, None, :] + trans[None, 1 : k + 1, :]  # [T, prev, y]
-        logz = np.logaddexp.reduce(scores, axis=2, keepdims=True)
-        logp = scores - logz
-        start = m[0] + trans[0]
-        start = start - np.logaddexp.reduce(start)
-        delta = start
-        back = np.zeros((t, k), dtype=np.int16)
-        for i in range(1, t):
-            cand = delta[:, None] + logp[i]
-            back[i] = cand.argmax(axis=0)
-            delta = cand.max(axis=0)
-        path = [int(delta.argmax())]
-        for i in range(t - 1, 0, -1):
-            path.append(int(back[i, path[-1]]))
-        out.append(path[::-1])
-    return out
-
-
-def tag_memm(df: DataFrame, key: str, text: str, model: MemmModel, out: str = "pairs") -> DataFrame:
-    """``(key, out)`` with component pairs for every row, like ``decode.tag``.
-
-    Margins are computed per token by Spark; tokens are regrouped by ``key``
-    (unique per row) and decoded in Python per row.
+def _after(token: str | None) -> list[str]:
+    return ["nw="] if token is None else [f"nw={token}", f"ns={py_token_shape(token)}"]
+
+
+def _features(rows: DataFrame) -> DataFrame:
+    """``(features, label)`` for fitting, from the columns of ``context_rows``."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for r in batch.to_pylist():
+                previous = r["prev_label"] or ("" if r["prev_token"] is not None else START)
+                out.append(
+                    _own(r["token"], r["comma_after"], r["next_token"] is None)
+                    + _before(r["prev_token"], r["prev_comma"])
+                    + _after(r["next_token"])
+                    + [f"p={previous}"]
+                )
+            label = [float(LABELS.index(x)) for x in batch.column("label").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.string())), pa.array(label)], ["words", "label"])
+
+    return rows.mapInArrow(build, "words array<string>, label double")
+
+
+def train_memm(
+    rows: DataFrame, model_dir: str, max_iter: int = 60, reg: float = 1e-4, max_docs: int = MAX_DOCS
+) -> DataFrame:
+    """Fit the model on ``context_rows`` alone, write its weights to ``model_dir`` and return them.
+
+    Of a corpus with more than ``max_docs`` documents an even sample is used.
     """
-    spark = df.sparkSession
-    toks, shapes, commas = token_features(F.col(text))
-    base = df.select(key, F.col(text).alias("_text"), toks.alias("tokens"), shapes.alias("shapes"), commas.alias("commas"))
-    tok = base.select(key, "tokens", "shapes", "commas", F.posexplode("tokens").alias("i", "_t"))
-    feats = tok.select(
-        key,
-        "i",
-        context_features(F.col("tokens"), F.col("shapes"), F.col("commas"), F.col("i")).alias("feats"),
-    )
-    scored = model.lr.transform(_hasher().transform(feats)).select(
-        key, "i", vector_to_array("rawPrediction").alias("m")
-    )
-    grouped = scored.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("i", "m"))).alias("ms"))
-    joined = base.join(grouped, key, "left").select(key, "_text", "tokens", "ms")
-    trans = spark.sparkContext.broadcast(model.transition)
-    schema = T.StructType([df.schema[key], T.StructField(out, PAIR_TYPE)])
-    arrow_pairs = pa.list_(
-        pa.struct([pa.field("label", pa.string(), nullable=False), pa.field("value", pa.string(), nullable=False)])
+    frame = _features(sample_documents(rows, max_docs)).checkpoint()
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_FEATURES, binary=True)
+    words = vectorizer.fit(frame)
+    regression = LogisticRegression(
+        family="multinomial", maxIter=max_iter, regParam=reg, elasticNetParam=0.0, standardization=False
     )
+    model = regression.fit(words.transform(frame))
+    weights = model.coefficientMatrix.toArray().T.tolist()
+    table = [*zip(words.vocabulary, weights, strict=True), ("", model.interceptVector.tolist())]
+    spark = rows.sparkSession
+    spark.createDataFrame(table, "feature string, weights array<double>").write.parquet(model_dir)
+    return spark.read.parquet(model_dir)
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tr = trans.value
-        for b in batches:
-            keys = b.column(key)
-            texts = b.column("_text").to_pylist()
-            tokens = b.column("tokens").to_pylist()
-            ms = b.column("ms").to_pylist()
-            result: list = [None] * len(texts)
-            todo, mats = [], []
-            for r, (tx, tk, m) in enumerate(zip(texts, tokens, ms)):
-                if tx is None:
-                    continue
-                if not tk:
-                    result[r] = []
-                    continue
-                todo.append(r)
-                mats.append(np.array([x["m"] for x in m]))
-            for r, path in zip(todo, _viterbi_rows(mats, tr)):
-                result[r] = components(tokens[r], path)
-            yield pa.RecordBatch.from_arrays([keys, pa.array(result, type=arrow_pairs)], names=[key, out])
-
-    return joined.mapInArrow(run, schema)
-
-
-def label_support(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("label").agg(F.count("*").alias("support"))
+class _Part:
+    """Summed weights of one part of a token's context, one row for each distinct part."""
+
+    def __init__(self, weights: dict[str, np.ndarray], names, classes: int):
+        self.weights, self.names, self.classes = weights, names, classes
+        self.clear()
+
+    def clear(self) -> None:
+        self.place: dict[tuple, int] = {}
+        self.rows: list[np.ndarray] = []
+
+    def scores(self, parts: list[tuple]) -> np.ndarray:
+        if len(self.rows) > KEPT_CONTEXTS:
+            self.clear()
+        for part in set(parts) - self.place.keys():
+            known = [self.weights[n] for n in self.names(*part) if n in self.weights]
+            self.place[part] = len(self.rows)
+            self.rows.append(np.sum(known, axis=0) if known else np.zeros(self.classes))
+        used, at = np.unique([self.place[p] for p in parts], return_inverse=True)
+        return np.stack([self.rows[k] for k in used])[at]
+
+
+class MemmModel:
+    """A tagger from the table of weights that ``train_memm`` wrote."""
+
+    def __init__(self, weights: DataFrame):
+        table = {r.feature: np.array(r.weights) for r in weights.collect()}
+        self.intercept = table.pop("")
+        self.classes = classes = len(self.intercept)
+        none = np.zeros(classes)
+        self.start = table.get(f"p={START}", none)
+        self.previous = np.stack([table.get(f"p={x}", none) for x in LABELS[:classes]])
+        self.parts = [_Part(table, names, classes) for names in (_own, _before, _after)]
+
+    def paths(self, tokens: Sequence[list[str]], commas: Sequence[list[bool]]) -> list[list[int]]:
+        """The most likely labels of each row's tokens; no row is empty."""
+        own, before, after = [], [], []
+        for row, comma in zip(tokens, commas):
+            own += [(t, c, i == len(row) - 1) for i, (t, c) in enumerate(zip(row, comma))]
+            before += [(None, None), *zip(row[:-1], comma[:-1])]
+            after += [(t,) for t in [*row[1:], None]]
+        flat = self.intercept + sum(p.scores(x) for p, x in zip(self.parts, (own, before, after)))
+        lengths = np.array([len(row) for row in tokens])
+        width = lengths.max()
+        filled = np.arange(width) < lengths[:, None]
+        scores = np.zeros((len(tokens), width, self.classes))
+        scores[filled] = flat
+        first = scores[:, 0] + self.start
+        best = first - np.logaddexp.reduce(first, axis=1, keepdims=True)
+        back = np.tile(np.arange(self.classes, dtype=np.int16), (len(tokens), width, 1))
+        for i in range(1, width):
+            step = scores[:, i, None, :] + self.previous
+            total = best[:, :, None] + step - np.logaddexp.reduce(step, axis=2, keepdims=True)
+            going = filled[:, i, None]  # a row that has ended keeps its scores and labels
+            back[:, i] = np.where(going, total.argmax(1), back[:, i])
+            best = np.where(going, total.max(1), best)
+        label = best.argmax(1)
+        out = np.empty((len(tokens), width), np.int64)
+        for i in range(width - 1, -1, -1):
+            out[:, i] = label
+            label = back[np.arange(len(tokens)), i, label]
+        return [row[:n].tolist() for row, n in zip(out, lengths)]

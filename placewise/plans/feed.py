@@ -33,6 +33,7 @@ from placewise.plans.sqltext import (
     tokens_sql,
 )
 from placewise.plans.workspace import new_folder
+from placewise.sources.store import Store
 from placewise.sources.tables import read_table
 
 _HOUR_MICROS = 3_600_000_000
@@ -98,17 +99,21 @@ FROM {DISTINCT_FEED}
 """
 
 
-def upsert_standardized_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into a standing current-record table and write it.
+def upsert_standardized_addresses(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Merge the feed into the standing current-record table of ``folder``.
 
-    The merge (``operators.deliveries.merge_current``) is order-free and
-    idempotent; here the whole feed is one batch merged into an empty table.
+    The table outlives the application: a later one that names the same folder merges
+    its feed into what is stored.  The merge (``operators.deliveries.merge_current``) is
+    order-free and idempotent.  Without a folder the table starts anew.
     """
-    current, seen = dl.merge_current(None, inputs.feed(spark, data_dir))
-    base = new_folder(spark, "current")
-    seen.write.parquet(os.path.join(base, "seen"))
-    current.write.parquet(os.path.join(base, "table"))
-    return spark.read.parquet(os.path.join(base, "table")).select(
+    store = Store(spark, folder or new_folder(spark, "current"))
+    current, seen = store.read("current"), store.read("seen")
+    standing = None if current is None else (current, seen)
+    current, seen = dl.merge_current(standing, inputs.feed(spark, data_dir))
+    store.commit({"seen": seen, "current": current})
+    return store.read("current").select(
         "record_key",
         "feed_seq",
         "account_id",
@@ -127,12 +132,17 @@ FROM {CURRENT_FEED}
 """
 
 
-def address_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the version history of every record key with validity intervals."""
-    history = dl.append_history(None, inputs.feed(spark, data_dir))
-    path = os.path.join(new_folder(spark, "history"), "table")
-    history.write.parquet(path)
-    return spark.read.parquet(path).select(
+def address_history_versions(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Add the feed to the version history stored in ``folder``, with validity intervals.
+
+    A stored version that was open is closed when a newer one arrives.  Without a
+    folder the history starts anew.
+    """
+    store = Store(spark, folder or new_folder(spark, "history"))
+    store.commit({"history": dl.append_history(store.read("history"), inputs.feed(spark, data_dir))})
+    return store.read("history").select(
         "record_key", "version", "feed_seq", "addr_text", "valid_from", "valid_to", "is_current"
     )
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,13 +21,15 @@ from placewise.operators.decode import (
     tag,
     wide_components,
 )
+from placewise.operators.memm import MemmModel, context_rows, train_memm
 from placewise.plans import inputs
 from placewise.plans.sqltext import tokens_sql
 from placewise.plans.workspace import checkpoint_dir, new_folder
 from placewise.sources import files
+from placewise.sources.store import Store
 from placewise.sources.tables import read_table, table_path
 
-_model_cache: dict[str, dict] = {}
+_model_cache: dict[str, dict | MemmModel] = {}
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -43,25 +46,35 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> str:
     return h.hexdigest()[:16]
 
 
-def model_dir(spark: SparkSession, data_dir: str) -> str:
-    """The model folder for a labelled corpus, trained on first use.
+def _trained(
+    spark: SparkSession, data_dir: str, kind: str, complete: Callable[[str], bool], train: Callable[[str], object]
+) -> str:
+    """The folder of a finished model for a labelled corpus, trained on first use.
 
     Models are keyed by the corpus files' identity, so every tagging job over
     the same corpus loads the same model instead of training again.
     """
     base = checkpoint_dir(spark)
     base = base[len("file:") :] if base.startswith("file:") else base
-    models = os.path.join(base, "placewise", "models", "hmm-" + _fingerprint(spark, data_dir))
+    models = os.path.join(base, "placewise", "models", f"{kind}-{_fingerprint(spark, data_dir)}")
     for name in sorted(files.child_names(spark, models)):
-        if tg.model_exists(spark, os.path.join(models, name)):
+        if complete(os.path.join(models, name)):
             return os.path.join(models, name)
     # A new folder each time: an interrupted training never stands in the way of the next.
     path = os.path.join(models, uuid.uuid4().hex)
-    tokens, docs = _labelled(spark, data_dir)
-    tg.train_hmm(tg.training_rows(tokens, docs), path)
+    train(path)
     return path
 
 
+def model_dir(spark: SparkSession, data_dir: str) -> str:
+    """The first tagger's model folder for a labelled corpus."""
+    return _trained(
+        spark, data_dir, "hmm",
+        lambda path: tg.model_exists(spark, path),
+        lambda path: tg.train_hmm(_train_rows(spark, data_dir), path),
+    )
+
+
 def model_tables(spark: SparkSession, data_dir: str) -> dict:
     path = model_dir(spark, data_dir)
     if path not in _model_cache:
@@ -256,44 +269,30 @@ def score_components(truth: DataFrame, predicted: DataFrame) -> DataFrame:
 
 def evaluate_address_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the tagger per label on the held-out test documents."""
-    tokens, docs = _labelled(spark, data_dir)
-    truth = truth_components(tokens, docs, "test")
-    test_docs = docs.where(F.col("split") == "test").select("doc_id", "raw_text")
-    tagged = tag(test_docs, "raw_text", model_tables(spark, data_dir))
-    predicted = long_components(tagged, ["doc_id"])
-    return score_components(truth, predicted)
+    return held_out_scores(*_labelled(spark, data_dir), model_tables(spark, data_dir))
 
 
 # --- tagging the feed ------------------------------------------------------
 
 
-TAGGERS = ("hmm", "memm")
-
-
 def tag_with(
-    spark: SparkSession,
-    data_dir: str,
-    df: DataFrame,
-    key: str,
-    text: str,
-    tagger: str = "hmm",
+    spark: SparkSession, data_dir: str, df: DataFrame, text: str, tagger: str = "hmm"
 ) -> DataFrame:
     """``df`` plus component ``pairs`` of ``text`` from the chosen tagger.
 
-    ``hmm`` is the first tagger (counts, Viterbi over Arrow batches);
-    ``memm`` the discriminative one trained by ``train_memm_tagger`` (scored
-    by Spark ML, regrouped by ``key``, which must be unique).  Both give the
-    same column, so every job downstream works with either.
+    ``hmm`` is the first tagger and ``memm`` the discriminative one, both trained on the
+    corpus of ``data_dir``.  Anything else is the folder in which
+    ``retrain_tagger_more_styles`` keeps the tagger in service.  All give the same column,
+    so every job downstream works with each.
     """
     if tagger == "hmm":
         return tag(df, text, model_tables(spark, data_dir))
     if tagger == "memm":
-        from placewise.operators.memm import MemmModel, tag_memm
-
-        model = MemmModel(memm_dir(spark, data_dir))
-        pairs = tag_memm(df.select(key, text), key, text, model)
-        return df.join(pairs, key, "left")
-    raise ValueError(f"unknown tagger {tagger!r}; expected one of {TAGGERS}")
+        return tag(df, text, memm_model(spark, data_dir))
+    weights = Store(spark, tagger).read("tagger")
+    if weights is None:
+        raise ValueError(f"no tagger is in service in {tagger!r}")
+    return tag(df, text, MemmModel(weights))
 
 
 def tagged_current(spark: SparkSession, data_dir: str, tagger: str = "hmm") -> DataFrame:
@@ -301,7 +300,7 @@ def tagged_current(spark: SparkSession, data_dir: str, tagger: str = "hmm") -> D
     cur = inputs.current(spark, data_dir).select(
         "record_key", "feed_seq", "account_id", "source", "addr_text"
     )
-    return tag_with(spark, data_dir, cur, "record_key", "addr_text", tagger)
+    return tag_with(spark, data_dir, cur, "addr_text", tagger)
 
 
 def parse_address_components_long(
@@ -597,35 +596,148 @@ def sql_address_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the discriminative tagger ----------------------------------------------
 
 
+def _train_tokens(tokens: DataFrame, docs: DataFrame) -> DataFrame:
+    return tokens.join(docs.where(F.col("split") == "train").select("doc_id"), "doc_id", "left_semi")
+
+
+def _context_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return context_rows(_train_tokens(*_labelled(spark, data_dir)))
+
+
 def memm_dir(spark: SparkSession, data_dir: str) -> str:
-    """Folder of the discriminative tagger for a corpus, trained on first use."""
-    from placewise.operators.memm import train_memm
+    """The discriminative tagger's model folder for a labelled corpus."""
+    return _trained(
+        spark, data_dir, "memm",
+        lambda path: files.exists(spark, os.path.join(path, "_SUCCESS")),
+        lambda path: train_memm(_context_rows(spark, data_dir), path),
+    )
 
-    base = checkpoint_dir(spark)
-    base = base[len("file:") :] if base.startswith("file:") else base
-    path = os.path.join(base, "placewise", "models", "memm-" + _fingerprint(spark, data_dir))
-    if not files.exists(spark, os.path.join(path, "lr", "metadata", "_SUCCESS")):
-        train_memm(_train_rows(spark, data_dir), path)
-    return path
+
+def memm_model(spark: SparkSession, data_dir: str) -> MemmModel:
+    path = memm_dir(spark, data_dir)
+    if path not in _model_cache:
+        _model_cache[path] = MemmModel(spark.read.parquet(path))
+    return _model_cache[path]
+
+
+def held_out_scores(tokens: DataFrame, docs: DataFrame, model) -> DataFrame:
+    """Per label, how a tagger's components match those of the test documents."""
+    test_docs = docs.where(F.col("split") == "test").select("doc_id", "raw_text")
+    predicted = long_components(tag(test_docs, "raw_text", model), ["doc_id"])
+    return score_components(truth_components(tokens, docs, "test"), predicted)
+
+
+def f1() -> Column:
+    """F1 from the matched and unmatched components of ``score_components``."""
+    return 2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn"))
 
 
 def train_memm_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the discriminative tagger; per label its support and held-out F1."""
-    from placewise.operators.memm import MemmModel, label_support, tag_memm
+    scores = held_out_scores(*_labelled(spark, data_dir), memm_model(spark, data_dir))
+    support = _train_rows(spark, data_dir).groupBy("label").agg(F.count("*").alias("support"))
+    return support.join(scores.select("label", f1().alias("f1")), "label", "left").select(
+        "label", "support", F.coalesce("f1", F.lit(0.0)).alias("f1")
+    )
 
-    model = MemmModel(memm_dir(spark, data_dir))
-    tokens, docs = _labelled(spark, data_dir)
-    truth = truth_components(tokens, docs, "test")
-    test_docs = docs.where(F.col("split") == "test").select("doc_id", "raw_text")
-    predicted = long_components(tag_memm(test_docs, "doc_id", "raw_text", model), ["doc_id"])
-    scores = score_components(truth, predicted)
-    f1 = scores.select(
-        "label",
-        F.when(
-            2 * F.col("tp") + F.col("fp") + F.col("fn") > 0,
-            2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn")),
-        ).alias("f1"),
+
+def train_memm_tagger_features(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The table of all that the discriminative tagger may learn from, one row per token.
+
+    The table is written first, and the tagger is fitted on it and nothing else.  The
+    features and the held-out F1 of each label (``scores``) are stored in ``folder``, so
+    scores can be compared from one version of the tagger to the next.
+    """
+    store = Store(spark, folder or new_folder(spark, "memm-features"))
+    store.commit({"features": _context_rows(spark, data_dir)})
+    features = store.read("features")
+    model = MemmModel(train_memm(features, new_folder(spark, "memm")))
+    scores = held_out_scores(*_labelled(spark, data_dir), model)
+    store.commit({"scores": scores.withColumn("f1", f1())})
+    return features
+
+
+# --- deciding between taggers -------------------------------------------------
+
+
+def compare_taggers_on_feed(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """What would change, per label, if the discriminative tagger replaced the first one.
+
+    Every current record counts once per label: the value stays the same, changes, is
+    lost, is gained, or is absent from both.  Each value that changes, gets lost or is
+    gained is stored in ``folder`` as ``differences``, with its record and both values.
+    """
+    store = Store(spark, folder or new_folder(spark, "tagger-comparison"))
+    current = inputs.current(spark, data_dir).select("record_key", "addr_text")
+    first = tag(current, "addr_text", model_tables(spark, data_dir), out="first")
+    both = tag(first, "addr_text", memm_model(spark, data_dir), out="second").select(
+        "record_key", component_map(F.col("first")).alias("first"), component_map(F.col("second")).alias("second")
+    ).checkpoint()
+    values = [
+        F.struct(
+            F.lit(x).alias("label"), F.try_element_at("first", F.lit(x)).alias("old_value"),
+            F.try_element_at("second", F.lit(x)).alias("new_value"),
+        )
+        for x in LABELS
+    ]
+    old, new = F.col("old_value"), F.col("new_value")
+    outcome = (
+        F.when(old.isNull() & new.isNull(), "absent").when(new.isNull(), "lost").when(old.isNull(), "gained")
+        .when(old == new, "same").otherwise("changed")
     )
-    return label_support(_train_rows(spark, data_dir)).join(f1, "label", "left").select(
-        "label", "support", F.coalesce("f1", F.lit(0.0)).alias("f1")
+    compared = both.select("record_key", F.inline(F.array(*values))).withColumn("outcome", outcome)
+    store.commit({"differences": compared.where(~F.col("outcome").isin("same", "absent"))})
+    kinds = ("same", "changed", "lost", "gained", "absent")
+    counts = compared.groupBy("label").agg(
+        F.count("*").alias("records"), *[F.count_if(F.col("outcome") == kind).alias(kind) for kind in kinds]
+    )
+    return address_labels(spark).select("label").join(counts, "label", "left").fillna(0)
+
+
+LEAST_F1 = 0.85
+
+
+def _named(df: DataFrame, corpus: str) -> DataFrame:
+    """``df`` with document ids that differ from those of other corpora."""
+    return df.withColumn("doc_id", F.concat(F.lit(f"{corpus}:"), F.col("doc_id").cast("string")))
+
+
+def retrain_tagger_more_styles(
+    spark: SparkSession, data_dir: str, folder: str | None = None, least: float = LEAST_F1
+) -> DataFrame:
+    """Train the tagger on a second corpus too, and put it in service if it proves itself.
+
+    Per corpus and label: the held-out F1 of the discriminative tagger trained on the
+    first corpus alone and of the one trained on both.  ``folder`` keeps the tagger in
+    service, at first the old one; tagging jobs take the folder as their ``tagger``.  The
+    new one replaces it in a single commit, and only if its F1 over all labels is at
+    least ``least`` on each corpus.
+    """
+    corpora = {
+        "base": _labelled(spark, data_dir),
+        "more": (
+            read_table(spark, data_dir, "labelled_tokens_more"), read_table(spark, data_dir, "labelled_docs_more")
+        ),
+    }
+    service = Store(spark, folder or new_folder(spark, "tagger-in-service"))
+    if service.read("tagger") is None:
+        service.commit({"tagger": spark.read.parquet(memm_dir(spark, data_dir))})
+    base, more = (_named(_train_tokens(*corpus), name) for name, corpus in corpora.items())
+    trained = train_memm(context_rows(base.unionByName(more)), new_folder(spark, "memm-more-styles"))
+    old, new = memm_model(spark, data_dir), MemmModel(trained)
+
+    per_corpus = []
+    for name, corpus in corpora.items():
+        before, after = (held_out_scores(*corpus, model) for model in (old, new))
+        per_corpus.append(
+            after.join(before.select("label", f1().alias("old_f1")), "label", "left")
+            .select(F.lit(name).alias("corpus"), "*", f1().alias("new_f1"))
+        )
+    scores = per_corpus[0].unionByName(per_corpus[1]).checkpoint()
+    overall = scores.groupBy("corpus").agg(*[F.sum(c).alias(c) for c in ("tp", "fp", "fn")]).select(f1().alias("f1"))
+    if all((r.f1 or 0) >= least for r in overall.collect()):
+        service.commit({"tagger": trained})
+    return scores.where(F.col("tp") + F.col("fn") > 0).select(
+        "corpus", "label", (F.col("tp") + F.col("fn")).alias("support"),
+        F.coalesce("old_f1", F.lit(0.0)).alias("old_f1"), "new_f1",
     )

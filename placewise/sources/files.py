@@ -40,3 +40,23 @@ def signature(spark: SparkSession, path: str) -> str:
         st = it.next()
         parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
     return "|".join(sorted(parts))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file; an existing one is an error."""
+    fs, p = _fs(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

@@ -85,6 +85,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "abbreviations": ABBREVIATIONS,
     "labelled_docs": LABELLED_DOCS,
     "labelled_tokens": LABELLED_TOKENS,
+    "labelled_docs_more": LABELLED_DOCS,
+    "labelled_tokens_more": LABELLED_TOKENS,
 }
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from placewise.functions.labels import LABELS
 from placewise.operators.decode import component_map, last_wins, long_components, tag
+from placewise.operators.memm import CONTEXT_COLUMNS
 from placewise.operators.tagger import sample_documents
 from placewise.plans import tagging
+from placewise.sources.store import Store
 
 
 @pytest.fixture(scope="module")
@@ -115,14 +118,8 @@ def test_memm_meets_bar_and_first_tagger(spark, folder):
     support = {r.label: r.support for r in memm}
     rows = tagging._train_rows(spark, folder)
     assert support == {r.label: r.n for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    from placewise.operators.decode import long_components as lc
-    from placewise.operators.memm import MemmModel, tag_memm
-
-    tokens, docs = tagging._labelled(spark, folder)
-    truth = tagging.truth_components(tokens, docs, "test")
-    test_docs = docs.where(F.col("split") == "test").select("doc_id", "raw_text")
-    model = MemmModel(tagging.memm_dir(spark, folder))
-    scores = tagging.score_components(truth, lc(tag_memm(test_docs, "doc_id", "raw_text", model), ["doc_id"])).collect()
+    model = tagging.memm_model(spark, folder)
+    scores = tagging.held_out_scores(*tagging._labelled(spark, folder), model).collect()
     tp, fp, fn = (sum(getattr(r, k) for r in scores) for k in ("tp", "fp", "fn"))
     memm_f1 = 2 * tp / (2 * tp + fp + fn)
     assert memm_f1 >= 0.85 and memm_f1 >= hmm_f1 - 0.01
@@ -209,3 +206,78 @@ def test_component_jobs_agree_with_the_parsed_map(spark, data_root):
     assert got == {k: (n, n / cities[k[0]]) for k, n in pairs.items()}
     buckets = {r.postcode: r.records for r in tagging.bucket_value_by_postcode(spark, folder).collect()}
     assert buckets == Counter(m.get("postcode") for m in maps)
+
+
+def test_context_table_is_all_the_discriminative_tagger_learns_from(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    tokens, docs = tagging._labelled(spark, folder)
+    train = {r.doc_id for r in docs.where("split = 'train'").collect()}
+    by_doc = {}
+    for r in set(tokens.collect()):
+        if r.doc_id in train:
+            by_doc.setdefault(r.doc_id, []).append(r)
+    expected = Counter()
+    for rows in by_doc.values():
+        rows.sort(key=lambda r: r.pos)
+        for before, r, after in zip([None, *rows], rows, [*rows[1:], None]):
+            if r.label not in LABELS:
+                continue
+            shape = "".join("9" if c.isdecimal() else "a" if unicodedata.category(c)[0] in "LM" else c for c in r.token)
+            previous = before.label if before and before.label in LABELS else None
+            expected[
+                r.doc_id, r.pos, r.label, r.token, shape, r.comma_after, before and before.token,
+                before and before.comma_after, previous, after and after.token,
+            ] += 1
+    got = tagging.train_memm_tagger_features(spark, folder, scratch)
+    assert got.columns == list(CONTEXT_COLUMNS)
+    assert Counter(tuple(r) for r in got.collect()) == expected
+    scores = Store(spark, scratch).read("scores").collect()
+    tp, fp, fn = (sum(getattr(r, k) for r in scores) for k in ("tp", "fp", "fn"))
+    assert 2 * tp / (2 * tp + fp + fn) >= 0.85
+
+
+def test_comparison_counts_each_record_once_per_label(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    first = {r.record_key: r.components or {} for r in tagging.parse_address_map(spark, folder).collect()}
+    second = {r.record_key: r.components or {} for r in tagging.parse_address_map(spark, folder, "memm").collect()}
+    rows = tagging.compare_taggers_on_feed(spark, folder, scratch).collect()
+    assert [r.label for r in sorted(rows, key=lambda r: LABELS.index(r.label))] == list(LABELS)
+    differences = set()
+    for r in rows:
+        pairs = [(k, m.get(r.label), second[k].get(r.label)) for k, m in first.items()]
+        assert r.records == len(first) == r.same + r.changed + r.lost + r.gained + r.absent
+        assert r.same == sum(a is not None and a == b for _, a, b in pairs)
+        assert r.changed == sum(a is not None and b is not None and a != b for _, a, b in pairs)
+        assert r.lost == sum(a is not None and b is None for _, a, b in pairs)
+        assert r.gained == sum(a is None and b is not None for _, a, b in pairs)
+        differences |= {(k, r.label, a, b) for k, a, b in pairs if a != b}
+    written = Store(spark, scratch).read("differences")
+    got = {(r.record_key, r.label, r.old_value, r.new_value) for r in written.collect()}
+    assert got == differences and written.count() == len(differences) > 0
+
+
+def test_retrained_tagger_serves_only_if_it_proves_itself(spark, folder, scratch):
+    examples = spark.createDataFrame(
+        [("postcode", "10 Downing St, London SW1A 2AA, UK"), ("city", "Apt 5B 120 E 96th St New York NY 10128")],
+        "label string, t string",
+    )
+
+    def found():
+        tagged = tagging.tag_with(spark, folder, examples, "t", scratch)
+        return {r.label: component for r in tagged.collect() for component in [dict(r.pairs).get(r.label)]}
+
+    with pytest.raises(ValueError, match="no tagger is in service"):
+        found()
+    tagging.retrain_tagger_more_styles(spark, folder, scratch, least=1.01)
+    old = tag(examples, "t", tagging.memm_model(spark, folder)).collect()
+    assert found() == {r.label: dict(r.pairs).get(r.label) for r in old}
+    assert found() != {"postcode": "sw1a 2aa", "city": "new york"}
+
+    rows = tagging.retrain_tagger_more_styles(spark, folder, scratch).collect()
+    assert found() == {"postcode": "sw1a 2aa", "city": "new york"}
+    for corpus in ("base", "more"):
+        own = [r for r in rows if r.corpus == corpus]
+        assert sum(r.new_f1 * r.support for r in own) / sum(r.support for r in own) >= 0.95
+    assert sum(r.support for r in rows if r.corpus == "base") == tagging.truth_components(*tagging._labelled(spark, folder)).count()
+    cities = tagging.extract_city(spark, folder, tagger=scratch)  # tagging jobs take the tagger in service
+    assert cities.where("value like '% %'").count() > 0
