@@ -92,32 +92,24 @@ class HmmModel:
             )
         self.unseen = len(obs_names)
 
-    def observe(self, token: str, shape: str | None = None) -> int:
+    def observe(self, token: str) -> int:
         """Observation index of a token: the word if known, else its shape."""
         if token in self.vocab:
             key = "w:" + token
         else:
-            key = "s:" + (shape if shape is not None else py_token_shape(token))
+            key = "s:" + py_token_shape(token)
         return self.obs_index.get(key, self.unseen)
 
     def paths(
-        self, tokens: Sequence[list[str]], commas: Sequence[list[bool]], shapes: list | None = None
+        self, tokens: Sequence[list[str]], commas: Sequence[list[bool]]
     ) -> list[list[int]]:
-        """The most likely labels of each row's tokens; no row is empty.
-
-        Shapes are computed here, only for tokens outside the vocabulary, unless the
-        caller already has them.
-        """
+        """The most likely labels of each row's tokens; no row is empty."""
         lengths = np.array([len(row) for row in tokens])
         width = int(lengths.max())
         obs = np.zeros((len(tokens), width), dtype=np.int64)
         com = np.zeros((len(tokens), width), dtype=bool)
         for r, (row, n) in enumerate(zip(tokens, lengths)):
-            obs[r, :n] = (
-                [self.observe(t) for t in row]
-                if shapes is None
-                else [self.observe(t, sh) for t, sh in zip(row, shapes[r])]
-            )
+            obs[r, :n] = [self.observe(t) for t in row]
             com[r, :n] = commas[r]
         return [path[:n].tolist() for path, n in zip(self.viterbi(obs, com, lengths), lengths)]
 
@@ -174,7 +166,7 @@ def _bucket(length: int) -> int:
     return length if length <= 16 else 1 << (length - 1).bit_length()
 
 
-def tag_batch(model, tokens: list, commas: list, shapes: list | None = None) -> list:
+def tag_batch(model, tokens: list, commas: list) -> list:
     """Component pairs per row of a batch; rows of similar length decode together.
 
     ``model`` is any tagger with a ``paths`` method.
@@ -189,8 +181,7 @@ def tag_batch(model, tokens: list, commas: list, shapes: list | None = None) ->
             continue
         buckets.setdefault(_bucket(len(toks)), []).append(r)
     for rows in buckets.values():
-        known = () if shapes is None else ([shapes[r] for r in rows],)
-        paths = model.paths([tokens[r] for r in rows], [commas[r] for r in rows], *known)
+        paths = model.paths([tokens[r] for r in rows], [commas[r] for r in rows])
         for r, path in zip(rows, paths):
             result[r] = components(tokens[r], path)
     return result

@@ -132,6 +132,18 @@ def current_records(
     )
 
 
+def winning_deliveries(
+    deliveries: DataFrame, columns: tuple[str, ...] = ("feed_seq", "addr_text", "submitted_at", "ingested_at")
+) -> DataFrame:
+    """The winning delivery of every ``record_key``, without the number of versions.
+
+    Winners of parts of a feed may be put together and reduced again: the outcome is
+    that of the whole feed.  ``columns`` must hold ``feed_seq`` and both times.
+    """
+    best = deliveries.groupBy("record_key").agg(F.max(_winner_struct(columns)).alias("w"))
+    return best.select("record_key", *[F.col("w")[c].alias(c) for c in columns])
+
+
 _HISTORY_COLUMNS = ("record_key", "feed_seq", "addr_text", "submitted_at", "ingested_at")
 
 

@@ -567,27 +567,31 @@ def sql_address_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     Registers the functions and a view of the current records, then asks SQL
     for each record's component map, its spellings and the seven extracted
     components.  The components are read from one ``parse_address`` call per
-    row (a subquery), the way a SQL user avoids parsing a text seven times.
+    row (a subquery), the way a SQL user avoids parsing a text seven times.  Spellings
+    from a dictionary too large for a function come from a view.
     """
     from placewise.operators.dictionary import load_spellings
-    from placewise.sql import register
+    from placewise.sql import expansion_view, register
 
-    spellings = load_spellings(inputs.dictionary(spark, data_dir))
-    if spellings is None:
-        raise ValueError("the dictionary is too large to ship to the SQL expansion function")
+    dictionary = inputs.dictionary(spark, data_dir)
+    current = inputs.current(spark, data_dir).select("record_key", "addr_text")
+    spellings = load_spellings(dictionary)
     register(spark, model_tables(spark, data_dir), spellings)
-    inputs.current(spark, data_dir).select("record_key", "addr_text").createOrReplaceTempView(
-        "current_addresses"
-    )
+    if spellings is None:
+        expansion_view(current, "addr_text", "record_key", dictionary, "current_addresses")
+        expansions = "expansions"
+    else:
+        current.createOrReplaceTempView("current_addresses")
+        expansions = "expand_address(addr_text)"
     return spark.sql(
-        """
+        f"""
         SELECT record_key, components, expansions,
                components['house_number'] AS house_number, components['road'] AS road,
                components['unit'] AS unit, components['city'] AS city,
                components['state'] AS state, components['postcode'] AS postcode,
                components['country'] AS country
         FROM (SELECT record_key, parse_address(addr_text) AS components,
-                     expand_address(addr_text) AS expansions
+                     {expansions} AS expansions
               FROM current_addresses)
         """
     )

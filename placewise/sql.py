@@ -1,6 +1,6 @@
 """SQL access to tagging and expansion: scalar functions, a table function, a view.
 
-``register(spark, model_tables, spellings)`` adds to the session catalog
+``register(spark, model, spellings)`` adds to the session catalog
 
 * ``parse_address(text)`` -> ``map<string,string>``, the components keyed by
   label (a repeated label keeps its later run);
@@ -9,9 +9,12 @@
   ``address_country`` (text) -> ``string``, one component or NULL;
 * ``expand_address(text)`` -> ``array<string>``, the sorted normalised
   spellings, at most 256 (registered when ``spellings`` is given);
-* ``parse_address_components(text)``, a Python table function returning
-  ``(pos, label, value)`` rows for one address, usable as
-  ``FROM t, LATERAL parse_address_components(t.addr_text)`` or with a constant;
+* ``address_components(text)`` -> an array of ``(pos, label, value)``, the components
+  in the order of the text;
+* ``parse_address_components(text)``, a table function returning these as rows, usable
+  as ``FROM t, LATERAL parse_address_components(t.addr_text)`` or with a constant.
+  It is a SQL function over ``address_components``, so Spark merges it into the query
+  and whole batches of the table are decoded at once;
 * ``address_labels``, a temporary view of the 20 labels, and ``address_labels()``,
   a table function with the same rows (``register_labels`` adds only these two).
 
@@ -25,22 +28,23 @@ times.  The DataFrame jobs (``operators.decode.tag`` with the component views,
 ``operators.expand.expand``) parse or expand once per row and are the path for
 large tables; both give the same values for the same text, model and
 dictionary.
+
+A dictionary too large for ``expand_address`` is joined instead: ``expansion_view``
+offers the spellings of a table's addresses as a view.
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf, udtf
 
 from placewise.functions.labels import LABELS, address_labels
 from placewise.functions.text import py_normalize, py_tokens
-from placewise.operators.decode import HmmModel, components, tag_batch
-from placewise.operators.expand import CAP, first_spellings
-from placewise.operators.tagger import py_token_shape
+from placewise.operators.decode import HmmModel, tag_batch
+from placewise.operators.expand import CAP, expand, first_spellings
 
 # Components with a scalar extractor of their own, ``address_<label>``.
 EXTRACTED_LABELS = ("house_number", "road", "unit", "city", "state", "postcode", "country")
@@ -48,23 +52,22 @@ EXTRACTED_LABELS = ("house_number", "road", "unit", "city", "state", "postcode",
 
 _TOKEN_AND_GAP = regex.compile(r"([\p{L}\p{M}\p{N}]+)([^\p{L}\p{M}\p{N}]*)")
 
-def raw_features(text: str) -> tuple[list[str], list[str], list[bool]]:
-    """Python twin of ``operators.tagger.token_features`` for one text."""
+
+def raw_tokens(text: str) -> tuple[list[str], list[bool]]:
+    """Python twin of ``operators.tagger.tokens_and_commas`` for one text."""
     pairs = _TOKEN_AND_GAP.findall(py_normalize(text))
-    toks = [t for t, _ in pairs]
-    return toks, [py_token_shape(t) for t in toks], [g.startswith(",") for _, g in pairs]
+    return [t for t, _ in pairs], [g.startswith(",") for _, g in pairs]
+
 
+def tagged_texts(model, texts: list) -> list:
+    """Component lists for a batch of texts; NULL stays NULL."""
+    found = [(None, None) if t is None else raw_tokens(t) for t in texts]
+    return tag_batch(model, [tokens for tokens, _ in found], [commas for _, commas in found])
 
-def parse_texts(model: HmmModel, texts: list) -> list:
+
+def parse_texts(model, texts: list) -> list:
     """Component maps for a batch of texts (NULL stays NULL; later runs win)."""
-    feats = [None if t is None else raw_features(t) for t in texts]
-    pairs = tag_batch(
-        model,
-        [None if f is None else f[0] for f in feats],
-        [None if f is None else f[2] for f in feats],
-        [None if f is None else f[1] for f in feats],
-    )
-    return [None if p is None else {c["label"]: c["value"] for c in p} for p in pairs]
+    return [None if p is None else {c["label"]: c["value"] for c in p} for p in tagged_texts(model, texts)]
 
 
 def py_expansions(text: str | None, spellings: dict[str, list[str]], cap: int = CAP) -> list | None:
@@ -100,11 +103,14 @@ def register_labels(spark: SparkSession) -> None:
 
 def register(
     spark: SparkSession,
-    model_tables: dict,
+    model,
     spellings: dict[str, list[str]] | None = None,
 ) -> None:
-    """Add the SQL functions and the label view to the session catalog."""
-    bc = spark.sparkContext.broadcast(HmmModel(model_tables))
+    """Add the SQL functions and the label view to the session catalog.
+
+    ``model`` is a tagger, or the model tables of the first one.
+    """
+    bc = spark.sparkContext.broadcast(HmmModel(model) if isinstance(model, dict) else model)
 
     @pandas_udf(T.MapType(T.StringType(), T.StringType()))
     def parse_address(texts: pd.Series) -> pd.Series:
@@ -124,19 +130,27 @@ def register(
 
         spark.udf.register("expand_address", expand_address)
 
-    @udtf(returnType="pos: int, label: string, value: string")
-    class ParseAddressComponents:
-        def eval(self, text: str | None):
-            if text is None:
-                return
-            toks, shapes, commas = raw_features(text)
-            if not toks:
-                return
-            m = bc.value
-            obs = np.array([[m.observe(t, s) for t, s in zip(toks, shapes)]], dtype=np.int64)
-            path = m.viterbi(obs, np.array([commas], dtype=bool))[0].tolist()
-            for i, c in enumerate(components(toks, path)):
-                yield i, c["label"], c["value"]
-
-    spark.udtf.register("parse_address_components", ParseAddressComponents)
+    @pandas_udf("array<struct<pos: int, label: string, value: string>>")
+    def address_components(texts: pd.Series) -> pd.Series:
+        return pd.Series(
+            [None if p is None else [{"pos": i, **c} for i, c in enumerate(p)] for p in tagged_texts(bc.value, texts.tolist())],
+            dtype=object,
+        )
+
+    spark.udf.register("address_components", address_components)
+    spark.sql(
+        """
+        CREATE OR REPLACE TEMPORARY FUNCTION parse_address_components(address STRING)
+        RETURNS TABLE (pos INT, label STRING, value STRING)
+        RETURN SELECT pos, label, value FROM inline(address_components(address))
+        """
+    )
     register_labels(spark)
+
+
+def expansion_view(addresses: DataFrame, text: str, key: str, clean_dict: DataFrame, name: str) -> None:
+    """Create the view ``name``: ``addresses`` with the ``expansions`` of ``text``.
+
+    The dictionary may have any size.  ``key`` must identify the rows.
+    """
+    expand(addresses, text, clean_dict, key).drop("expansions_truncated", "full_count").createOrReplaceTempView(name)

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from placewise.functions.text import normalize
 from placewise.operators.decode import component_map, tag
-from placewise.operators.deliveries import merge_current
+from placewise.operators.deliveries import winning_deliveries
 from placewise.operators.expand import expand, with_alternatives
 from placewise.operators.link import spelling_rows
+from placewise.operators.skew import salted_join
 from placewise.sources import files
 from placewise.sources.tables import SCHEMAS
 
@@ -89,12 +90,16 @@ def read_batches(spark: SparkSession, sink: str) -> DataFrame:
 def stream_expand(
     spark: SparkSession, stream: DataFrame, clean_dict: DataFrame, sink: str, checkpoint: str
 ) -> DataFrame:
-    """Expansions of every delivery as it arrives, each ``feed_seq`` once."""
-    expanded = expand(
-        unique_deliveries(stream).select("feed_seq", "addr_text"), "addr_text", clean_dict
-    )
-    to_files(expanded.select("feed_seq", "expansions", "expansions_truncated"), sink, checkpoint)
-    return read_files(spark, sink)
+    """Expansions of every delivery as it arrives, each ``feed_seq`` once.
+
+    Each micro-batch is expanded like a table at rest, so the dictionary may have any size.
+    """
+
+    def per_batch(batch: DataFrame, _batch_id: int) -> DataFrame:
+        return expand(batch, "addr_text", clean_dict, "feed_seq").drop("addr_text", "full_count")
+
+    to_batches(unique_deliveries(stream).select("feed_seq", "addr_text"), sink, checkpoint, per_batch)
+    return read_batches(spark, sink).select("feed_seq", "expansions", "expansions_truncated")
 
 
 def stream_parse(
@@ -118,17 +123,18 @@ def stream_link(
     sink: str,
     checkpoint: str,
 ) -> DataFrame:
-    """Each delivery's matching partner sites, written once per pair."""
-    site_rows = spelling_rows(sites_expanded, "site_id")
-    expanded = expand(
-        unique_deliveries(stream).select("feed_seq", "addr_text"), "addr_text", clean_dict
-    )
-    pairs = spelling_rows(expanded, "feed_seq").join(site_rows, "expansion")
+    """Each delivery's matching partner sites, written once per pair.
+
+    The sites' spellings are written once and joined to every micro-batch, salted on
+    spellings that very many deliveries share.
+    """
+    site_rows = spelling_rows(sites_expanded, "site_id").checkpoint()
 
     def per_batch(batch: DataFrame, _batch_id: int) -> DataFrame:
-        return batch.select("feed_seq", "site_id").distinct()
+        rows = spelling_rows(expand(batch, "addr_text", clean_dict, "feed_seq"), "feed_seq").checkpoint()
+        return salted_join(rows, site_rows, "expansion", spread_by=["feed_seq"]).select("feed_seq", "site_id").distinct()
 
-    to_batches(pairs, sink, checkpoint, per_batch)
+    to_batches(unique_deliveries(stream).select("feed_seq", "addr_text"), sink, checkpoint, per_batch)
     return read_batches(spark, sink).select("feed_seq", "site_id")
 
 
@@ -204,28 +210,27 @@ def stream_first_seen(
     The address key takes each token's greatest spelling in code-point order,
     which is seldom the abbreviation, so abbreviated and spelled-out forms of an
     address share it.  (An ambiguous abbreviation counts as one of its spellings
-    only.)  The stream keeps the first and last sighting of each address and day; a day's first delivery passes when
+    only.)  Each micro-batch writes the first and last sighting of its addresses per
+    day, and they are combined when the answer is read; a day's first delivery passes when
     the address was last seen more than ``bound`` (a day or longer) earlier.
     The answer is the same in whatever batches and order the files arrive, and
-    a redelivered copy changes nothing.
+    a redelivered copy changes nothing.  The stream keeps no state.
     """
-    key = F.array_join(F.transform("_alts", F.array_max), " ")
-    keyed = with_alternatives(stream, "addr_text", clean_dict).where(F.size("_alts") > 0).select(
-        key.alias("address_key"), "feed_seq", "record_key", "ingested_at"
-    )
-    days = keyed.groupBy("address_key", F.date_trunc("day", "ingested_at").alias("day")).agg(
-        F.min(F.struct("ingested_at", "feed_seq", "record_key")).alias("first"),
-        F.max("ingested_at").alias("last"),
-    )
+    first, last = F.min(F.struct("ingested_at", "feed_seq", "record_key")), F.max("ingested_at")
 
-    def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn("_batch", F.lit(batch_id))
+    def per_batch(batch: DataFrame, _batch_id: int) -> DataFrame:
+        one = batch.dropDuplicates(["feed_seq"])
+        alternatives = with_alternatives(one, "addr_text", clean_dict, "feed_seq").where(F.size("_alts") > 0)
+        key = F.array_join(F.transform("_alts", F.array_max), " ")
+        return alternatives.groupBy(key.alias("address_key"), F.date_trunc("day", "ingested_at").alias("day")).agg(
+            first.alias("first"), last.alias("last")
+        )
 
-    to_batches(days, sink, checkpoint, per_batch, mode="update")
+    to_batches(stream.select("feed_seq", "record_key", "addr_text", "ingested_at"), sink, checkpoint, per_batch)
+    days = read_batches(spark, sink).groupBy("address_key", "day").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     seen_before = F.lag("last").over(Window.partitionBy("address_key").orderBy("day"))
     return (
-        latest_rows(read_batches(spark, sink), ["address_key", "day"])
-        .withColumn("seen_before", seen_before)
+        days.withColumn("seen_before", seen_before)
         .where(
             F.col("seen_before").isNull()
             | (F.col("seen_before") + F.expr(f"INTERVAL {bound}") < F.col("first.ingested_at"))
@@ -234,51 +239,50 @@ def stream_first_seen(
     )
 
 
-def stream_latest(spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Upsert every micro-batch into the current-record table by ``record_key``.
+#: Micro-batches after which the latest addresses are merged into one table.
+COMPACT_AFTER = 50
+
+
+def stream_latest(
+    spark: SparkSession, stream: DataFrame, sink: str, checkpoint: str, compact_after: int = COMPACT_AFTER
+) -> DataFrame:
+    """The latest address of every ``record_key``, upserted micro-batch by micro-batch.
 
-    Version ``n`` of the standing tables (``current`` and ``seen``, see
-    ``operators.deliveries.merge_current``) is the merge of batch ``n`` into
-    version ``n - 1``; a replayed batch rebuilds the same version.  The merge
-    keeps the greatest ``(submitted_at, ingested_at, feed_seq)``, so a late
-    delivery with an older submission never replaces a newer one.
+    A micro-batch writes the winning deliveries among its own rows, so it costs what it
+    brings and not what the table holds.  Reading merges these with the last compacted
+    table; every ``compact_after`` batches a new one is written.  The greatest
+    ``(submitted_at, ingested_at, feed_seq)`` wins, so a late delivery with an older
+    submission never replaces a newer one, and a replayed batch changes nothing.
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        previous = _latest_version(s, sink, below=batch_id)
-        standing = None
-        if previous:
-            standing = (
-                s.read.parquet(os.path.join(previous, "current")),
-                s.read.parquet(os.path.join(previous, "seen")),
-            )
-        current, seen = merge_current(standing, batch)
-        out = os.path.join(sink, f"v={batch_id:012d}")
-        seen.write.mode("overwrite").parquet(os.path.join(out, "seen"))
-        # Written last: a version counts as complete once its current table is.
-        current.write.mode("overwrite").parquet(os.path.join(out, "current"))
+        winning_deliveries(batch).write.mode("overwrite").parquet(_part(sink, "batch", batch_id))
+        if (batch_id + 1) % compact_after == 0:
+            merged = _latest(batch.sparkSession, sink, batch_id)
+            merged.write.mode("overwrite").parquet(_part(sink, "table", batch_id))
 
     run_available(stream.writeStream.foreachBatch(upsert), checkpoint)
-    last = _latest_version(spark, sink)
-    if last is None:
-        return spark.createDataFrame(
-            [], "record_key string, feed_seq bigint, addr_text string, submitted_at timestamp"
-        )
-    return spark.read.parquet(os.path.join(last, "current")).select(
-        "record_key", "feed_seq", "addr_text", "submitted_at"
-    )
-
-
-def _latest_version(spark: SparkSession, sink: str, below: int | None = None) -> str | None:
-    versions = sorted(
-        d
-        for d in files.child_names(spark, sink)
-        if d.startswith("v=")
-        and files.exists(spark, os.path.join(sink, d, "current", "_SUCCESS"))
-        and (below is None or int(d[2:]) < below)
-    )
-    return os.path.join(sink, versions[-1]) if versions else None
+    return _latest(spark, sink).select("record_key", "feed_seq", "addr_text", "submitted_at")
+
+
+def _part(sink: str, kind: str, batch_id: int) -> str:
+    return os.path.join(sink, f"{kind}={batch_id:012d}")
+
+
+def _latest(spark: SparkSession, sink: str, upto: int | None = None) -> DataFrame:
+    """The last table compacted before batch ``upto``, merged with all batches after it."""
+    parts: dict[str, list[int]] = {"table": [], "batch": []}
+    for name in files.child_names(spark, sink):
+        kind, _, number = name.partition("=")
+        if number and files.exists(spark, os.path.join(sink, name, "_SUCCESS")):
+            parts[kind].append(int(number))
+    last = max((n for n in parts["table"] if upto is None or n < upto), default=-1)
+    paths = [_part(sink, "batch", n) for n in parts["batch"] if n > last and (upto is None or n <= upto)]
+    if last >= 0:
+        paths.append(_part(sink, "table", last))
+    if not paths:
+        return winning_deliveries(spark.createDataFrame([], SCHEMAS["address_feed"]))
+    return winning_deliveries(spark.read.parquet(*paths))
 
 
 def normalized_feed(stream: DataFrame) -> DataFrame:

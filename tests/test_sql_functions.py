@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from placewise.operators.decode import component_map, tag
+from placewise.operators.decode import component_map, long_components, tag
 from placewise.operators.dictionary import load_spellings
 from placewise.operators.expand import expand
 from placewise.plans import inputs, tagging
@@ -84,3 +84,18 @@ def test_label_table_function_lists_the_vocabulary(spark, data_root):
     con = duckdb.connect()
     con.sql(f"CREATE VIEW labelled_tokens AS FROM '{folder}/labelled_tokens.parquet'")
     assert got == dict(con.sql(tagging.SQL_ADDRESS_LABELS_SQL).fetchall())
+
+
+def test_table_function_decodes_batches_and_takes_any_tagger(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "id int, addr_text string")
+    rows.createOrReplaceTempView("odd_addresses")
+    for model in (tagging.model_tables(spark, folder), tagging.memm_model(spark, folder)):
+        register(spark, model)
+        got = spark.sql("SELECT a.id, c.* FROM odd_addresses a, LATERAL parse_address_components(a.addr_text) c")
+        expected = long_components(tag(rows, "addr_text", model), ["id"])
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "ArrowEvalPython" in plan and "UDTF" not in plan and "Join" not in plan
+    one = spark.sql("SELECT label, value FROM parse_address_components('781 Franklin Ave, Brooklyn, NY 11216')")
+    assert ("postcode", "11216") in [tuple(r) for r in one.collect()]

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from placewise.functions.text import normalize
+from placewise.operators.decode import component_map, tag
 from placewise.operators.link import spelling_rows
-from placewise.plans import expansion, feed, inputs, linkage, streams
+from placewise.plans import expansion, feed, inputs, linkage, streams, tagging
 from placewise.sources.tables import read_table
 from placewise.streaming import feed_stream as fs
 
@@ -84,9 +85,23 @@ def test_stream_expand_equals_batch(spark, folder, staged, scratch):
 
 
 def test_stream_latest_equals_upsert(spark, folder, staged, scratch):
-    got = fs.stream_latest(spark, _stream(spark, staged), *_paths(scratch))
     cols = ["record_key", "feed_seq", "addr_text", "submitted_at"]
-    assert _set(got, cols) == _set(feed.upsert_standardized_addresses(spark, folder), cols)
+    expected = _set(feed.upsert_standardized_addresses(spark, folder), cols)
+    for compact_after in (50, 3):
+        sink, checkpoint = _paths(os.path.join(scratch, str(compact_after)))
+        for _ in range(2):  # a restart finds nothing new and returns the same table
+            got = fs.stream_latest(spark, _stream(spark, staged), sink, checkpoint, compact_after)
+            assert _set(got, cols) == expected
+        names = os.listdir(sink)
+        assert any(n.startswith("table=") for n in names) == (compact_after == 3)
+
+
+def test_a_batch_writes_only_its_own_keys(spark, folder, staged, scratch):
+    sink, checkpoint = _paths(scratch)
+    fs.stream_latest(spark, _stream(spark, staged), sink, checkpoint)
+    batches = spark.read.parquet(sink)
+    assert batches.count() == batches.select("batch", "record_key").distinct().count()
+    assert batches.groupBy("batch").count().count() > 3
 
 
 def test_stream_hourly_counts_equal_batch(spark, folder, staged, scratch):
@@ -149,3 +164,38 @@ def test_first_seen_follows_its_time_bound(spark, folder, scratch):
             "7 days", *_paths(os.path.join(scratch, f"seen-{files}")),
         ).collect()
         assert sorted(r.feed_seq for r in got) == sorted(expected)
+
+
+@pytest.fixture
+def large_dictionary(spark, folder):
+    """The dictionary with 250,000 made-up abbreviations more, too many for a constant."""
+    more = spark.range(250_000).selectExpr("concat('zz', id) as abbreviation", "concat('made up ', id) as expansion")
+    return inputs.dictionary(spark, folder).unionByName(more)
+
+
+def test_streams_take_a_dictionary_of_any_size(spark, folder, staged, scratch, large_dictionary):
+    cols = ["feed_seq", "expansions", "expansions_truncated"]
+    stream = fs.read_feed_stream(spark, staged + "/*")
+    got = fs.stream_expand(spark, stream, large_dictionary, *_paths(os.path.join(scratch, "expand")))
+    assert _set(got, cols) == _set(expansion.expand_address_feed(spark, folder), cols)
+    seen = [
+        fs.stream_first_seen(spark, stream, dictionary, "7 days", *_paths(os.path.join(scratch, name)))
+        for name, dictionary in (("large", large_dictionary), ("small", inputs.dictionary(spark, folder)))
+    ]
+    assert _set(seen[0], ["feed_seq"]) == _set(seen[1], ["feed_seq"])
+
+
+def test_sql_takes_a_dictionary_of_any_size(spark, folder, large_dictionary, monkeypatch):
+    cols = ["record_key", "expansions", "components"]
+    expected = _set(tagging.sql_address_functions(spark, folder), cols)
+    monkeypatch.setattr(inputs, "dictionary", lambda *_: large_dictionary)
+    assert _set(tagging.sql_address_functions(spark, folder), cols) == expected
+
+
+def test_stream_parse_equals_batch(spark, folder, staged, scratch):
+    model = tagging.model_tables(spark, folder)
+    got = fs.stream_parse(spark, _stream(spark, staged), model, *_paths(scratch))
+    expected = tag(inputs.deliveries(spark, folder), "addr_text", model).select(
+        "feed_seq", component_map(F.col("pairs")).alias("components")
+    )
+    assert _set(got, ["feed_seq", "components"]) == _set(expected, ["feed_seq", "components"])
