@@ -31,6 +31,8 @@ CANDIDATES = 5_000
 #: Documents whose posteriors train the classifier.
 SAMPLE = 20_000
 THRESHOLD = 0.3
+#: Labelled documents that the lexicons and the label model's start are learned from, about.
+LABELLED_DOCUMENTS = 100_000
 
 
 class Lexicon(NamedTuple):
@@ -207,15 +209,25 @@ def fit_classifier(features: np.ndarray, target: np.ndarray, penalty: float = 1.
 
 
 def toxicity_scores(
-    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic"
+    docs: DataFrame,
+    labels: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    toxic: str = "toxic",
+    labelled_documents: int = LABELLED_DOCUMENTS,
 ) -> DataFrame:
     """``(doc_id, score, predicted, votes)`` for every row of ``docs``.
 
-    ``labels`` holds the only labels that are learned from.  Null and empty texts
+    ``labels`` holds the only labels that are learned from: all of them, or an even
+    sample of about ``labelled_documents`` where there are more.  Null and empty texts
     raise no vote and get the score of such a text; without labels every score is
     the same.
     """
     marks = labels.where(F.col(toxic).isNotNull()).groupBy(doc_id).agg(F.max(toxic).alias("_toxic"))
+    part = labelled_documents / max(1, marks.count())
+    if part < 1:
+        marks = marks.where(F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) < int(part * (1 << 30)))
+    marks = F.broadcast(marks)  # a few megabytes of ids, so the texts are never shuffled
     labelled = docs.select(doc_id, text).join(marks, doc_id)
     lexicon = learn_lexicon(labelled, text, "_toxic")
     cast = saved(votes(docs, lexicon, doc_id, text), "votes")
