@@ -9,6 +9,8 @@ the weighted share of common shingles.
 A window can only be similar enough if most of its shingles occur in some item;
 the others are passed over before a fingerprint is made.  The benchmark is read in
 bounded blocks of items, and the documents are scanned once for each block.
+
+Items too short for a shingle are looked up as whole sequences of words.
 """
 
 from __future__ import annotations
@@ -22,9 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.llm.text import documents, mix, saved, shingles, text_blocks, words
+from placewise.llm.text import LOWER, Rolling, Words, documents, mix, saved, shingles, text_blocks, word_spans
 
 SHINGLE_WORDS = 5
+#: Shorter items turn up in any text, so they match only a text that is nothing else.
+TELLING_WORDS = 3
 SIMILARITY = 0.8
 BITS, BLOCKS = 128, 8
 BLOCK_BITS = BITS // BLOCKS
@@ -38,9 +42,30 @@ FILTER_BITS = 24
 GAP = np.arange(256) < 0x80
 GAP[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(ord("A"), ord("Z") + 1)]] = False
 
+#: First bytes of the characters of Chinese and Japanese, which puts no spaces between words;
+#: for Thai and Lao the second byte tells, too.  Each has three bytes and counts as a word.
+UNSPACED = (0xE3, 0xE9)
+UNSPACED_SECOND = (0xE0, 0xB8, 0xBB)
+
 FOUND = "item_id long, first_word int, n_words int, similarity double"
 
 
+def item_words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Words of a block, where each character of an unspaced script is one."""
+    start, end = word_spans(data, offsets, GAP)
+    alone = (data >= UNSPACED[0]) & (data <= UNSPACED[1])
+    first, low, high = UNSPACED_SECOND
+    alone[:-1] |= (data[:-1] == first) & (data[1:] >= low) & (data[1:] <= high)
+    at = np.flatnonzero(alone)
+    if len(at):
+        cut = np.unique(np.r_[at, at + 3])
+        word = np.searchsorted(start, cut, side="right") - 1
+        cut = cut[(cut > start[word]) & (cut < end[word])]
+        start, end = np.sort(np.r_[start, cut]), np.sort(np.r_[end, cut])
+    row = np.searchsorted(offsets, start, side="right") - 1
+    return Words(Rolling(LOWER[data]).spans(start, end), row, start, end)
+
+
 def _signs(value: np.ndarray) -> np.ndarray:
     """Plus or minus one for each shingle and bit."""
     halves = np.stack([mix(value), mix(value ^ np.uint64(0xA5A5A5A5A5A5A5A5))], 1).astype("<u8")
@@ -64,12 +89,17 @@ class Items:
         self.shared, self.shared_weight = shared, 1.0 / holders
         raw = [t.encode() for t in texts]
         offsets = np.cumsum([0, *map(len, raw)])
-        found = words(np.frombuffer(b"".join(raw), np.uint8), offsets, GAP)
+        found = item_words(np.frombuffer(b"".join(raw), np.uint8), offsets)
         value, row = shingles(found, SHINGLE_WORDS)
         self.words = np.bincount(found.row, minlength=len(ids))
         long_enough = self.words[row] >= SHINGLE_WORDS
         value, row = value[long_enough], row[long_enough]
         self.ids = np.array(ids, np.int64)
+        self.short: dict[int, dict[int, list[int]]] = {}  # by number of words, the items of each sequence
+        for n in range(1, SHINGLE_WORDS):
+            for sequence, item in zip(*shingles(found, n), strict=True):
+                if self.words[item] == n:
+                    self.short.setdefault(n, {}).setdefault(int(sequence), []).append(ids[item])
         self.shingle = np.unique(value)
         self.present = np.zeros(1 << FILTER_BITS, bool)
         self.present[(self.shingle >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
@@ -136,6 +166,22 @@ class Items:
         weight = self.weights(shingle)
         return float((weight * np.minimum(a, b)).sum() / (weight * np.maximum(a, b)).sum())
 
+    def search_short(self, found: Words) -> Iterator[tuple[int, int, int, int, float]]:
+        """``(row, item id, first word, words, 1.0)`` where a block of texts first has each short item."""
+        counts = np.bincount(found.row)
+        for n, items in self.short.items():
+            value, row = shingles(found, n)
+            hit = np.isin(value, np.fromiter(items, np.uint64, len(items)))
+            if n < TELLING_WORDS:
+                hit &= counts[row] == n
+            seen = set()
+            for at in np.flatnonzero(hit):
+                r = int(row[at])
+                for item in items[int(value[at])]:
+                    if (r, item) not in seen:
+                        seen.add((r, item))
+                        yield r, item, int(at - np.searchsorted(row, r)), n, 1.0
+
     def search(self, value: np.ndarray, least: float) -> dict[int, tuple[float, int, int]]:
         """Best ``(similarity, first word, words)`` of each item found in one document's shingles."""
         weight = self.weights(value)
@@ -170,7 +216,7 @@ def _shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def each_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches):
-            found = words(data, offsets, GAP)
+            found = item_words(data, offsets)
             value, row = shingles(found, SHINGLE_WORDS)
             long_enough = np.bincount(found.row, minlength=rows.num_rows)[row] >= SHINGLE_WORDS
             order = np.lexsort((value[long_enough], row[long_enough]))
@@ -212,9 +258,11 @@ def benchmark_matches(
 ) -> DataFrame:
     """``(doc_id, item_id, first_word, n_words, similarity)``: the best window for each item found.
 
-    Documents that hold no item have no row.  Null and empty texts on either side
-    match nothing, and neither do items of fewer than five words.  Repeated rows
-    of ``docs`` each give their matches.
+    Words are runs of letters and digits; in scripts without spaces each character is
+    one.  Items of three or four words match where they occur word for word, shorter
+    ones only a text that holds nothing else.  Documents that hold no item have no row,
+    and null and empty texts on either side match nothing.  Repeated rows of ``docs``
+    each give their matches.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
     schema = f"`{doc_id}` {kind}, {FOUND}"
@@ -226,8 +274,9 @@ def benchmark_matches(
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items = held.value
             for batch, data, offsets in text_blocks(batches, text):
-                value, row = shingles(words(data, offsets, GAP), SHINGLE_WORDS)
-                out = []
+                found = item_words(data, offsets)
+                value, row = shingles(found, SHINGLE_WORDS)
+                out = [*items.search_short(found)]
                 for r in np.unique(row[items.known(value)]):
                     a, b = np.searchsorted(row, [r, r + 1])
                     for item, (alike, start, n) in sorted(items.search(value[a:b], least).items()):
