@@ -17,11 +17,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.llm.groups import block_meetings, gathered, grouped, link_batch, member_links
@@ -37,6 +38,8 @@ SLACK = 0.22
 #: Text of one side of a comparison that a task holds at once.
 BLOCK_TEXT = 4 << 20
 BLOCK_ROWS = 1000
+#: Size of the bitmap that tells which documents may be in a family: 8 MB.
+MEMBER_BITS = 1 << 26
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(VALUES + 1, 2 * VALUES + 1, dtype=np.uint64))
@@ -212,6 +215,34 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _may_be_in(members: DataFrame, key: str) -> Callable[[str], Column]:
+    """A test on an id column that holds for every ``key`` of ``members`` and for few others.
+
+    It looks ids up in a bitmap of fixed size, so texts that meet no other need not be
+    shuffled.  Ids that pass by chance only cost time.
+    """
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(MEMBER_BITS))
+
+    one_based = place(key) + 1  # as Spark's bitmap functions count
+    parts = members.groupBy(F.bitmap_bucket_number(one_based).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(one_based)).alias("bits")
+    )
+    bits = np.zeros(MEMBER_BITS // 8, np.uint8)
+    for r in parts.collect():
+        start = (r.part - 1) * len(r.bits)
+        bits[start : start + len(r.bits)] = np.frombuffer(r.bits, np.uint8)
+    held = members.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def test(at: pd.Series) -> pd.Series:
+        at = at.to_numpy()
+        return pd.Series((held.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return lambda column: test(place(column))
+
+
 def confirmed_links(
     docs: DataFrame, families: DataFrame, size: int, percent: int, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -241,8 +272,11 @@ def confirmed_links(
                 links = []
         yield link_batch(links)
 
+    meets = _may_be_in(families, "id")
     return (
         docs.select(F.col(doc_id).cast("long").alias(doc_id), text)
+        .where(F.col(doc_id).isNotNull())
+        .where(meets(doc_id))
         .join(meetings, doc_id)
         .repartition("family", "a", "b")
         .sortWithinPartitions("family", "a", "b")

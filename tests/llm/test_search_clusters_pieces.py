@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from placewise.llm import centroids, lexical_search, piece_encoding
+from placewise.llm import centroids, lexical_search, near_duplicates, piece_encoding
 
 DOCS = "doc_id long, text string"
 VECTORS = "vec_id long, embedding array<double>"
@@ -175,3 +175,11 @@ def test_encoding_digests_read_every_document(spark, data_root):
         assert out[d.doc_id].n_tokens == len(ids)
         assert out[d.doc_id].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert out[d.doc_id].decoded_sha256 == hashlib.sha256(model.decode(ids).encode()).hexdigest()
+
+
+def test_bitmap_holds_every_member_and_few_others(spark):
+    members = spark.range(0, 3_000_000, 30).withColumnRenamed("id", "member")
+    test = near_duplicates._may_be_in(members, "member")
+    passed = spark.range(3_000_000).where(test("id"))
+    assert members.join(passed, members.member == passed.id, "left_anti").count() == 0
+    assert passed.count() < 110_000
