@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from placewise.functions.postcodes import postcode_status
 from placewise.functions.text import address_tokens
 from placewise.operators.decode import component_map, tag
+from placewise.operators.pair_model import match_probabilities
+from placewise.operators.skew import salted_join
 from placewise.plans.sqltext import tokens_sql
 from placewise.plans.tagging import model_tables
+from placewise.plans.workspace import checkpoint_dir, new_folder
+from placewise.sources.store import Store
 from placewise.sources.tables import read_table
 
 
@@ -108,3 +112,59 @@ SELECT k.site_id, k.partner_code,
        ELSE 'missing' END AS status
 FROM k LEFT JOIN hits h ON h.site_id = k.site_id
 """
+
+
+# --- sites listed more than once ---------------------------------------------
+
+SITE_FIELDS = ("postcode", "city", "country_code", "numbers", "words")
+
+
+def _site_fields(sites: DataFrame) -> DataFrame:
+    """``(site_id, postcode, city, country_code, numbers, words)``; NULL where a field has no token."""
+    tokens = F.array_sort(F.array_distinct(address_tokens("addr_text")))
+    numbers = F.filter(tokens, lambda t: t.rlike(r"\p{Nd}"))
+    return sites.select(
+        "site_id", _joined_tokens(F.col("postcode"), "").alias("postcode"),
+        *[_joined_tokens(F.col(c), " ").alias(c) for c in ("city", "country_code")],
+        F.when(F.size(numbers) > 0, F.array_join(numbers, " ")).alias("numbers"),
+        F.filter(tokens, lambda t: ~t.rlike(r"\p{Nd}")).alias("words"),
+    ).withColumn("words", F.when(F.size("words") > 0, F.col("words")))
+
+
+def site_pairs(sites: DataFrame) -> DataFrame:
+    """``(site_a, site_b)`` and whether each field agrees, for sites with equal postcode or numbers.
+
+    Hot postcodes are salted.  Pairs that meet in both ways are formed by the postcode only.
+    """
+    fields = _site_fields(sites).checkpoint()
+    a, b = (fields.select(*[F.col(c).alias(f"{c}_{side}") for c in fields.columns]) for side in "ab")
+
+    def meeting(field: str) -> DataFrame:
+        left = a.where(F.col(f"{field}_a").isNotNull()).withColumn("key", F.col(f"{field}_a"))
+        right = b.where(F.col(f"{field}_b").isNotNull()).withColumn("key", F.col(f"{field}_b"))
+        return salted_join(left, right, "key", spread_by=["site_id_a"]).where("site_id_a < site_id_b").drop("key")
+
+    by_postcode = meeting("postcode")
+    by_numbers = meeting("numbers").where(~F.coalesce(F.col("postcode_a") == F.col("postcode_b"), F.lit(False)))
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    same = {f: F.col(f"{f}_a") == F.col(f"{f}_b") for f in SITE_FIELDS}
+    same["words"] = F.when(
+        F.col("words_a").isNotNull() & F.col("words_b").isNotNull(),
+        2 * shared >= F.size(F.array_union("words_a", "words_b")),
+    )
+    return by_postcode.unionByName(by_numbers).select(
+        F.col("site_id_a").alias("site_a"), F.col("site_id_b").alias("site_b"), *[c.alias(f) for f, c in same.items()]
+    )
+
+
+def score_duplicate_partner_sites(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Pairs of partner sites that may be one site listed twice, with the probability that they are.
+
+    The probability is learned from the pairs themselves, without labels.  ``estimates``,
+    stored in ``folder``, tell how often each field agrees among matches and others.
+    """
+    checkpoint_dir(spark)
+    pairs = site_pairs(read_table(spark, data_dir, "partner_sites")).checkpoint()
+    scored, estimates = match_probabilities(pairs, SITE_FIELDS)
+    Store(spark, folder or new_folder(spark, "duplicate-sites")).commit({"estimates": estimates})
+    return scored.select("site_a", "site_b", "probability")
