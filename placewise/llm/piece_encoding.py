@@ -49,7 +49,7 @@ class PieceEncoder(dict):
         self.pieces = ahocorasick.Automaton()
         for piece in self.ids:
             if len(piece) == 1 or self.joined(piece) == [piece]:  # others never come about
-                self.pieces.add_word(piece, piece)
+                self.pieces.add_word(piece, (len(piece) - 1, piece))
         self.pieces.make_automaton()
         self.shorter: dict[str, str] = {}
         self.agree: dict[tuple[str, str], bool] = {}
@@ -87,10 +87,8 @@ class PieceEncoder(dict):
     def split(self, part: str) -> list[str]:
         """The pieces of a part all of whose characters have one."""
         longest = [""] * len(part)
-        for end, piece in self.pieces.iter(part):
-            start = end + 1 - len(piece)
-            if len(piece) > len(longest[start]):
-                longest[start] = piece
+        for end, (back, piece) in self.pieces.iter(part):
+            longest[end - back] = piece  # later ends give longer pieces
         out: list[str] = []
         failed = bytearray(len(part) + 1)
         at, piece = 0, longest[0]
