@@ -86,12 +86,6 @@ def tokens_and_commas(text: Column) -> tuple[Column, Column]:
     return tokens, commas
 
 
-def token_features(text: Column) -> tuple[Column, Column, Column]:
-    """``(tokens, shapes, comma_after)`` arrays of raw address text."""
-    tokens, commas = tokens_and_commas(text)
-    return tokens, F.transform(tokens, token_shape), commas
-
-
 # --- cleaning the labelled corpus -------------------------------------------
 
 
