@@ -220,3 +220,33 @@ def test_records_match_a_partner_or_not(spark, data_root):
     rest = {r.record_key for r in linkage.feed_records_without_partner_match(spark, folder).collect()}
     everyone = {r.record_key for r in inputs.current(spark, folder).select("record_key").collect()}
     assert matched and rest == everyone - matched
+
+
+def _written(spark) -> int:
+    root = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(root) for f in names)
+
+
+def test_long_spellings_are_not_written_in_full(spark):
+    # 300 made-up rows of 100 spellings, over 400 characters each: 12 MB of text.
+    rows = spark.range(300).selectExpr(
+        "cast(id as string) as id",
+        "transform(sequence(1, 100), k -> concat(repeat(sha2(cast(k + id * 99 as string), 256), 7), 'x')) as expansions",
+    )
+    before = _written(spark)
+    got = cluster(rows, "id").collect()
+    assert len(got) == 300 and {(r.cluster_id, r.cluster_size) for r in got} == {("0", 300)}
+    clustered = _written(spark)
+    assert clustered - before < 2_000_000
+    pairs = link_pairs(rows, "id", rows.withColumnRenamed("id", "site_id"), "site_id").collect()
+    assert len(pairs) == 300 + 2 * 299
+    assert _written(spark) - clustered < 2_000_000
+
+
+def test_sites_spellings_are_not_broadcast_by_a_guessed_size(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    matched = linkage._matched_records(
+        inputs.expanded_current(spark, folder), linkage._expanded_sites(spark, folder)
+    )
+    # Only the records' lists are exploded in this join; the sites' are read back with a known size.
+    assert matched._jdf.queryExecution().executedPlan().toString().count("Generate explode") == 1
