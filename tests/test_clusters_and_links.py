@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 
-from placewise.operators.clusters import add_batch, cluster, spelling_index
+from placewise.functions.text import address_words
+from placewise.operators.clusters import add_batch, cluster, cluster_addresses, spelling_index, star_edges
+from placewise.operators.dictionary import clean_dictionary
+from placewise.operators.expand import expand
 from placewise.operators.link import link_pairs
 from placewise.plans import inputs, linkage
 
@@ -250,3 +253,24 @@ def test_sites_spellings_are_not_broadcast_by_a_guessed_size(spark, data_root):
     )
     # Only the records' lists are exploded in this join; the sites' are read back with a known size.
     assert matched._jdf.queryExecution().executedPlan().toString().count("Generate explode") == 1
+
+
+def test_records_of_equal_words_are_expanded_once(spark):
+    # Made-up texts: odd letters, other separators, no words and no text.
+    texts = ["1 Main St", "1, MAIN st.", "1 main street", "İki Cad. 5", "i̇ki cad 5", "ΟΔΟΣ 7", "!!!", " ", None]
+    records = spark.createDataFrame([(f"{i:03d}", texts[i % len(texts)]) for i in range(90)], "k string, t string")
+    words = spark.createDataFrame([("st", "street"), ("cad", "cadde")], "abbreviation string, expansion string")
+    dictionary = clean_dictionary(words)
+    for skew in ({}, {"share": 1e-9, "min_rows": 1}):
+        found = cluster_addresses(records.select("k", address_words("t").alias("w")), "k", "w", dictionary, **skew)
+        expected = cluster(expand(records, "t", dictionary, "k"), "k")
+        assert found.columns == ["k", "cluster_id", "cluster_size", "has_spelling"]
+        assert sorted(found.select("k", "cluster_id", "cluster_size").collect()) == sorted(expected.collect())
+        assert found.where("has_spelling").count() == 60
+
+
+def test_spellings_are_shuffled_once(spark):
+    rows = spark.createDataFrame([(i, bytes([i % 7])) for i in range(50)], "id long, item binary")
+    edges = star_edges(rows, "id", "item")
+    assert {(r.u, r.v) for r in edges.collect()} == {(i, i % 7) for i in range(7, 50)}
+    assert edges._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
