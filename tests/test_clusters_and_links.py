@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from placewise.functions.text import address_words
+from placewise.operators import shared_groups
 from placewise.operators.clusters import add_batch, cluster, cluster_addresses, spelling_index, star_edges
 from placewise.operators.dictionary import clean_dictionary
 from placewise.operators.expand import expand
@@ -274,3 +275,19 @@ def test_spellings_are_shuffled_once(spark):
     edges = star_edges(rows, "id", "item")
     assert {(r.u, r.v) for r in edges.collect()} == {(i, i % 7) for i in range(7, 50)}
     assert edges._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+
+
+def test_pairs_are_counted_without_being_shuffled(spark, data_root, monkeypatch):
+    rows = {(f"g{i % 37}", i * i % 101 - 7) for i in range(600)} | {("all", m) for m in range(60)} | {("one", 5)}
+    held = {}
+    for g, m in rows:
+        held.setdefault(m, set()).add(g)
+    expected = {(a, b, len(held[a] & held[b])) for a in held for b in held if a < b and held[a] & held[b]}
+    df = spark.createDataFrame(sorted(rows), "g string, m long")
+    for members in (1024, 9):
+        monkeypatch.setattr(shared_groups, "BLOCK_MEMBERS", members)
+        got = shared_groups.shared_groups(df, "g", "m").collect()
+        assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+    assert shared_groups.shared_groups(df.limit(0), "g", "m").count() == 0
+    plan = linkage.accounts_sharing_places(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan()
+    assert "hashpartitioning(account_a" not in plan.toString()
