@@ -17,7 +17,6 @@ that are frequent in training are looked up in a bounded table, all others by a
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -32,10 +31,6 @@ ORDERS = 5
 #: Contexts of up to so many bytes are few enough for every task to know them all.
 SHORT = 2
 LEVELS = 6
-#: The mixer's few hundred weights are trained on so many documents, or on as many of
-#: them as have so many bytes together.
-MIXER_DOCUMENTS = 400
-MIXER_BYTES = 1 << 20
 FREQUENT_WORDS = 200_000
 FREQUENT_RUNS = 4_000_000
 #: Runs that a task adds up before it passes them on.
@@ -46,6 +41,8 @@ LOOKED_UP = 1 << 18
 #: Ends a text and stands before it; no UTF-8 text contains this byte.
 END = 0xFF
 STEPS = 24
+#: Runs that the mixer learns from at once.
+TURN = 2_000
 
 
 def _keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,18 +128,23 @@ def short_contexts(runs: DataFrame) -> Short:
 
 
 def _by_context(runs: DataFrame, short: Short, use: Callable, schema: str) -> DataFrame:
-    """What ``use(key, uses, seen)`` makes of all runs; ``seen`` has the counts of every order.
+    """What ``use(key, uses, seen)`` makes of all runs; ``seen`` has the counts of every order."""
+    return _by_task(runs, short, lambda parts: (use(key, uses, seen) for key, _, uses, seen in parts), schema)
+
+
+def _by_task(runs: DataFrame, short: Short, use: Callable, schema: str) -> DataFrame:
+    """What ``use`` makes of the parts ``(key, n, uses, seen)`` of each task.
 
     Longer contexts with the same last three bytes meet in one task, some thousand
     runs at a time, so their counts are whole and no table has to hold them all.
     """
     held = runs.sparkSession.sparkContext.broadcast(short)
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def ready(key: np.ndarray, n: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        def ready(key: np.ndarray, n: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, ...]:
             at = np.searchsorted(held.value.run, _last(key, SHORT + 1))
             long = [_seen(_last(key, k + 1), n) for k in range(SHORT + 1, ORDERS + 1)]
-            return use(key, uses, np.concatenate([held.value.seen[:, :, at], np.stack(long)]))
+            return key, n, uses, np.concatenate([held.value.seen[:, :, at], np.stack(long)])
 
         rest = [np.zeros(0, np.int64)] * 4
         for batch in batches:
@@ -156,7 +158,7 @@ def _by_context(runs: DataFrame, short: Short, use: Callable, schema: str) -> Da
 
     context = F.shiftright("key", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
     dealt = runs.select(context.alias("context"), "key", "n", "uses").repartition("context")
-    return dealt.sortWithinPartitions("context").mapInArrow(follow, schema)
+    return dealt.sortWithinPartitions("context").mapInArrow(lambda batches: use(follow(batches)), schema)
 
 
 def _stretch(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -200,70 +202,67 @@ def _step(logit: np.ndarray) -> np.ndarray:
     return np.clip((logit + 12) * (STEPS / 24), 0, STEPS - 1).astype(np.int8)
 
 
-def _own_runs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    raw = np.frombuffer((text or "").encode(), np.uint8)
-    return np.unique(_keys(raw, np.array([0, len(raw)]))[0], return_counts=True)
-
+class Lessons(NamedTuple):
+    """What one task learned: its weights, how much text each saw, and outcomes by mixed prediction."""
 
-def train_mixer(known: np.ndarray, seen: np.ndarray, texts: list[str], rate: float = 0.02) -> Mixer:
-    """Weights learned online over ``texts``, each predicted without its own part of the counts.
-
-    ``known`` holds the runs of all ``texts`` in ascending order and ``seen`` their counts.
-    """
-    mixer = Mixer(np.full((8, ORDERS, LEVELS), 0.3, np.float32), np.zeros((8, LEVELS, STEPS), np.float32))
-    mixer.weight[:, :, 0] = 0
-    sums = np.full((2, 8, LEVELS, STEPS), 0.4)
-    centre = (np.arange(STEPS) + 0.5) * (24 / STEPS) - 12
-    sums[0] *= 1 / (1 + np.exp(centre))
-    sums[1] *= 1 / (1 + np.exp(-centre))
-    squares = np.full(mixer.weight.shape, 1e-3)
-    for text in texts:
-        key, n = _own_runs(text)
-        others = seen[:, :, np.searchsorted(known, key)]
-        others -= np.stack([_seen(_last(key, k + 1), n) for k in range(1, ORDERS + 1)])
-        for start in range(0, len(key), 2_000):
-            part, own = key[start : start + 2_000], n[start : start + 2_000]
+    weight: np.ndarray
+    seen: np.ndarray
+    sums: np.ndarray
+
+
+def _first_weights() -> np.ndarray:
+    """Weights without training; a context never seen has none."""
+    weight = np.full((8, ORDERS, LEVELS), 0.3, np.float32)
+    weight[:, :, 0] = 0
+    return weight
+
+
+def learn(parts: Iterator[tuple[np.ndarray, ...]], rate: float = 0.1) -> Lessons:
+    """Weights learned online over all training runs, each predicted without one occurrence of its own."""
+    weight = _first_weights()
+    mixer = Mixer(weight, np.zeros((8, LEVELS, STEPS), np.float32))
+    squares, uses, sums = np.full(weight.shape, 1e-3), np.zeros(weight.shape), np.zeros((2, 8, LEVELS, STEPS))
+    for key, n, _, seen in parts:
+        known = np.flatnonzero(n)
+        turns = -(-len(known) // TURN)
+        for turn in range(turns):  # neighbours share their contexts, so each turn takes runs from everywhere
+            at = known[turn::turns]
+            part, own, others = key[at], n[at], seen[:, :, at] - 1
             for bit in range(8):
-                one, stretch, level = _evidence(part, others[:, :, start : start + 2_000], bit)
+                one, stretch, level = _evidence(part, others, bit)
                 mixed = mixer.logit(bit, stretch, level)
                 miss = one - 1 / (1 + np.exp(-mixed))
                 np.add.at(sums, (one.astype(int), bit, level[-1], _step(mixed)), own)
                 for k in range(ORDERS):
-                    slope = np.bincount(level[k], miss * stretch[k] * own, LEVELS) / own.sum()
+                    slope = np.bincount(level[k], miss * stretch[k] * own, LEVELS) / TURN
                     squares[bit, k] += slope**2
-                    mixer.weight[bit, k] += rate * slope / np.sqrt(squares[bit, k])
-    return mixer._replace(refine=np.log(sums[1] / sums[0]).astype(np.float32))
+                    uses[bit, k] += np.bincount(level[k], own, LEVELS)
+                    weight[bit, k] += rate * slope / np.sqrt(squares[bit, k])
+    return Lessons(weight, uses, sums)
 
 
-def mixer_texts(known: DataFrame, doc_id: str, text: str) -> list[str]:
-    """Whole texts for the mixer, drawn by a hash of their ids; those too long for what is left are passed over."""
-    drawn = known.where(F.col(text).isNotNull()).orderBy(F.xxhash64(doc_id), doc_id).select(
-        doc_id, F.octet_length(text).alias("size")
-    ).limit(MIXER_DOCUMENTS).collect()
-    left, ids = MIXER_BYTES, []
-    for r in drawn:
-        if r.size <= left:
-            left -= r.size
-            ids.append(r[0])
-    return [r[0] for r in known.where(F.col(doc_id).isin(ids)).orderBy(F.xxhash64(doc_id), doc_id).select(text).collect()]
+def fitted_mixer(runs: DataFrame, short: Short) -> Mixer:
+    """A mixer trained on all training text of ``runs``.
 
+    Every task learns from its own runs; their weights are averaged by the text they saw.
+    """
 
-def fitted_mixer(runs: DataFrame, short: Short, texts: list[str]) -> Mixer:
-    """A mixer trained on ``texts``, which are training texts of ``runs``."""
-    wanted = np.unique(np.concatenate([np.zeros(0, np.uint64), *(_own_runs(t)[0] for t in texts)]))
-    held = runs.sparkSession.sparkContext.broadcast(wanted)
-
-    def pick(key: np.ndarray, _: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
-        hit = np.isin(key, held.value)
-        packed = zlib.compress(seen[:, :, hit].astype(np.float32).tobytes(), 1)  # mostly small numbers
-        return pa.RecordBatch.from_pydict({"key": [key[hit].tobytes()], "seen": [packed]})
+    def teach(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        lessons = learn(parts)
+        yield pa.RecordBatch.from_pydict({f: [x.astype(np.float64).tobytes()] for f, x in lessons._asdict().items()})
 
-    picked = saved(_by_context(runs, short, pick, "key binary, seen binary").where("length(key) > 0"), "mixer-counts")
-    seen = np.zeros((ORDERS, 9, len(wanted)), np.float32)
-    for r in picked.toLocalIterator():  # the driver holds one part at a time
-        at = np.searchsorted(wanted, np.frombuffer(r.key, np.uint64))
-        seen[:, :, at] = np.frombuffer(zlib.decompress(r.seen), np.float32).reshape(ORDERS, 9, -1)
-    return train_mixer(wanted, seen, texts)
+    seen = np.full((8, ORDERS, LEVELS), 1e-6)
+    weight = _first_weights() * seen
+    sums = np.full((2, 8, LEVELS, STEPS), 0.4)
+    centre = (np.arange(STEPS) + 0.5) * (24 / STEPS) - 12
+    sums[0] *= 1 / (1 + np.exp(centre))
+    sums[1] *= 1 / (1 + np.exp(-centre))
+    for r in _by_task(runs, short, teach, "weight binary, seen binary, sums binary").collect():
+        n = np.frombuffer(r.seen).reshape(seen.shape)
+        weight += np.frombuffer(r.weight).reshape(seen.shape) * n
+        seen += n
+        sums += np.frombuffer(r.sums).reshape(sums.shape)
+    return Mixer((weight / seen).astype(np.float32), np.log(sums[1] / sums[0]).astype(np.float32))
 
 
 def code_lengths(runs: DataFrame, short: Short, mixer: Mixer) -> DataFrame:
@@ -402,13 +401,12 @@ def language_model_scores(
     A-Z lower-cased, its end included.  A null text reads as empty.  Ids must be
     unique.  Without training text every byte is equally likely.
     """
-    known = docs.where(training)
     runs = saved(byte_runs(docs, training, text), "byte-runs")
     short = short_contexts(runs)
-    mixer = fitted_mixer(runs, short, mixer_texts(known, doc_id, text))
+    mixer = fitted_mixer(runs, short)
     lengths = saved(code_lengths(runs, short, mixer), "code-lengths")
     mixed = _mixed_scores(docs, lengths, doc_id, text)
-    return word_scores(docs, known, doc_id, text).join(mixed, doc_id).select(
+    return word_scores(docs, docs.where(training), doc_id, text).join(mixed, doc_id).select(
         doc_id, "n_tokens", "n_known", "train_tokens", "base_score",
         (-F.col("bits") * float(np.log10(2))).alias("score"),
         (F.col("bits") / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),

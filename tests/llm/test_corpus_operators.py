@@ -317,13 +317,16 @@ def test_rare_runs_are_scored_like_frequent_ones(spark, rng, monkeypatch):
 
 def test_the_mixer_gives_a_probability(rng):
     text = prose(rng, 200)
-    known, n = context_mixing._own_runs(text)
+    raw = np.frombuffer(text.encode(), np.uint8)
+    known, n = np.unique(context_mixing._keys(raw, np.array([0, len(raw)]))[0], return_counts=True)
     key = np.arange(256, dtype=np.uint64) | np.uint64(0x6162636465 << 8)
 
     def seen(run, n):
         return np.stack([context_mixing._seen(context_mixing._last(run, k), n) for k in range(2, 7)])
 
-    mixer = context_mixing.train_mixer(known, seen(known, n + 20), [text])
+    lessons = context_mixing.learn([(known, n, n, seen(known, n + 20))])
+    refine = np.log((lessons.sums[1] + 0.4) / (lessons.sums[0] + 0.4))
+    mixer = context_mixing.Mixer(lessons.weight, refine)
     follows = seen(key, np.random.default_rng(1).integers(0, 50, 256))
     assert (2.0 ** -mixer.bits(key, follows)).sum() == pytest.approx(1, abs=1e-5)
 
@@ -364,3 +367,17 @@ def test_empty_tables(spark):
         embeddings.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_the_mixer_learns_from_all_training_text(spark, rng):
+    docs = spark.createDataFrame([*enumerate(prose(rng, 20) for _ in range(900))], DOCS)
+    runs = context_mixing.byte_runs(docs, F.col("doc_id") % 3 != 0).cache()
+    learned = runs.agg(F.sum("n")).first()[0]
+
+    def teach(parts):
+        yield pa.RecordBatch.from_pydict({"n": [int(context_mixing.learn(parts).sums[:, 0].sum())]})
+
+    short = context_mixing.short_contexts(runs)
+    assert context_mixing._by_task(runs, short, teach, "n long").agg(F.sum("n")).first()[0] == learned
+    mixer = context_mixing.fitted_mixer(runs, short)
+    assert np.isfinite(mixer.weight).all() and mixer.weight[:, :, 1:].std() > 0
