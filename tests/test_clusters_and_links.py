@@ -291,3 +291,14 @@ def test_pairs_are_counted_without_being_shuffled(spark, data_root, monkeypatch)
     assert shared_groups.shared_groups(df.limit(0), "g", "m").count() == 0
     plan = linkage.accounts_sharing_places(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan()
     assert "hashpartitioning(account_a" not in plan.toString()
+
+
+def test_versions_are_compared_without_their_long_spellings(spark):
+    # Made-up spellings of over 4,000 characters.
+    rows = spark.createDataFrame([("k", 1, 0), ("k", 2, 200), ("k", 3, 900), ("one", 1, 0)], "record_key string, version int, at int")
+    expanded = rows.selectExpr(
+        "record_key", "version", "transform(sequence(at, at + 255), k -> concat(repeat('x', 4000), k)) as expansions"
+    )
+    got = {r.version: r for r in linkage._with_previous(expanded).collect()}
+    assert {v: bool(set(r.expansions) & set(r.prev)) for v, r in got.items()} == {2: True, 3: False}
+    assert all(len(str(r)) < 20_000 for r in got.values())
