@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from placewise.functions.text import py_squeeze
 from placewise.operators.dictionary import ambiguous_abbreviations, clean_dictionary
-from placewise.operators.expand import CAP, expand, smallest_spellings
+from placewise.operators.expand import BATCH_CHARACTERS, CAP, expand, in_small_batches, smallest_spellings
 
 ALTS = st.lists(
     st.lists(st.sampled_from(["a", "ab", "a b", "b", "ba", "c", "b c", "x y z", "z"]), min_size=1, max_size=3),
@@ -146,3 +146,10 @@ def test_large_dictionary_gives_the_same_spellings_in_batch_and_sql(spark):
     got = {r.id: r.expansions for r in expand(df, "t", clean).collect()}
     assert got == {i: py_expansions(t, spellings) for i, t in enumerate(texts)}
     assert got[1] == ["w7 w24999 w25000", "w7 word 24999 w25000", "word 7 w24999 w25000", "word 7 word 24999 w25000"]
+
+
+def test_spellings_are_handed_on_in_small_batches():
+    lists = [None, [], *[[str(i) * 1000] * CAP for i in range(100)]]
+    batches = list(in_small_batches(lists))
+    assert [x for b in batches for x in b.to_pylist()] == lists
+    assert max(b.nbytes for b in batches) < 2 * BATCH_CHARACTERS
