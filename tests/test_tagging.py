@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from placewise.functions.labels import LABELS
-from placewise.operators.decode import component_map, last_wins, long_components, tag
+from placewise.operators.decode import DECODED_TOKENS, component_map, last_wins, long_components, tag, tag_batch
 from placewise.operators.memm import CONTEXT_COLUMNS
 from placewise.operators.tagger import sample_documents
 from placewise.plans import tagging
@@ -281,3 +281,17 @@ def test_retrained_tagger_serves_only_if_it_proves_itself(spark, folder, scratch
     assert sum(r.support for r in rows if r.corpus == "base") == tagging.truth_components(*tagging._labelled(spark, folder)).count()
     cities = tagging.extract_city(spark, folder, tagger=scratch)  # tagging jobs take the tagger in service
     assert cities.where("value like '% %'").count() > 0
+
+
+def test_few_tokens_are_decoded_at_once():
+    sizes = []
+
+    class Roads:
+        def paths(self, tokens, commas):
+            sizes.append(len(tokens) * max(map(len, tokens)))
+            return [[LABELS.index("road")] * len(row) for row in tokens]
+
+    texts = [["a"] * n for n in (3, 600, 900) for _ in range(200)]
+    found = tag_batch(Roads(), texts, [[False] * len(t) for t in texts])
+    assert [p[0]["value"] for p in found] == [" ".join(t) for t in texts]
+    assert max(sizes) <= DECODED_TOKENS
