@@ -22,7 +22,7 @@ from placewise.functions.text import (
 )
 from placewise.operators import deliveries as dl
 from placewise.operators.sketches import heavy_hitters
-from placewise.operators.skew import broadcast_if_small
+from placewise.operators.skew import broadcast_if_small, hot_keys
 from placewise.plans import inputs
 from placewise.plans.sqltext import (
     CURRENT_FEED,
@@ -435,6 +435,19 @@ def review_sample_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _estimated_texts(texts: DataFrame, frequent: list) -> DataFrame:
+    """Rows of ``(account_id, text)`` and an estimate of their distinct texts, per account.
+
+    An estimate takes some kilobytes of memory.  So that no task holds one for nearly
+    every account, each account is gathered in one task first.  Only the few ``frequent``
+    ones and the rows without an account, too many for one task, are summarised where they are.
+    """
+    counts = F.count("*").alias("deliveries"), F.approx_count_distinct("text", rsd=0.02).alias("approx_texts")
+    spread = F.col("account_id").isNull() | F.col("account_id").isin([a for a in frequent if a is not None])
+    gathered = texts.where(~spread).repartition("account_id").groupBy("account_id").agg(*counts)
+    return gathered.unionByName(texts.where(spread).groupBy("account_id").agg(*counts))
+
+
 def approx_distinct_addresses_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account: exact deliveries, HyperLogLog++ estimate of distinct texts.
 
@@ -443,10 +456,7 @@ def approx_distinct_addresses_by_account(spark: SparkSession, data_dir: str) ->
     d = inputs.deliveries(spark, data_dir).select(
         "account_id", _squeezed_text().alias("text")
     ).where(F.col("text").isNotNull() & (F.col("text") != ""))
-    return d.groupBy("account_id").agg(
-        F.count("*").alias("deliveries"),
-        F.approx_count_distinct("text", rsd=0.02).alias("approx_texts"),
-    )
+    return _estimated_texts(d, hot_keys(inputs.feed(spark, data_dir).select("account_id"), "account_id"))
 
 
 TOP_TOKEN_COUNTERS = 4096

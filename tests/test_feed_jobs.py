@@ -178,3 +178,12 @@ def test_history_range_split_equals_window(spark):
     got = sorted(map(tuple, split.select(cols).collect()), key=repr)
     assert got == window
     assert dict(split.groupBy("record_key").count().collect())["HOT"] == 400
+
+
+def test_accounts_are_estimated_once_wherever_they_are_gathered(spark):
+    rows = [(a, f"{i} main street") for a in (None, 1, 2, 3) for i in range(5)] + [(1, "0 main street")]
+    texts = spark.createDataFrame(rows, "account_id long, text string")
+    for frequent in ([], [1], [None, 1]):
+        found = feed._estimated_texts(texts, frequent).collect()
+        assert {(r.account_id, r.deliveries, r.approx_texts) for r in found} == {(None, 5, 5), (1, 6, 5), (2, 5, 5), (3, 5, 5)}
+        assert len(found) == 4
