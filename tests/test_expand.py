@@ -9,7 +9,14 @@ from hypothesis import strategies as st
 
 from placewise.functions.text import py_squeeze
 from placewise.operators.dictionary import ambiguous_abbreviations, clean_dictionary
-from placewise.operators.expand import BATCH_CHARACTERS, CAP, expand, in_small_batches, smallest_spellings
+from placewise.operators.expand import (
+    BATCH_CHARACTERS,
+    CAP,
+    expand,
+    expand_long,
+    in_small_batches,
+    smallest_spellings,
+)
 
 ALTS = st.lists(
     st.lists(st.sampled_from(["a", "ab", "a b", "b", "ba", "c", "b c", "x y z", "z"]), min_size=1, max_size=3),
@@ -153,3 +160,14 @@ def test_spellings_are_handed_on_in_small_batches():
     batches = list(in_small_batches(lists))
     assert [x for b in batches for x in b.to_pylist()] == lists
     assert max(b.nbytes for b in batches) < 2 * BATCH_CHARACTERS
+
+
+def test_long_spellings_are_searched_once(spark):
+    dictionary = spark.createDataFrame(RAW_DICTIONARY, "abbreviation string, expansion string, lang string, kind string")
+    texts = [(1, "5 N St"), (1, "5 N St"), (2, None), (3, ""), (4, "?!"), (None, "7 Elm"), (None, None)]
+    rows = spark.createDataFrame(texts, "id int, t string")
+    long = expand_long(expand(rows, "t", clean_dictionary(dictionary)), ["id"])
+    found = ["5 n saint", "5 n st", "5 n street", "5 north saint", "5 north st", "5 north street"]
+    assert sorted(map(tuple, long.where("id is not null").collect())) == sorted([(1, x) for x in found] * 2)
+    assert [tuple(r) for r in long.where("id is null").collect()] == [(None, "7 elm")]
+    assert long._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
