@@ -51,6 +51,31 @@ def test_hot_spellings_are_those_of_most_records(spark, odd):
     ]
 
 
+def test_hot_spellings_count_short_keys_and_spell_few_records(spark, odd, scratch, monkeypatch):
+    """The folder holds made-up records: more than 25 spellings are shared by equally many of them."""
+    texts = [(str(i), f"{i // 2} N St") for i in range(20)] + [(None, "0 N St"), ("a", None), ("b", "?!"), ("c", "")]
+    feed = read_table(spark, odd, "address_feed")
+    rows = spark.createDataFrame([(i, *r) for i, r in enumerate(texts)] * 2, "feed_seq long, record_key string, addr_text string")
+    rows.select(
+        *[F.col(c) if c in rows.columns else F.lit(None).cast(feed.schema[c].dataType).alias(c) for c in feed.columns]
+    ).write.parquet(f"{scratch}/address_feed.parquet")
+    read_table(spark, odd, "abbreviations").write.parquet(f"{scratch}/abbreviations.parquet")
+    held = Counter(e for r in inputs.expanded_current(spark, scratch).collect() for e in r.expansions or [])
+    top = sorted(held.items(), key=lambda x: (-x[1], x[0]))
+    assert top[0][1] == 3 and top[24][1] == top[25][1] == 2
+    expected = [(k, e, n) for k, (e, n) in enumerate(top[:25], 1)]
+    found = expansion.hot_expansion_keys(spark, scratch)
+    assert sorted(map(tuple, found.collect())) == expected
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(1)" not in plan and "Filter xxhash64(record_key" in plan
+    monkeypatch.setattr(expansion, "RESPELLED_RECORDS", 0)
+    assert sorted(map(tuple, expansion.hot_expansion_keys(spark, scratch).collect())) == expected
+    os.mkdir(f"{scratch}/empty")
+    feed.limit(0).write.parquet(f"{scratch}/empty/address_feed.parquet")
+    read_table(spark, odd, "abbreviations").write.parquet(f"{scratch}/empty/abbreviations.parquet")
+    assert expansion.hot_expansion_keys(spark, f"{scratch}/empty").collect() == []
+
+
 def test_places_by_account(spark, odd):
     cluster = {r.record_key: r.cluster_id for r in linkage.dedupe_address_records(spark, odd).collect()}
     segment = {r.account_id: r.segment for r in read_table(spark, odd, "accounts").collect()}
