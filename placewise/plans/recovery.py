@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.functions.text import address_tokens
-from placewise.operators.deliveries import CURRENT_COLUMNS, current_records, validate_deliveries
+from placewise.operators.deliveries import CURRENT_COLUMNS, current_records, delivery_status, validate_deliveries
 from placewise.operators.skew import salted_join
 from placewise.operators.tagger import token_shape
 from placewise.plans import inputs
@@ -33,43 +33,43 @@ def recover_quarantined_addresses(spark: SparkSession, data_dir: str, folder: st
     that start like a known address of some length are compared with it.  The longest run
     wins, then the earliest.  ``recovered``, stored in ``folder``, holds these deliveries
     with the address as their text, in the columns of the feed.
+
+    Copies of accepted deliveries change neither the known addresses nor who confirms them,
+    so copies are only dropped among overlong ones.  Addresses are compared by hashes of
+    their start and their whole text.
     """
     checkpoint_dir(spark)
-    checked = validate_deliveries(inputs.feed(spark, data_dir)).where(F.col("status").isin("ok", "too_long")).withColumn(
-        "tokens", address_tokens("addr_text")
-    )
+    feed, status, tokens = inputs.feed(spark, data_dir), delivery_status("addr_text"), address_tokens("addr_text")
     known = (
-        checked.where(
-            (F.col("status") == "ok") & F.exists("tokens", _with_digit) & F.exists("tokens", lambda t: ~_with_digit(t))
+        feed.where(status == "ok").select("record_key", tokens.alias("tokens"))
+        .where(F.exists("tokens", _with_digit) & F.exists("tokens", lambda t: ~_with_digit(t)))
+        .groupBy(
+            F.xxhash64(F.array_join(F.slice("tokens", 1, 2), " ")).alias("start"), F.size("tokens").alias("size"),
+            F.xxhash64(F.array_join("tokens", " ")).alias("address"),
         )
-        .groupBy(F.array_join("tokens", " ").alias("address"))
         .agg(F.count_distinct("record_key").alias("confirmed_by"))
         .checkpoint()
     )
-    words = F.split("address", " ")
-    starts = known.select(F.array_join(F.slice(words, 1, 2), " ").alias("start"), F.size(words).alias("size")).distinct()
-    long = checked.where(F.col("status") == "too_long").drop("status").checkpoint()
+    starts = known.select("start", "size").distinct()
+    long = validate_deliveries(feed.where(status == "too_long")).drop("status").withColumn("tokens", tokens).checkpoint()
     places = long.select("feed_seq", F.posexplode("tokens").alias("first_pos", "token"), "tokens").select(
-        "feed_seq", "first_pos", F.concat_ws(" ", "token", F.get("tokens", F.col("first_pos") + 1)).alias("start")
+        "feed_seq", "first_pos", F.xxhash64(F.concat_ws(" ", "token", F.get("tokens", F.col("first_pos") + 1))).alias("start")
     )
     spans = salted_join(places, starts, "start", spread_by=["feed_seq", "first_pos"])
+    run = F.array_join(F.slice("tokens", F.col("first_pos") + 1, F.col("size")), " ")
     runs = (
         long.select("feed_seq", "tokens").join(spans, "feed_seq")
         .where(F.col("first_pos") + F.col("size") <= F.size("tokens"))
-        .select(
-            "feed_seq", "first_pos", "size",
-            F.array_join(F.slice("tokens", F.col("first_pos") + 1, F.col("size")), " ").alias("address"),
-        )
-    )
-    best = runs.join(known, "address").groupBy("feed_seq").agg(
-        F.max(F.struct("size", (-F.col("first_pos")).alias("place"), "address", "confirmed_by")).alias("best")
+        .select("feed_seq", "first_pos", "start", "size", F.xxhash64(run).alias("address"))
     )
-    found = long.join(best, "feed_seq", "left").checkpoint()
-    recovered = found.where("best is not null").withColumn("addr_text", F.col("best.address")).select(*FEED_COLUMNS)
+    best = runs.join(known, ["start", "size", "address"]).groupBy("feed_seq").agg(
+        F.max(F.struct("size", (-F.col("first_pos")).alias("place"), "confirmed_by")).alias("best")
+    ).select("feed_seq", "best.size", (-F.col("best.place")).alias("first_pos"), "best.confirmed_by")
+    found = long.join(best, "feed_seq", "left").withColumn("address", run).checkpoint()
+    recovered = found.where("address is not null").withColumn("addr_text", F.col("address")).select(*FEED_COLUMNS)
     Store(spark, folder or new_folder(spark, "recovered-addresses")).commit({"recovered": recovered})
     return found.select(
-        "feed_seq", "record_key", F.col("best.address").alias("address"), (-F.col("best.place")).alias("first_pos"),
-        F.coalesce("best.confirmed_by", F.lit(0)).alias("confirmed_by"),
+        "feed_seq", "record_key", "address", "first_pos", F.coalesce("confirmed_by", F.lit(0)).alias("confirmed_by")
     )
 
 

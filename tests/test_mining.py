@@ -116,6 +116,29 @@ def test_recovered_addresses_equal_brute_force(spark, odd, scratch):
     assert {r.feed_seq: r.addr_text for r in recovered.collect()} == {k: v[1] for k, v in expected.items() if v[1]}
 
 
+def test_only_overlong_deliveries_are_searched_for_copies(spark, odd, scratch, monkeypatch):
+    """All texts are made up; every delivery comes twice."""
+    notes = "ring the bell and wait " * 50
+    texts = [
+        ("a", "12 Elm St"), ("b", "12, elm st."), ("b", "12 ELM ST"), (None, "12 elm st"), (None, "9 Oak Rd"), ("c", "12 Elm St Apt 4"),
+        ("d", None), ("e", ""), ("f", "?!"), ("g", "12 34"), ("h", "Elm St"),
+        ("x", f"{notes} 12 Elm St {notes} 12 Elm St"), ("y", f"9 oak rd 12 elm st apt 4 {notes}"), ("z", f"{notes} 12 34"),
+        (None, f"{notes} 9 Oak Rd"),
+    ]
+    feed = read_table(spark, odd, "address_feed")
+    rows = spark.createDataFrame([(i, *r) for i, r in enumerate(texts)] * 2, "feed_seq long, record_key string, addr_text string")
+    rows.select(
+        *[F.col(c) if c in rows.columns else F.lit(None).cast(feed.schema[c].dataType).alias(c) for c in feed.columns]
+    ).write.parquet(f"{scratch}/address_feed.parquet")
+    compared, validate = [], recovery.validate_deliveries
+    monkeypatch.setattr(recovery, "validate_deliveries", lambda df: compared.append(df) or validate(df))
+    got = recovery.recover_quarantined_addresses(spark, scratch, f"{scratch}/store").collect()
+    assert sorted(map(tuple, got)) == [
+        (11, "x", "12 elm st", 250, 2), (12, "y", "12 elm st apt 4", 3, 1), (13, "z", None, None, 0), (14, None, "9 oak rd", 250, 0),
+    ]
+    assert sorted(r.feed_seq for df in compared for r in df.collect()) == [11, 11, 12, 12, 13, 13, 14, 14]
+
+
 def test_countries_are_inferred_from_the_text(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     rows = recovery.fill_missing_country(spark, folder)
